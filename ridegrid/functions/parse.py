@@ -64,7 +64,8 @@ def strip_line_end(line: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove CSV quoting from one field: ``"a, ""b"""`` becomes ``a, "b"``."""
+    """Remove CSV quoting from one field: the outer quotes go and doubled
+    inner quotes become single ones."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(field)

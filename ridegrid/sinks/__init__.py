@@ -1,0 +1 @@
+"""Writers: the Parquet lake, warehouse tables, JDBC databases and ride topics."""
