@@ -40,10 +40,23 @@ def stream_messages(spark: SparkSession, path: str | None = None, topics: Sequen
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
+    if _is_file(spark, path):
+        # A stream follows a folder; keep to the one named file inside it.
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        df = reader.option("pathGlobFilter", name).parquet(parent)
+    else:
+        df = reader.parquet(path)
     return df.where(F.col("topic").isin(list(topics))) if topics else df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def as_text(messages: DataFrame) -> DataFrame:
     """Key and value decoded as UTF-8 text; other columns dropped. A null key stays null."""
     return messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
