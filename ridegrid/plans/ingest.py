@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridegrid import schemas, session
 from ridegrid.functions import dates, parse
-from ridegrid.sinks import lake, topics as topic_sink, warehouse
-from ridegrid.sources import csv_lines, tables, topics as topic_source
+from ridegrid.operators.zones import sized_broadcast
+from ridegrid.sinks import database, lake, topics as topic_sink, warehouse
+from ridegrid.sources import csv_lines, tables, text_files, topics as topic_source
 
 
 # --- checks ----------------------------------------------------------------
@@ -315,3 +317,58 @@ def active_bases_partitioned(spark: SparkSession, folder: str, lo: str = "2019-0
         .select(F.col("Affiliated_base_number").alias("affiliated_base_number")).distinct()
 
 
+
+
+# --- external CSV tables -------------------------------------------------------
+
+# For-hire 2019 columns as declared on the external table over raw CSV: all
+# text, so that values with spaces, signs or leading zeros reach the typed copy.
+FHV_CSV_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in schemas.FHV_COLUMNS])
+# Typing of the copy: locations and the shared-ride flag are plain integers here.
+FHV_CSV_TYPES = [(name, "integer" if kind == "whole" else kind) for name, kind in schemas.FHV_COLUMNS]
+
+
+def fhv_csv_to_managed(spark: SparkSession, csv_paths: str, database_name: str,
+                       external_name: str = "fhv_csv", managed_name: str = "fhv_trips") -> tuple[DataFrame, DataFrame]:
+    """Declare for-hire CSV files as an external table and copy it, typed, into a managed table.
+
+    The external table only names the files (``csv_paths``, a folder or glob)
+    with a fixed seven-column layout bound by position. A file whose first line
+    is not exactly the standard header is rejected whole: none of its rows are
+    copied, and it is listed in the returned report. Running again replaces
+    both tables with the same rows. Returns ``(managed table, rejected files)``.
+    """
+    ext = warehouse.external_table(spark, f"{database_name}.{external_name}", csv_paths, "csv",
+                                   schema=FHV_CSV_TEXT_SCHEMA, header="true", escape='"', mode="PERMISSIVE")
+    heads = text_files.first_lines(spark, csv_paths)
+    rejected = heads.where(F.col("header").isNull() | (F.col("header") != schemas.header_text("fhv"))) \
+        .select("file_path", "file_name", "header")
+    rows = ext.select(*[csv_lines.typed(F.col(name), kind).alias(name) for name, kind in FHV_CSV_TYPES],
+                      F.col("_metadata.file_name").alias("source_file"),
+                      F.col("_metadata.file_path").alias("__path"))
+    bad = sized_broadcast(rejected.select(F.col("file_path").alias("__path")), csv_lines.MAX_BROADCAST_FILES)
+    kept = rows.join(bad, "__path", "left_anti").drop("__path")
+    managed = warehouse.replace_table(kept, f"{database_name}.{managed_name}")
+    return managed, rejected
+
+
+# --- database loads --------------------------------------------------------------
+
+def typed_rows_by_header(lines: DataFrame, layout: str) -> DataFrame:
+    """Data lines of one layout typed by their files' header names (no file columns)."""
+    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines)
+    return data.select(*csv_lines.by_header(F.col("fields"), F.col("header_fields"), schemas.LAYOUTS[layout]))
+
+
+def csv_to_database(spark: SparkSession, paths: str | Sequence[str], url: str, table: str,
+                    properties: dict[str, str] | None = None, layout: str = "green",
+                    batch_size: int = 100_000) -> None:
+    """Load raw CSV files into a freshly recreated database table.
+
+    The files are read as numbered lines, typed by their header names
+    (timestamps parsed, integers and amounts checked, unreadable values null),
+    and the table is recreated from the typed schema, then filled in batches of
+    ``batch_size`` rows per round trip. No row-number column is added.
+    """
+    lines = text_files.read_text_lines(spark, paths)
+    database.replace_database_table(typed_rows_by_header(lines, layout), url, table, properties, batch_size)
