@@ -399,3 +399,27 @@ def fill_missing_passengers(spark: SparkSession, folder: str) -> DataFrame:
 FILL_MISSING_PASSENGERS_SQL = """
 SELECT * REPLACE (coalesce(passenger_count, 0) AS passenger_count) FROM yellow_trips
 """
+
+
+# Canonical column names of a trip, per service layout.
+CANONICAL_NAMES = {
+    "yellow": {"tpep_pickup_datetime": "pickup_ts", "tpep_dropoff_datetime": "dropoff_ts",
+               "PULocationID": "pu_location_id", "DOLocationID": "do_location_id"},
+    "green": {"lpep_pickup_datetime": "pickup_ts", "lpep_dropoff_datetime": "dropoff_ts",
+              "PULocationID": "pu_location_id", "DOLocationID": "do_location_id"},
+    "fhv": {"pickup_datetime": "pickup_ts", "dropOff_datetime": "dropoff_ts",
+            "PUlocationID": "pu_location_id", "DOlocationID": "do_location_id"},
+    "fhvhv": {"pickup_datetime": "pickup_ts", "dropoff_datetime": "dropoff_ts",
+              "PULocationID": "pu_location_id", "DOLocationID": "do_location_id"},
+}
+
+
+def clean_trips(trips: DataFrame, layout: str) -> DataFrame:
+    """Give a layout's trip times and locations their canonical names, typing the
+    times as timestamps without zone when they arrive as text; every row and
+    every other column is kept."""
+    names = CANONICAL_NAMES[layout]
+    out = trips.withColumnsRenamed(names)
+    fix = {c: F.to_timestamp_ntz(F.col(c)) if dict(out.dtypes)[c] == "string" else F.col(c).cast("timestamp_ntz")
+           for c in ("pickup_ts", "dropoff_ts")}
+    return out.withColumns(fix)

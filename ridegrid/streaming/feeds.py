@@ -43,13 +43,20 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "app
     return w.start(path)
 
 
-def merge_feeds(feeds: DataFrame, topic_path: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+def merge_feeds(feeds: DataFrame, topic_path: str | None, checkpoint: str,
+                available_now: bool = True, kafka: dict[str, str] | None = None) -> StreamingQuery:
     """Copy every message of the feeds into the merged topic, one writer, one checkpoint.
 
-    Nothing is deduplicated: redelivered copies are separate messages. The
-    merged topic is a file-backed topic folder in the broker's record shape.
+    Nothing is deduplicated: redelivered copies are separate messages. With
+    ``kafka`` options the merged topic is written to that cluster (a Kafka
+    sink delivers at least once); otherwise it is a file-backed topic folder
+    at ``topic_path`` in the broker's record shape, written exactly once.
     """
+    if kafka is not None:
+        out = feeds.select("key", "value", F.lit(schemas.MERGED_TOPIC).alias("topic"))
+        w = out.writeStream.format("kafka").options(**kafka).option("checkpointLocation", checkpoint)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        return w.start()
     merged = feeds.select("key", "value", F.lit(schemas.MERGED_TOPIC).alias("topic"),
                           "partition", "offset", "timestamp", "timestampType")
     return _start(merged, checkpoint, available_now, path=topic_path)

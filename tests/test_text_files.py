@@ -58,3 +58,34 @@ def test_external_csv_copy_rejects_bad_headers(spark, scratch_dir):
         managed, rejected = ingest.fhv_csv_to_managed(spark, f"{folder}/fhv_tripdata_2019-*", db)
         assert [r.file_name for r in rejected.collect()] == ["fhv_tripdata_2019-07_000.csv"]
         assert {tuple(r) for r in managed.collect()} == want
+
+
+def test_csv_file_readers(spark, scratch_dir):
+    from ridegrid import schemas
+    from ridegrid.plans import quality
+    from ridegrid.sources import csv_files
+    # Made-up monthly files: January has location ids, February has none.
+    folder = os.path.join(scratch_dir, "months")
+    os.makedirs(folder)
+    hdr = schemas.header_text("fhv")
+    months = {1: ["B1,2019-01-01 10:00:00,2019-01-01 10:05:00,007,12,,B1"],
+              2: ["B2,2019-02-01 10:00:00,2019-02-01 10:05:00,,,,B2"]}
+    for m, rows in months.items():
+        with open(os.path.join(folder, f"fhv_tripdata_2019-{m:02d}.csv"), "w") as fh:
+            fh.write("\n".join([hdr] + rows) + "\n")
+    paths = csv_files.monthly_paths(folder, "fhv", 2019, [1, 2])
+    kinds = dict(schemas.FHV_COLUMNS)
+    typed = csv_files.read_csv_overrides(spark, paths, {c: k for c, k in kinds.items() if k != "text"})
+    assert dict(typed.dtypes)["PUlocationID"] == "bigint"
+    assert {(r.PUlocationID, r.source_file) for r in typed.collect()} == \
+        {(7, "fhv_tripdata_2019-01.csv"), (None, "fhv_tripdata_2019-02.csv")}
+    declared = csv_files.read_csv_declared(spark, paths, csv_files.declared_schema(schemas.FHV_COLUMNS))
+    assert declared.count() == 2
+    canon = quality.clean_trips(declared, "fhv")
+    assert {"pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id"} <= set(canon.columns)
+    assert dict(canon.dtypes)["pickup_ts"] == "timestamp_ntz"
+    views = csv_files.sql_over_views(spark, {"trips": canon},
+                                     "SELECT count(*) AS n FROM trips WHERE pickup_ts >= :lo", {"lo": dt.datetime(2019, 2, 1)})
+    assert views.collect()[0].n == 1
+    inferred = csv_files.read_csv_inferred(spark, paths[0])
+    assert inferred.count() == 1
