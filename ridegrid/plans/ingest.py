@@ -93,11 +93,12 @@ def split_for_hire(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     not ``yyyy-MM-dd HH:mm:ss``) or ``bad_integer`` (a non-empty location that is
     not a sign and digits). Returns ``(loaded, quarantine)``.
     """
-    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines)
+    names = ["pickup_datetime", "dropoff_datetime", "PUlocationID", "DOlocationID"] + schemas.names(schemas.FHV_COLUMNS)
+    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines, names, ignore_case=True)
     f, h = F.col("fields"), F.col("header_fields")
 
     def named(name):
-        return csv_lines.field_named(f, h, name, ignore_case=True)
+        return csv_lines.field_named(f, name, ignore_case=True)
 
     def bad_ts(name):
         v = named(name)
@@ -112,7 +113,7 @@ def split_for_hire(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = data.withColumn("reason", reason)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     loaded = checked.where(F.col("reason").isNull()).select(
-        *csv_lines.by_header(f, h, schemas.FHV_COLUMNS, ignore_case=True),
+        *csv_lines.by_header(f, schemas.FHV_COLUMNS, ignore_case=True),
         F.col("file_name").alias("source_file"))
     return loaded, quarantine
 
@@ -193,8 +194,8 @@ def typed_month_rows(lines: DataFrame, color: str) -> DataFrame:
     """Typed rows of one color's files, bound by header names, with the
     ``color``, ``year`` and ``month`` of the file they came from."""
     columns = schemas.LAYOUTS[color]
-    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines)
-    return data.select(*csv_lines.by_header(F.col("fields"), F.col("header_fields"), columns),
+    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines, schemas.names(columns))
+    return data.select(*csv_lines.by_header(F.col("fields"), columns),
                        F.lit(color).alias("color"), dates.file_year("file_name").alias("year"),
                        dates.file_month("file_name").alias("month"))
 
@@ -233,8 +234,8 @@ def fhv_year_to_typed_lake(spark: SparkSession, folder: str, year: int = 2019,
     """
     root = root or session.run_folder(spark, "fhv_year")
     lines = csv_lines.of_layout(tables.csv_lines(spark, folder), "fhv", year)
-    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines)
-    typed = data.select(*csv_lines.by_header(F.col("fields"), F.col("header_fields"), schemas.FHV_COLUMNS),
+    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines, schemas.names(schemas.FHV_COLUMNS))
+    typed = data.select(*csv_lines.by_header(F.col("fields"), schemas.FHV_COLUMNS),
                         F.col("file_name").alias("source_file"),
                         dates.file_year("file_name").alias("year"), dates.file_month("file_name").alias("month"))
     lake_path = f"{root}/lake/fhv"
@@ -356,8 +357,9 @@ def fhv_csv_to_managed(spark: SparkSession, csv_paths: str, database_name: str,
 
 def typed_rows_by_header(lines: DataFrame, layout: str) -> DataFrame:
     """Data lines of one layout typed by their files' header names (no file columns)."""
-    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines)
-    return data.select(*csv_lines.by_header(F.col("fields"), F.col("header_fields"), schemas.LAYOUTS[layout]))
+    columns = schemas.LAYOUTS[layout]
+    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines, schemas.names(columns))
+    return data.select(*csv_lines.by_header(F.col("fields"), columns))
 
 
 def csv_to_database(spark: SparkSession, paths: str | Sequence[str], url: str, table: str,

@@ -50,10 +50,26 @@ def data_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", parse.csv_fields(F.col("text")))
 
 
-def with_headers(data: DataFrame, lines: DataFrame) -> DataFrame:
-    """Attach each file's header fields to its data lines (a broadcast join)."""
-    h = sized_broadcast(headers(lines).select("file_name", "header_fields"), MAX_BROADCAST_FILES)
-    return data.join(h, "file_name", "left")
+def _pos_col(name: str, ignore_case: bool = False) -> str:
+    # Spark column names ignore case, so the exact name is spelled out in hex.
+    return f"__ipos_{name.lower().encode().hex()}" if ignore_case else f"__pos_{name.encode().hex()}"
+
+
+def with_headers(data: DataFrame, lines: DataFrame, names: list[str] = (),
+                 ignore_case: bool = False) -> DataFrame:
+    """Attach each file's header fields to its data lines (a broadcast join).
+
+    For every column in ``names`` the header table also carries the column's
+    0-based position in that file's header (-1 when absent). Positions are
+    worked out once per file, so binding a line's fields by name costs one
+    array lookup per field.
+    """
+    h = headers(lines).select("file_name", "header_fields")
+    hf = F.transform("header_fields", F.lower) if ignore_case else F.col("header_fields")
+    keys = dict.fromkeys(n.lower() if ignore_case else n for n in names)
+    h = h.select("file_name", "header_fields", *[
+        (F.array_position(hf, F.lit(n)) - 1).cast("int").alias(_pos_col(n, ignore_case)) for n in keys])
+    return data.join(sized_broadcast(h, MAX_BROADCAST_FILES), "file_name", "left")
 
 
 def typed(text: Column, kind: str, keep_empty_text: bool = False) -> Column:
@@ -89,16 +105,14 @@ def by_position(fields: Column, columns: list[tuple[str, str]],
     return out
 
 
-def field_named(fields: Column, header_fields: Column, name: str, ignore_case: bool = False) -> Column:
-    """The field under header column ``name``; null when the file has no such column
-    or the line is too short."""
-    names = F.transform(header_fields, F.lower) if ignore_case else header_fields
-    pos = F.array_position(names, F.lit(name.lower() if ignore_case else name))
-    return F.when(pos > 0, F.get(fields, (pos - 1).cast("int")))
+def field_named(fields: Column, name: str, ignore_case: bool = False) -> Column:
+    """The field under header column ``name``, using the position attached by
+    :func:`with_headers` (called with the same ``ignore_case``); null when the
+    file has no such column or the line is too short."""
+    return F.get(fields, F.col(_pos_col(name, ignore_case)))
 
 
-def by_header(fields: Column, header_fields: Column, columns: list[tuple[str, str]],
-              ignore_case: bool = False) -> list[Column]:
-    """Typed columns bound by the names in each file's header."""
-    return [typed(field_named(fields, header_fields, name, ignore_case), kind).alias(name)
-            for name, kind in columns]
+def by_header(fields: Column, columns: list[tuple[str, str]], ignore_case: bool = False) -> list[Column]:
+    """Typed columns bound by the names in each file's header (positions from
+    :func:`with_headers`)."""
+    return [typed(field_named(fields, name, ignore_case), kind).alias(name) for name, kind in columns]
