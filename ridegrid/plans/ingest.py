@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,7 +271,12 @@ def fhvhv_month_to_parquet(spark: SparkSession, folder: str, out_path: str | Non
 
 def append_months(trips: DataFrame, table: str, months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Append the rows of the chosen file months to ``table`` (created if absent) and
-    return the rows appended per month plus a total row (year and month null)."""
+    return the rows appended per month plus a total row (year and month null).
+
+    The write itself counts the rows it appends (an observed metric, gathered
+    by the tasks as they write); the per-month split is a separate aggregate
+    over the file-name column only, and the two must agree.
+    """
     y, m = dates.file_year("source_file"), dates.file_month("source_file")
     chosen = trips
     if months is not None:
@@ -279,10 +284,14 @@ def append_months(trips: DataFrame, table: str, months: Sequence[tuple[int, int]
         for yy, mm in months:
             cond = cond | ((y == yy) & (m == mm))
         chosen = trips.where(cond)
-    warehouse.append_table(chosen, table)
+    written = Observation("appended")
+    warehouse.append_table(chosen.observe(written, F.count(F.lit(1)).alias("n_rows")), table)
+    n_written = written.get["n_rows"]
     per_month = chosen.groupBy(y.alias("year"), m.alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return per_month.rollup("year", "month").agg(F.sum("n_rows").cast("bigint").alias("n_rows")) \
+    report = per_month.rollup("year", "month").agg(F.sum("n_rows").cast("bigint").alias("n_rows")) \
         .where(F.col("month").isNotNull() | F.col("year").isNull())
+    total = F.when(F.col("year").isNull() & F.col("month").isNull(), F.lit(n_written)).otherwise(F.col("n_rows"))
+    return report.withColumn("n_rows", total.cast("bigint"))
 
 
 def lake_to_warehouse(spark: SparkSession, folder: str, color: str = "green",
