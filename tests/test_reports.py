@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridegrid.plans import quality, trip_reports, zone_reports
+from ridegrid.plans import fares, quality, trip_reports, zone_reports
 from tests.compare import assert_same
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     (quality.unmatched_location_ids, quality.UNMATCHED_LOCATION_IDS_SQL, False),
     (quality.canonical_trips, quality.CANONICAL_TRIPS_SQL, False),
     (quality.fill_missing_passengers, quality.FILL_MISSING_PASSENGERS_SQL, False),
+    (fares.hourly_pickups_by_service, fares.HOURLY_PICKUPS_BY_SERVICE_SQL, False),
+    (fares.tip_rate_by_payment_type, fares.TIP_RATE_BY_PAYMENT_TYPE_SQL, False),
 ]
 
 
@@ -51,3 +53,25 @@ CASES = [
 def test_report_matches_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql, ordered=ordered)
+
+
+def test_fare_per_mile_within_rank_error(spark, small_dir):
+    import math
+    from tests.compare import sql_rows
+    rows = sql_rows(small_dir, """
+        SELECT z.Zone, year(ts), month(ts), fare_amount / trip_distance FROM (
+          SELECT tpep_pickup_datetime AS ts, PULocationID AS id, fare_amount, total_amount, trip_distance FROM yellow_trips
+          UNION ALL SELECT lpep_pickup_datetime, PULocationID, fare_amount, total_amount, trip_distance FROM green_trips) t
+        JOIN taxi_zones z ON t.id = z.LocationID
+        WHERE fare_amount > 0 AND total_amount >= 0 AND trip_distance > 0 AND ts IS NOT NULL""")
+    groups = {}
+    for zone, y, m, v in rows:
+        groups.setdefault((zone, y, m), []).append(v)
+    got = fares.fare_per_mile_by_zone(spark, small_dir).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = sorted(groups[(r.zone, r.year, r.month)])
+        assert r.n_trips == len(vals)
+        target = math.ceil(0.5 * len(vals))
+        ranks = [i + 1 for i, x in enumerate(vals) if abs(x - r.median_fare_per_mile) < 1e-9]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1e-9
