@@ -27,9 +27,11 @@ def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: its layout, whether its header is the layout's own (``ok``), the
     same names in another order (``reordered``) or anything else (``mismatch``),
     and its number of data lines."""
-    per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, parse.strip_line_end("line"))).alias("header"),
-        F.count_if(F.col("line_no") > 1).alias("n_data_lines"))
+    # Counting reads only the file name and line number columns; the header text
+    # comes from a scan of line 1 rows, which Parquet statistics narrow down.
+    counts = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("n_data_lines"))
+    heads = csv_lines.headers(lines).select("file_name", "header")
+    per_file = counts.join(heads, "file_name", "left")
     layout = dates.file_layout("file_name")
     expected = F.create_map(*[x for name in schemas.LAYOUTS for x in (F.lit(name), F.lit(schemas.header_text(name)))])
     want = expected[layout]

@@ -27,17 +27,17 @@ def _first_of_list(raw: Column) -> Column:
     return F.when(F.ltrim(raw).startswith("["), F.get(as_list, 0)).otherwise(raw)
 
 
-def decode_json_rides(messages: DataFrame) -> DataFrame:
-    """Typed yellow ride records from JSON messages, with ``partition``, ``offset``
-    and ``__complete`` (every field present and readable)."""
+def decode_json_rides(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed yellow ride records from JSON messages, with ``partition``, ``offset``,
+    any ``keep`` columns, and ``__complete`` (every field present and readable)."""
     obj = F.from_json(F.col("value").cast("string"), JSON_RIDE_SCHEMA)
-    parsed = messages.select("partition", "offset", obj.alias("__r"))
+    parsed = messages.select("partition", "offset", *keep, obj.alias("__r"))
     cols = []
     for name, kind in schemas.YELLOW_RECORD:
         raw = F.col(f"__r.{name}")
         text = _first_of_list(raw) if name in _TS_FIELDS else raw
         cols.append(csv_lines.typed(text, kind).alias(name))
-    typed = parsed.select("partition", "offset", *cols)
+    typed = parsed.select("partition", "offset", *keep, *cols)
     complete = F.lit(True)
     for name, _ in schemas.YELLOW_RECORD:
         complete = complete & F.col(name).isNotNull()

@@ -22,10 +22,14 @@ def external_table(spark: SparkSession, name: str, path: str, source: str,
                    schema: T.StructType | None = None, **options: str) -> DataFrame:
     """Declare files under ``path`` as table ``name`` without copying them.
 
-    An existing table of that name is dropped first; for an external table
-    that removes only the catalog entry, never the files.
+    An existing external table of that name is replaced; dropping it removes
+    only the catalog entry, never the files. An existing managed table of that
+    name is left alone and the call fails, so no data is ever deleted here.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=source, schema=schema, **options)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         # The catalog tracks partitions of such a table; register the folders found.

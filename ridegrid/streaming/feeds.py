@@ -124,12 +124,11 @@ def json_rides_to_table(json_messages: DataFrame, table_path: str, quarantine_pa
     message appears exactly once however often the job stops and restarts.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = message_plans.decode_json_rides(batch).persist()
-        decoded.where("__complete").drop("__complete").write.mode("overwrite") \
+        raw = batch.withColumn("raw_value", F.col("value").cast("string"))
+        decoded = message_plans.decode_json_rides(raw, keep=("raw_value",)).persist()
+        decoded.where("__complete").drop("__complete", "raw_value").write.mode("overwrite") \
             .parquet(f"{table_path}/batch_id={batch_id}")
-        bad = decoded.where(~F.col("__complete")).select("partition", "offset")
-        bad.join(batch.select("partition", "offset", F.col("value").cast("string").alias("value")),
-                 ["partition", "offset"], "left") \
+        decoded.where(~F.col("__complete")).select("partition", "offset", F.col("raw_value").alias("value")) \
             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         decoded.unpersist()
     return _start(json_messages.select("partition", "offset", "value"), checkpoint, available_now, sink=write)

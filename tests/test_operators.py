@@ -56,3 +56,17 @@ def test_declared_read_rejects_reordered_header(spark, scratch_dir):
     df = csv_files.read_csv_declared(spark, path, csv_files.declared_schema(schemas.FHVHV_COLUMNS))
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_external_table_never_drops_a_managed_table(spark, scratch_dir):
+    from ridegrid.sinks import warehouse
+    db = f"guard_{os.getpid()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.range(3).write.mode("overwrite").saveAsTable(f"{db}.kept")
+    path = os.path.join(scratch_dir, "ext")
+    spark.range(2).write.parquet(path)
+    with pytest.raises(ValueError):
+        warehouse.external_table(spark, f"{db}.kept", path, "parquet")
+    assert spark.table(f"{db}.kept").count() == 3
+    assert warehouse.external_table(spark, f"{db}.ext", path, "parquet").count() == 2
+    assert warehouse.external_table(spark, f"{db}.ext", path, "parquet").count() == 2
