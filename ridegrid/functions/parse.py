@@ -54,7 +54,9 @@ def timestamp_ntz(c: Column | str) -> Column:
     into a daylight-saving gap).
     """
     c = _col(c)
-    part = [F.regexp_extract(c, TIMESTAMP_TEXT, i).try_cast("int") for i in range(1, 7)]
+    # Once the text matches the pattern, each part sits at a fixed position.
+    part = [F.substring(c, start, length).try_cast("int")
+            for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*part))
 
 

@@ -31,10 +31,11 @@ def as_record(messages: DataFrame, topic_col: str = "topic") -> DataFrame:
 def publish_files(messages: DataFrame, store: str) -> None:
     """Append messages (``topic``, ``key``, ``value``) to the file-backed store at ``store``.
 
-    Offsets rise within each (topic, partition) of one publish and carry gaps,
-    as broker offsets may.
+    Offsets are unique within a publish and carry gaps, as broker offsets may.
+    Rows are written where they are, without a shuffle, so a hot key's
+    partition never lands in a single task.
     """
-    rec = as_record(messages).repartition("topic", "partition")
+    rec = as_record(messages)
     rec = rec.withColumn("offset", F.monotonically_increasing_id()) \
         .withColumn("timestamp", F.current_timestamp()) \
         .withColumn("timestampType", F.lit(0))
