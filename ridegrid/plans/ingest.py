@@ -324,8 +324,14 @@ def active_bases_partitioned(spark: SparkSession, folder: str, lo: str = "2019-0
                              hi: str = "2019-03-31", table: str | None = None) -> DataFrame:
     """Distinct affiliated bases between two dates, read from the date-partitioned
     table so only those dates' partitions are scanned."""
-    t = fhv_partitioned_table(spark, folder, table)
-    return t.where(F.col("pickup_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))) \
+    return bases_between_dates(fhv_partitioned_table(spark, folder, table), lo, hi)
+
+
+def bases_between_dates(by_day: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Distinct affiliated bases of a date-partitioned trip table between two dates.
+
+    The filter is on the partition column, so only those dates' folders are read."""
+    return by_day.where(F.col("pickup_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))) \
         .select(F.col("Affiliated_base_number").alias("affiliated_base_number")).distinct()
 
 
