@@ -51,8 +51,9 @@ def month_start(year: Column, month: Column) -> Column:
 
 
 def file_layout(name: Column | str) -> Column:
-    """Layout part of a trip file name: ``fhv``, ``fhvhv``, ``green`` or ``yellow``."""
-    return F.regexp_extract(_col(name), FILE_MONTH, 1)
+    """Layout part of a trip file name, before ``_tripdata``: ``fhv``, ``fhvhv``,
+    ``green``, ``yellow`` (empty when the name has no ``_tripdata``)."""
+    return F.regexp_extract(_col(name), r"^(.*?)_tripdata", 1)
 
 
 def file_year(name: Column | str) -> Column:

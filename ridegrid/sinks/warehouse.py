@@ -53,7 +53,8 @@ def append_table(df: DataFrame, name: str) -> None:
 
 
 def partitioned_clustered_table(df: DataFrame, name: str, date_from: str, date_col: str,
-                                cluster_by: str, tie_break: Sequence[str] = ()) -> DataFrame:
+                                cluster_by: str, tie_break: Sequence[str] = (),
+                                max_records_per_file: int = 5_000_000) -> DataFrame:
     """Replace table ``name`` with ``df`` plus ``date_col`` (calendar date of
     ``date_from``), stored one partition per date, rows sorted by ``cluster_by``
     inside each partition.
@@ -61,7 +62,8 @@ def partitioned_clustered_table(df: DataFrame, name: str, date_from: str, date_c
     Rows are range-partitioned on (date, cluster key, tie-break columns): one
     busy date, or one busy key within a date, is spread over several write
     tasks, each writing a sorted run, and the runs of a date cover disjoint,
-    ordered key ranges.
+    ordered key ranges. A task rolls over to a new file every
+    ``max_records_per_file`` rows, so files stay a readable size.
     """
     spark = df.sparkSession
     with_date = df.withColumn(date_col, F.to_date(F.col(date_from)))
@@ -69,5 +71,6 @@ def partitioned_clustered_table(df: DataFrame, name: str, date_from: str, date_c
     keys = [date_col, cluster_by, *tie_break]
     laid = with_date.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]) \
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-    laid.write.mode("overwrite").format("parquet").partitionBy(date_col).saveAsTable(name)
+    laid.write.mode("overwrite").format("parquet").option("maxRecordsPerFile", max_records_per_file) \
+        .partitionBy(date_col).saveAsTable(name)
     return spark.table(name)
