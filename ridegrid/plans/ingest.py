@@ -87,13 +87,14 @@ def schema_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- strict loads with quarantine --------------------------------------------
 
-def split_for_hire(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split for-hire data lines into typed rows and a quarantine of failures.
+def check_for_hire(lines: DataFrame) -> DataFrame:
+    """For-hire data lines typed by their header names, each with its verdict.
 
     A line fails, first reason first, on ``field_count`` (not as many fields as
     its header), ``bad_timestamp`` (a non-empty pickup or dropoff time that is
     not ``yyyy-MM-dd HH:mm:ss``) or ``bad_integer`` (a non-empty location that is
-    not a sign and digits). Returns ``(loaded, quarantine)``.
+    not a sign and digits); ``reason`` holds the first failure and ``__ok`` is
+    true for passing lines.
     """
     names = ["pickup_datetime", "dropoff_datetime", "PUlocationID", "DOlocationID"] + schemas.names(schemas.FHV_COLUMNS)
     data = csv_lines.with_headers(csv_lines.data_lines(lines), lines, names, ignore_case=True)
@@ -112,30 +113,47 @@ def split_for_hire(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.size(f) != F.size(h), "field_count")
               .when(bad_ts("pickup_datetime") | bad_ts("dropoff_datetime"), "bad_timestamp")
               .when(bad_int("PUlocationID") | bad_int("DOlocationID"), "bad_integer"))
-    checked = data.withColumn("reason", reason)
-    quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    loaded = checked.where(F.col("reason").isNull()).select(
-        *csv_lines.by_header(f, schemas.FHV_COLUMNS, ignore_case=True),
-        F.col("file_name").alias("source_file"))
-    return loaded, quarantine
+    checked = data.select("file_name", "line_no", "line", reason.alias("reason"),
+                          *csv_lines.by_header(f, schemas.FHV_COLUMNS, ignore_case=True))
+    return checked.withColumn("__ok", F.col("reason").isNull())
+
+
+FHV_LOADED = schemas.names(schemas.FHV_COLUMNS)
+QUARANTINE_LINE = ["file_name", "line_no", "reason", "line"]
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw for-hire lines that fail the strict checks, each with its reason.
+def split_for_hire(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed for-hire rows and the quarantine, as two views of one check
+    (nothing is written; see :func:`load_for_hire`)."""
+    checked = check_for_hire(lines)
+    loaded = checked.where("__ok").select(*FHV_LOADED, F.col("file_name").alias("source_file"))
+    return loaded, checked.where(~F.col("__ok")).select(*QUARANTINE_LINE)
+
 
-    The passing lines are loaded typed by :func:`split_for_hire`; this report is
-    the quarantine."""
+def load_for_hire(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Check and type for-hire lines in one pass, writing the loaded rows and the
+    quarantine under ``path``; returns both read back."""
+    ok, bad = lake.write_with_quarantine(check_for_hire(lines), path, "__ok")
+    return (ok.select(*FHV_LOADED, F.col("file_name").alias("source_file")),
+            bad.select(*QUARANTINE_LINE))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load raw for-hire lines strictly and return the quarantine: every line that
+    fails, with its reason. The passing lines are stored typed beside it."""
     lines = tables.csv_lines(spark, folder)
     fhv = csv_lines.of_layout(lines, "fhv").unionByName(csv_lines.of_layout(lines, "fhvhv"))
-    return split_for_hire(fhv)[1]
+    path = path or session.run_folder(spark, "for_hire_load")
+    return load_for_hire(fhv, path)[1]
 
 
-def decode_yellow_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_yellow_lines(lines: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Strictly type yellow data lines as 18-field ride records.
 
     A line is rejected whole when it has other than 18 fields or any non-text
     field is empty or does not parse. Returns ``(records, quarantine)``; the
-    quarantine keeps file name, line number and the line.
+    quarantine keeps file name, line number and the line. With ``path``, both
+    are written there in one pass and read back.
     """
     data = csv_lines.data_lines(lines)
     cols = csv_lines.by_position(F.col("fields"), schemas.YELLOW_RECORD, keep_empty_text=True)
@@ -144,15 +162,22 @@ def decode_yellow_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = F.col("__n") == len(schemas.YELLOW_RECORD)
     for c in checked:
         ok = ok & c
-    rec = rec.withColumn("__ok", F.coalesce(ok, F.lit(False)))
-    names = ["file_name", "line_no"] + schemas.names(schemas.YELLOW_RECORD)
-    return (rec.where("__ok").select(*names),
-            rec.where(~F.col("__ok")).select("file_name", "line_no", "line"))
+    rec = rec.withColumn("__ok", F.coalesce(ok, F.lit(False))).drop("__n")
+    if path is None:
+        return (rec.where("__ok").select(*YELLOW_NAMES),
+                rec.where(~F.col("__ok")).select("file_name", "line_no", "line"))
+    good, bad = lake.write_with_quarantine(rec, path, "__ok")
+    return good.select(*YELLOW_NAMES), bad.select("file_name", "line_no", "line")
+
+
+YELLOW_NAMES = ["file_name", "line_no"] + schemas.names(schemas.YELLOW_RECORD)
 
 
-def decode_rides_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw yellow lines that pass strict typing, as ride records."""
-    return decode_yellow_lines(csv_lines.of_layout(tables.csv_lines(spark, folder), "yellow"))[0]
+def decode_rides_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Strictly type raw yellow lines as ride records, storing the records and a
+    quarantine of rejected lines; returns the records."""
+    path = path or session.run_folder(spark, "yellow_records")
+    return decode_yellow_lines(csv_lines.of_layout(tables.csv_lines(spark, folder), "yellow"), path)[0]
 
 
 # --- rides to topics ---------------------------------------------------------

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridegrid import schemas
+from ridegrid import schemas, session
 from ridegrid.functions import parse
 from ridegrid.operators import sequences
+from ridegrid.sinks import lake
 from ridegrid.sources import csv_lines, tables
 
 # Message fields of the for-hire and green feeds (0-based) that hold pickup
@@ -50,12 +51,13 @@ def decode_rides_json(spark: SparkSession, folder: str) -> DataFrame:
     return decode_json_rides(msgs).drop("__complete")
 
 
-def decode_feeds(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_feeds(messages: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split for-hire and green messages into typed trip records and a quarantine.
 
     Values are split at every comma (they carry no quoting); a value with the
     wrong number of fields for its feed is quarantined with its topic,
-    partition and offset. Returns ``(records, quarantine)``.
+    partition and offset. Returns ``(records, quarantine)``; with ``path`` both
+    are written there in one pass and read back.
     """
     fields = F.split(F.col("value").cast("string"), ",", -1)
     m = messages.where(F.col("topic").isin(list(FEED_FIELDS))).withColumn("__f", fields)
@@ -68,18 +70,28 @@ def decode_feeds(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     want = F.lit(None).cast("int")
     for topic, (_, n) in FEED_FIELDS.items():
         want = F.when(F.col("topic") == topic, F.lit(n)).otherwise(want)
-    m = m.withColumn("__ok", F.size("__f") == want)
-    records = m.where("__ok").select(
-        "topic", "partition", "offset",
-        parse.timestamp_ntz(pick(0)).alias("pickup_ts"), parse.timestamp_ntz(pick(1)).alias("dropoff_ts"),
-        parse.integer(pick(2)).alias("pu_location_id"), parse.integer(pick(3)).alias("do_location_id"))
-    quarantine = m.where(~F.col("__ok")).select("topic", "partition", "offset", "key", "value")
-    return records, quarantine
-
-
-def decode_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """For-hire and green ride messages parsed back into typed trip records."""
-    return decode_feeds(tables.ride_messages(spark, folder))[0]
+    ok = F.coalesce(F.size("__f") == want, F.lit(False))
+    checked = m.select(
+        "topic", "partition", "offset", "key", "value", ok.alias("__ok"),
+        F.when(ok, parse.timestamp_ntz(pick(0))).alias("pickup_ts"),
+        F.when(ok, parse.timestamp_ntz(pick(1))).alias("dropoff_ts"),
+        F.when(ok, parse.integer(pick(2))).alias("pu_location_id"),
+        F.when(ok, parse.integer(pick(3))).alias("do_location_id"))
+    if path is None:
+        good, bad = checked.where("__ok"), checked.where(~F.col("__ok"))
+    else:
+        good, bad = lake.write_with_quarantine(checked, path, "__ok")
+    return good.select(*FEED_RECORD), bad.select("topic", "partition", "offset", "key", "value")
+
+
+FEED_RECORD = ["topic", "partition", "offset", "pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id"]
+
+
+def decode_feed_messages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Parse for-hire and green ride messages back into typed trip records, storing
+    the records and a quarantine of malformed messages; returns the records."""
+    path = path or session.run_folder(spark, "feed_records")
+    return decode_feeds(tables.ride_messages(spark, folder), path)[0]
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:

@@ -262,3 +262,22 @@ def test_lake_to_warehouse_appends_twice(spark, small_dir):
     some = sorted(k for k in first if k[0] is not None)[:2]
     only = ingest.lake_to_warehouse(spark, small_dir, months=some, table=f"{db}.some")
     assert {(r.year, r.month) for r in only.collect()} == set(some) | {(None, None)}
+
+
+def test_one_pass_loads_write_both_sides(spark, small_dir, scratch_dir):
+    from ridegrid.plans import messages
+    lines = tables.csv_lines(spark, small_dir)
+    fhv = lines.where(F.col("file_name").startswith("fhv"))
+    loaded, bad = ingest.load_for_hire(fhv, os.path.join(scratch_dir, "fhv"))
+    n_data = fhv.where(F.col("line_no") > 1).count()
+    assert loaded.count() + bad.count() == n_data and bad.count() > 0
+    assert glob.glob(os.path.join(scratch_dir, "fhv", "outcome=rejected", "*.parquet"))
+    yellow = lines.where(F.col("file_name").startswith("yellow"))
+    rec, rej = ingest.decode_yellow_lines(yellow, os.path.join(scratch_dir, "yellow"))
+    want_rec, want_rej = ingest.decode_yellow_lines(yellow)
+    assert sorted(map(tuple, rec.collect()), key=str) == sorted(map(tuple, want_rec.collect()), key=str)
+    assert rej.count() == want_rej.count()
+    msgs = tables.ride_messages(spark, small_dir)
+    good, quarantined = messages.decode_feeds(msgs, os.path.join(scratch_dir, "feeds"))
+    want_good, want_bad = messages.decode_feeds(msgs)
+    assert good.count() == want_good.count() and quarantined.count() == want_bad.count()
