@@ -9,7 +9,7 @@ results are unioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
@@ -391,6 +391,20 @@ def passenger_fill_report(yellow: DataFrame) -> DataFrame:
                       F.count_if(filled.isNull()).alias("null_after"))
 
 
+def write_filled_passengers(yellow: DataFrame, path: str) -> dict[str, int]:
+    """Write yellow trips with missing passenger counts set to 0 to ``path`` and
+    return the null counts seen before and after the fill.
+
+    Both counts are observed while the rows stream through the write, so the
+    table is read once.
+    """
+    before, after = Observation("passengers_before"), Observation("passengers_after")
+    counted = yellow.observe(before, F.count_if(F.col("passenger_count").isNull()).alias("n"))
+    filled = fill_passenger_count(counted).observe(after, F.count_if(F.col("passenger_count").isNull()).alias("n"))
+    filled.write.mode("overwrite").parquet(path)
+    return {"null_before": before.get["n"], "null_after": after.get["n"]}
+
+
 def fill_missing_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow trips with missing passenger counts set to 0."""
     return fill_passenger_count(tables.yellow_trips(spark, folder))

@@ -70,3 +70,15 @@ def test_external_table_never_drops_a_managed_table(spark, scratch_dir):
     assert spark.table(f"{db}.kept").count() == 3
     assert warehouse.external_table(spark, f"{db}.ext", path, "parquet").count() == 2
     assert warehouse.external_table(spark, f"{db}.ext", path, "parquet").count() == 2
+
+
+def test_fill_report_counts_nulls_in_the_write(spark, small_dir, scratch_dir):
+    from ridegrid.plans import quality
+    from ridegrid.sources import tables
+    yellow = tables.yellow_trips(spark, small_dir)
+    report = quality.write_filled_passengers(yellow, os.path.join(scratch_dir, "filled"))
+    assert report == {"null_before": yellow.where(F.col("passenger_count").isNull()).count(), "null_after": 0}
+    assert report["null_before"] > 0
+    assert tuple(quality.passenger_fill_report(yellow).collect()[0]) == (report["null_before"], 0)
+    back = spark.read.parquet(os.path.join(scratch_dir, "filled"))
+    assert back.count() == yellow.count() and back.where(F.col("passenger_count").isNull()).count() == 0
