@@ -337,13 +337,13 @@ def unmatched_location_ids(spark: SparkSession, folder: str) -> DataFrame:
     zones = tables.taxi_zones(spark, folder)
 
     def build(s, t, pu_ts, do_ts, pu, do):
-        ends = None
-        for end, col in (("pickup", pu), ("dropoff", do)):
-            per_id = t.groupBy(F.col(col).alias("location_id")).agg(F.count(F.lit(1)).alias("n_trips"))
-            part = zone_ops.unknown_ids(per_id, zones, "location_id") \
-                .select(F.lit(s).alias("service"), F.lit(end).alias("trip_end"), "location_id", "n_trips")
-            ends = part if ends is None else ends.unionByName(part)
-        return ends
+        # Both ends of a trip in one pass over the table: two (end, id) pairs per row.
+        ends = F.explode(F.array(F.struct(F.lit("pickup").alias("trip_end"), F.col(pu).alias("location_id")),
+                                 F.struct(F.lit("dropoff").alias("trip_end"), F.col(do).alias("location_id"))))
+        per_id = t.select(ends.alias("e")).groupBy("e.trip_end", "e.location_id") \
+            .agg(F.count(F.lit(1)).alias("n_trips"))
+        return zone_ops.unknown_ids(per_id, zones, "location_id") \
+            .select(F.lit(s).alias("service"), "trip_end", "location_id", "n_trips")
     return per_service(spark, folder, ("yellow", "green", "fhv"), build)
 
 

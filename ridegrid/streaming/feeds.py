@@ -98,11 +98,15 @@ def live_leaders(feeds: DataFrame, leaders_path: str, checkpoint: str, history_p
     highest running count); with ``history_path``, also keep each trigger's
     leaders under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        top = leaders(batch).select("key", "n_trips").persist()
+        # The running counts (one row per key) are read twice: for the maximum
+        # and for the keys that reach it.
+        counts = batch.persist()
+        top = leaders(counts).select("key", "n_trips").persist()
         top.write.mode("overwrite").parquet(leaders_path)
         if history_path:
             top.write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
         top.unpersist()
+        counts.unpersist()
     counts = running_counts(feeds, drop_unknown=drop_unknown)
     return _start(counts, checkpoint, available_now, mode="complete", sink=write)
 
@@ -111,7 +115,9 @@ def live_leaders_per_feed(feeds: DataFrame, leaders_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """After every trigger, overwrite the keys tied for the most messages of each feed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        leaders(batch, ["topic"]).select("topic", "key", "n_trips").write.mode("overwrite").parquet(leaders_path)
+        counts = batch.persist()
+        leaders(counts, ["topic"]).select("topic", "key", "n_trips").write.mode("overwrite").parquet(leaders_path)
+        counts.unpersist()
     return _start(running_counts(feeds, by_topic=True), checkpoint, available_now, mode="complete", sink=write)
 
 
