@@ -89,3 +89,21 @@ def test_csv_file_readers(spark, scratch_dir):
     assert views.collect()[0].n == 1
     inferred = csv_files.read_csv_inferred(spark, paths[0])
     assert inferred.count() == 1
+
+
+def test_database_load_typing_from_files(spark, scratch_dir):
+    from ridegrid import schemas
+    # Made-up green file with CR line endings, a refund line and a short line.
+    folder = os.path.join(scratch_dir, "green")
+    os.makedirs(folder)
+    rows = [schemas.header_text("green"),
+            "2,2020-11-01 10:00:00,2020-11-01 10:20:00,N,1,74,75,1,1.50,7.5,0.5,0.5,1.0,0,,0.3,9.8,1,1,.5",
+            "2,2020-11-01 10:00:00,2020-11-01 10:20:00,N,1,74,75,1,1.50,-7.5,-0.5,-0.5,-1.0,0,,-0.3,-9.8,3,1,-.5",
+            "1,2020-11-02 08:00:00"]
+    with open(os.path.join(folder, "green_tripdata_2020-11_000.csv"), "w", newline="") as fh:
+        fh.write("".join(r + "\r\n" for r in rows))
+    typed = ingest.typed_rows_by_header(text_files.read_text_lines(spark, folder), "green")
+    assert typed.columns == schemas.names(schemas.GREEN_COLUMNS)
+    got = sorted(typed.collect(), key=lambda r: (r.fare_amount is None, r.fare_amount or 0))
+    assert [r.congestion_surcharge for r in got] == [-0.5, 0.5, None]
+    assert got[0].total_amount == -9.8 and got[1].PULocationID == 74 and got[2].lpep_dropoff_datetime is None
