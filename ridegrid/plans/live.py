@@ -11,7 +11,6 @@ checkpoint instead of starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridegrid import schemas, session
 from ridegrid.sources import tables, topics
