@@ -26,10 +26,6 @@ FHV_TRIP_COLUMNS = ["dispatching_base_num", "pickup_datetime", "dropOff_datetime
                     "DOlocationID", "SR_Flag", "Affiliated_base_number"]
 
 
-def _one(c: Column) -> Column:
-    return F.count(F.lit(1)) if c is None else F.count_if(c)
-
-
 def file_month_keys() -> list[Column]:
     return [dates.file_year("source_file").alias("year"), dates.file_month("source_file").alias("month")]
 
