@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.functions import dates
 from ridegrid.operators import zones as zone_ops
-from ridegrid.plans.quality import per_service
+from ridegrid.plans.quality import file_month_keys, per_service
 from ridegrid.sources import tables
 
 
@@ -70,3 +71,57 @@ def fare_per_mile_by_zone(spark: SparkSession, folder: str, accuracy: int = 1000
         F.count(F.lit(1)).alias("n_trips"), F.percentile_approx(per_mile, 0.5, accuracy).alias("median_fare_per_mile"))
 
 
+
+
+def implausible_speed_trips(spark: SparkSession, folder: str, max_mph: float = 100.0) -> DataFrame:
+    """Per service and file month: rides with a positive distance and both times,
+    those covering it in no time or less, and those faster than ``max_mph``."""
+    def build(s, t, pu_ts, do_ts, pu, do):
+        secs = dates.duration_seconds(pu_ts, do_ts)
+        moving = (F.col("trip_distance") > 0) & F.col(pu_ts).isNotNull() & F.col(do_ts).isNotNull()
+        mph = F.col("trip_distance") / (secs / F.lit(3600.0))
+        return t.where(moving).groupBy(F.lit(s).alias("service"), *file_month_keys()).agg(
+            F.count(F.lit(1)).alias("n_moving"), F.count_if(secs <= 0).alias("n_no_time"),
+            F.count_if((secs > 0) & (mph > max_mph)).alias("n_too_fast"))
+    return per_service(spark, folder, ("yellow", "green"), build)
+
+
+IMPLAUSIBLE_SPEED_TRIPS_SQL = """
+WITH t AS (
+  SELECT 'yellow' AS service, source_file, trip_distance AS d,
+         date_diff('second', date_trunc('second', tpep_pickup_datetime), date_trunc('second', tpep_dropoff_datetime)) AS s
+  FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  UNION ALL
+  SELECT 'green', source_file, trip_distance,
+         date_diff('second', date_trunc('second', lpep_pickup_datetime), date_trunc('second', lpep_dropoff_datetime))
+  FROM green_trips WHERE lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL)
+SELECT service, CAST(regexp_extract(source_file, '_tripdata_([0-9]{4})-([0-9]{2})', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '_tripdata_([0-9]{4})-([0-9]{2})', 2) AS INTEGER) AS month,
+       count(*) AS n_moving, count(*) FILTER (WHERE s <= 0) AS n_no_time,
+       count(*) FILTER (WHERE s > 0 AND d / (s / 3600.0) > 100.0) AS n_too_fast
+FROM t WHERE d > 0 GROUP BY 1, 2, 3
+"""
+
+
+def revenue_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup borough and pickup month: yellow and green rows and the net sum of
+    their totals (refund rows subtract). Rides are reduced per location id and
+    month before the zone table is joined."""
+    def build(s, t, pu_ts, do_ts, pu, do):
+        return t.where(F.col(pu_ts).isNotNull()).groupBy(
+            F.col(pu).alias("__id"), F.year(pu_ts).alias("year"), F.month(pu_ts).alias("month")) \
+            .agg(F.count(F.lit(1)).alias("__n"), F.sum("total_amount").alias("__sum"))
+    per_id = per_service(spark, folder, ("yellow", "green"), build)
+    named = zone_ops.with_zone(per_id, tables.taxi_zones(spark, folder), "__id")
+    return named.groupBy("borough", "year", "month").agg(
+        F.sum("__n").alias("n_trips"), F.sum("__sum").alias("net_total"))
+
+
+REVENUE_BY_BOROUGH_MONTH_SQL = """
+SELECT z.Borough AS borough, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       count(*) AS n_trips, sum(total_amount) AS net_total
+FROM (SELECT tpep_pickup_datetime AS ts, PULocationID AS id, total_amount FROM yellow_trips
+      UNION ALL SELECT lpep_pickup_datetime, PULocationID, total_amount FROM green_trips) t
+JOIN taxi_zones z ON t.id = z.LocationID
+WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""

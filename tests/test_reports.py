@@ -45,6 +45,8 @@ CASES = [
     (quality.fill_missing_passengers, quality.FILL_MISSING_PASSENGERS_SQL, False),
     (fares.hourly_pickups_by_service, fares.HOURLY_PICKUPS_BY_SERVICE_SQL, False),
     (fares.tip_rate_by_payment_type, fares.TIP_RATE_BY_PAYMENT_TYPE_SQL, False),
+    (fares.implausible_speed_trips, fares.IMPLAUSIBLE_SPEED_TRIPS_SQL, False),
+    (fares.revenue_by_borough_month, fares.REVENUE_BY_BOROUGH_MONTH_SQL, False),
 ]
 
 
