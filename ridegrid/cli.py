@@ -96,13 +96,15 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--kafka-option", action="append", default=[], help="extra Kafka option name=value")
     stream.add_argument("--drop-unknown", action="store_true", help="skip messages keyed None")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
+    for p in (run, stream):
+        p.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
         for name, fn in sorted(jobs().items()):
             print(f"{name:36s} {(inspect.getdoc(fn) or '').splitlines()[0]}")
         return 0
-    spark = session.build_session()
+    spark = session.build_session(cluster=args.cluster)
     if args.command == "stream":
         if not (args.store or args.kafka_servers):
             parser.error("give --store or --kafka-servers")

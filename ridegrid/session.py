@@ -14,15 +14,34 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Settings for large clusters (hundreds of executors, tables of many terabytes).
+# Shuffles start wide and adaptive execution merges them down to about
+# 256 MB per task, or splits a skewed partition; input splits are 256 MB;
+# sides under 64 MB (by Spark's size estimate) are broadcast; streaming state
+# lives in RocksDB so a large key space does not sit on the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ridegrid",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Return a session with the settings the jobs assume.
 
     Timestamps in the trip data carry no zone, so the session zone is pinned
     to UTC to keep date arithmetic on zoned values (message publish times)
     stable. Adaptive execution coalesces small shuffles and splits skewed
-    partitions at run time.
+    partitions at run time. ``cluster`` adds :data:`CLUSTER_SETTINGS`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +54,8 @@ def build_session(master: str | None = None, app_name: str = "ridegrid",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -54,7 +54,8 @@ def append_table(df: DataFrame, name: str) -> None:
 
 def partitioned_clustered_table(df: DataFrame, name: str, date_from: str, date_col: str,
                                 cluster_by: str, tie_break: Sequence[str] = (),
-                                max_records_per_file: int = 5_000_000) -> DataFrame:
+                                max_records_per_file: int = 5_000_000,
+                                n_ranges: int | None = None) -> DataFrame:
     """Replace table ``name`` with ``df`` plus ``date_col`` (calendar date of
     ``date_from``), stored one partition per date, rows sorted by ``cluster_by``
     inside each partition.
@@ -64,10 +65,12 @@ def partitioned_clustered_table(df: DataFrame, name: str, date_from: str, date_c
     tasks, each writing a sorted run, and the runs of a date cover disjoint,
     ordered key ranges. A task rolls over to a new file every
     ``max_records_per_file`` rows, so files stay a readable size.
+    ``n_ranges`` (default: the shuffle partition count) sets the number of
+    write tasks; about one per gigabyte of input suits large tables.
     """
     spark = df.sparkSession
     with_date = df.withColumn(date_col, F.to_date(F.col(date_from)))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [date_col, cluster_by, *tie_break]
     laid = with_date.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]) \
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
