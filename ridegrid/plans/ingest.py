@@ -88,7 +88,7 @@ def schema_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
 # --- strict loads with quarantine --------------------------------------------
 
 def check_for_hire(lines: DataFrame) -> DataFrame:
-    """For-hire data lines typed by their header names, each with its verdict.
+    """For-hire data lines typed by their header names, each with its outcome.
 
     A line fails, first reason first, on ``field_count`` (not as many fields as
     its header), ``bad_timestamp`` (a non-empty pickup or dropoff time that is

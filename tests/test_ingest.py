@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridegrid import schemas
 from ridegrid.plans import ingest, trip_reports
 from ridegrid.sources import tables
-from tests.test_parse import split_reference
+from tests.test_parse import split_in_python
 
 TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$")
 
@@ -100,7 +100,7 @@ def test_schema_drift_matches_python(spark, folder):
     cells = defaultdict(list)
     for r in rows:
         if r["line_no"] > 1:
-            f = split_reference(r["line"].rstrip("\r"))
+            f = split_in_python(r["line"].rstrip("\r"))
             for i, name in enumerate(headers.get(r["file_name"], [])):
                 if i < len(f):
                     cells[(r["file_name"], name)].append(f[i])
@@ -126,7 +126,7 @@ def test_quarantine_matches_python(spark, folder):
         if r["line_no"] == 1:
             continue
         h = [x.lower() for x in headers[r["file_name"]]]
-        f = split_reference(r["line"].rstrip("\r"))
+        f = split_in_python(r["line"].rstrip("\r"))
         reason = None
         if len(f) != len(h):
             reason = "field_count"
@@ -151,7 +151,7 @@ def test_decode_yellow_lines_matches_python(spark, folder):
     for r in rows:
         if r["line_no"] == 1:
             continue
-        f = split_reference(r["line"].rstrip("\r"))
+        f = split_in_python(r["line"].rstrip("\r"))
         good = len(f) == 18
         if good:
             for (name, kind), v in zip(schemas.YELLOW_RECORD, f):
@@ -177,7 +177,7 @@ def test_rides_to_topics_matches_python(spark, folder):
         for r in lines_of(folder, f"{layout}_tripdata_"):
             if r["line_no"] == 1:
                 continue
-            f = split_reference(r["line"].rstrip("\r"))
+            f = split_in_python(r["line"].rstrip("\r"))
             i = schemas.KEY_FIELD[layout]
             k = py_int(f[i]) if i < len(f) else None
             key = str(k) if k is not None else "None"
@@ -206,7 +206,7 @@ def test_months_to_lake_rerun_replaces_only_its_month(spark, small_dir, scratch_
     for r in lines_of(small_dir, "green_tripdata_2020-"):
         if r["line_no"] > 1:
             hdr = schemas.names(schemas.GREEN_COLUMNS)
-            f = split_reference(r["line"].rstrip("\r"))
+            f = split_in_python(r["line"].rstrip("\r"))
             ts = py_ts(f[hdr.index("lpep_pickup_datetime")]) if len(f) > 1 else None
             outside += ts is not None and ts.month != int(r["file_name"][20:22])
     assert back.where(F.month("lpep_pickup_datetime") != F.col("month")).count() == outside

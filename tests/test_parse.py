@@ -41,7 +41,7 @@ def test_timestamp_is_zone_free(spark):
     assert got == [dt.datetime(2019, 3, 10, 2, 30), None, None, None, None]
 
 
-def split_reference(line: str) -> list[str]:
+def split_in_python(line: str) -> list[str]:
     """Commas outside quotes split; outer quotes are removed and doubled quotes halved."""
     fields, cur, quoted = [], [], False
     for ch in line:
@@ -74,7 +74,7 @@ def test_csv_split_and_join_round_trip(spark):
         assert list(r.g) == list(r.f)
     lines = ['a,b,"c, d",,e', 'x,"he said ""hi""",z', '', 'B1,"B2, B3"\r']
     got = one_col(spark, lines, lambda c: parse.csv_fields(parse.strip_line_end(c)))
-    assert [list(g) for g in got] == [split_reference(l.rstrip("\r")) for l in lines]
+    assert [list(g) for g in got] == [split_in_python(l.rstrip("\r")) for l in lines]
 
 
 def test_ride_key_forms(spark):
