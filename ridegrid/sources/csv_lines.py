@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from ridegrid.functions import dates, parse
 from ridegrid.operators.zones import sized_broadcast
 
-# Most files one job reads; their headers are broadcast to every task.
-MAX_BROADCAST_FILES = 1_000_000
+# Most files whose headers are broadcast to every task (a header row is a few
+# hundred bytes, so this keeps the broadcast under about 70 MB); beyond it the
+# header join shuffles.
+MAX_BROADCAST_FILES = 200_000
 
 
 def of_layout(lines: DataFrame, layout: str, year: int | None = None,

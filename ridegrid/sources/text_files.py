@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ridegrid.operators.zones import sized_broadcast
 
-MAX_BROADCAST_SPLITS = 2_000_000
+# About 100 bytes per split row: under 50 MB broadcast; beyond it the join shuffles.
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
