@@ -203,13 +203,20 @@ def ride_messages_of(lines: DataFrame) -> DataFrame:
     return out
 
 
-def rides_to_topics(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def rides_to_topics(spark: SparkSession, folder: str, store: str | None = None,
+                    kafka: dict[str, str] | None = None) -> DataFrame:
     """Publish raw for-hire and green lines as keyed ride messages and read them back.
 
-    ``store`` is the file-backed topic store to publish to (a fresh one under
-    the session's checkpoint folder by default)."""
+    With ``kafka`` options the messages go to that cluster and the published
+    messages are returned as sent. Otherwise ``store`` is the file-backed topic
+    store to publish to (a fresh one under the session's checkpoint folder by
+    default)."""
+    msgs = ride_messages_of(tables.csv_lines(spark, folder))
+    if kafka is not None:
+        topic_sink.publish_kafka(msgs, kafka)
+        return msgs
     store = store or session.run_folder(spark, "topics") + "/store"
-    topic_sink.publish_files(ride_messages_of(tables.csv_lines(spark, folder)), store)
+    topic_sink.publish_files(msgs, store)
     back = topic_source.read_messages(spark, store, schemas.FEED_TOPICS)
     return back.select("topic", F.col("key").cast("string").alias("key"),
                        F.col("value").cast("string").alias("value"))
