@@ -60,7 +60,7 @@ WHERE fare_amount > 0 AND total_amount >= 0 GROUP BY 1, 2
 """
 
 
-def fare_per_mile_by_zone(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def fare_per_mile_by_zone(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Per pickup zone name and pickup month: rides over a positive distance and
     their median fare per mile, from a mergeable quantile sketch (rank error
     1/accuracy). Ids sharing a zone name are merged; unknown ids drop out."""

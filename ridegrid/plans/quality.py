@@ -188,9 +188,11 @@ def approx_active_base_counts(spark: SparkSession, folder: str, rsd: float = 0.0
 
 
 def approx_duration_quantiles_by_day(spark: SparkSession, folder: str,
-                                     accuracy: int = 10000) -> DataFrame:
+                                     accuracy: int = 1000) -> DataFrame:
     """Per pickup date, trips with both times and their median and 99th-percentile
-    duration in whole seconds, from a mergeable quantile sketch (rank error 1/accuracy)."""
+    duration in whole seconds, from a mergeable quantile sketch (rank error
+    1/accuracy: 0.1% by default, ten times inside a 1% bound, with sketches small
+    enough to merge cheaply across many tasks)."""
     f = tables.fhv_trips(spark, folder) \
         .where(F.col("pickup_datetime").isNotNull() & F.col("dropOff_datetime").isNotNull())
     secs = dates.duration_seconds("pickup_datetime", "dropOff_datetime")
