@@ -3,7 +3,7 @@ date-partitioned, base-clustered trip table."""
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,12 @@ from pyspark.sql import types as T
 
 
 def create_database(spark: SparkSession, location: str, name: str | None = None) -> str:
-    """Create a database whose managed tables live under ``location``; return its name."""
-    name = name or f"ridegrid_{uuid.uuid4().hex[:12]}"
+    """Create a database whose managed tables live under ``location``; return its name.
+
+    The default name is derived from the location, so a job rerun over the same
+    folder finds its own tables again.
+    """
+    name = name or f"ridegrid_{hashlib.sha1(location.encode()).hexdigest()[:16]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
 

@@ -281,3 +281,15 @@ def test_one_pass_loads_write_both_sides(spark, small_dir, scratch_dir):
     good, quarantined = messages.decode_feeds(msgs, os.path.join(scratch_dir, "feeds"))
     want_good, want_bad = messages.decode_feeds(msgs)
     assert good.count() == want_good.count() and quarantined.count() == want_bad.count()
+
+
+def test_typed_year_rerun_replaces_its_months(spark, small_dir, scratch_dir):
+    root = os.path.join(scratch_dir, "fhv_year")
+    first = ingest.fhv_year_to_typed_lake(spark, small_dir, root=root).collect()
+    second = ingest.fhv_year_to_typed_lake(spark, small_dir, root=root).collect()
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+    n_lines = tables.csv_lines(spark, small_dir).where(
+        F.col("file_name").startswith("fhv_tripdata_2019-") & (F.col("line_no") > 1)).count()
+    assert len(second) == n_lines
+    types = dict(spark.read.parquet(os.path.join(root, "lake", "fhv")).dtypes)
+    assert types["PUlocationID"] == types["DOlocationID"] == types["SR_Flag"] == "bigint"
