@@ -62,7 +62,8 @@ def timestamp_ntz(c: Column | str) -> Column:
 
 def strip_line_end(line: Column | str) -> Column:
     """Drop a trailing carriage return: it belongs to the line ending, not to the data."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    line = _col(line)
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def unquote(field: Column) -> Column:
