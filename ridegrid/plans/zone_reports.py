@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
 from ridegrid.operators import ranking, zones as zone_ops
-from ridegrid.sources import tables
+from ridegrid.sources import csv_files, tables
 
 FHV_PU = "PUlocationID"
 
@@ -194,3 +194,26 @@ z AS (
   FROM t JOIN taxi_zones z ON t.id = z.LocationID GROUP BY 1)
 SELECT * FROM z WHERE n_trips = (SELECT max(n_trips) FROM z)
 """
+
+
+# The busiest pickup zone as Spark SQL over session views; ``:pickup_from``
+# bounds the pickup dates counted.
+BUSIEST_PICKUP_ZONE_SPARK_SQL = """
+WITH per_id AS (
+  SELECT PUlocationID AS id, count(*) AS n FROM fhv_trips
+  WHERE pickup_datetime IS NULL OR pickup_datetime >= :pickup_from OR :pickup_from IS NULL
+  GROUP BY PUlocationID)
+SELECT z.Zone AS zone, sum(p.n) AS n_trips
+FROM per_id p JOIN taxi_zones z ON p.id = z.LocationID
+GROUP BY z.Zone ORDER BY n_trips DESC, zone ASC NULLS LAST LIMIT 1
+"""
+
+
+def busiest_pickup_zone_sql(spark: SparkSession, folder: str, pickup_from=None) -> DataFrame:
+    """The busiest pickup zone written as SQL over the tables named as session views.
+
+    With ``pickup_from`` only trips picked up from that time on are counted
+    (trips without a pickup time always count, as in the table-wide report)."""
+    views = {"fhv_trips": tables.fhv_trips(spark, folder), "taxi_zones": tables.taxi_zones(spark, folder)}
+    return csv_files.sql_over_views(spark, views, BUSIEST_PICKUP_ZONE_SPARK_SQL,
+                                    {"pickup_from": pickup_from})
