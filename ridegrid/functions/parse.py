@@ -57,7 +57,9 @@ def timestamp_ntz(c: Column | str) -> Column:
     # Once the text matches the pattern, each part sits at a fixed position.
     part = [F.substring(c, start, length).try_cast("int")
             for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*part))
+    # A seconds field of 60 would roll into the next minute; it is not valid text.
+    valid = c.rlike(TIMESTAMP_TEXT) & (F.substring(c, 18, 2) < F.lit("60"))
+    return F.when(valid, F.try_make_timestamp_ntz(*part))
 
 
 def strip_line_end(line: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -115,3 +116,55 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == dt.date(2023, 2, 6)
+
+
+def py_integer(v):
+    return int(v.strip(" ")) if v is not None and re.fullmatch(r" *[+-]?[0-9]+ *", v) else None
+
+
+def py_whole(v):
+    if v is None or not re.fullmatch(r" *[+-]?[0-9]+(\.0+)? *", v):
+        return None
+    return int(v.strip(" ").split(".")[0])
+
+
+def py_decimal(v):
+    if v is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v):
+        return None
+    d = Decimal(v).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    return d if abs(d) < 10 ** 8 else None  # decimal(10,2) holds eight digits before the point
+
+
+def py_timestamp(v):
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})", v or "")
+    if not m:
+        return None
+    try:
+        return dt.datetime(*map(int, m.groups()))
+    except ValueError:
+        return None
+
+
+def random_texts(rnd, n):
+    pieces = ["0", "7", "12", "007", "+", "-", " ", ".", "0", "5", "e3", "abc", ""]
+    out = []
+    for _ in range(n):
+        out.append("".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5))))
+    for _ in range(n // 4):
+        y, mo, d = rnd.randint(1999, 2101), rnd.randint(0, 13), rnd.randint(0, 32)
+        h, mi, s = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+        out.append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}")
+    return out + [None]
+
+
+def test_parsers_agree_with_python(spark):
+    rnd = random.Random(11)
+    texts = random_texts(rnd, 2000)
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", parse.integer("s").alias("i"), parse.whole_number("s").alias("w"),
+                    parse.decimal("s").alias("d"), parse.timestamp_ntz("s").alias("t")).collect()
+    for r in got:
+        assert r.i == py_integer(r.s), r.s
+        assert r.w == py_whole(r.s), r.s
+        assert r.d == py_decimal(r.s), r.s
+        assert r.t == py_timestamp(r.s), r.s
