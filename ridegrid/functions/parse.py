@@ -19,8 +19,12 @@ WHOLE_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.0+)? *$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
-# A comma that lies outside double quotes: an even number of quotes follows it.
+# A comma lies outside double quotes when an even number of quotes precede it.
+# Java patterns cannot look back an unbounded way, so the count is taken ahead
+# instead: with an even number of quotes on the line, an even number follow
+# the comma; with an odd number (a stray quote), an odd number follow.
 COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+COMMA_OUTSIDE_QUOTES_ODD = r',(?=(?:[^"]*"[^"]*")*[^"]*"[^"]*$)'
 
 
 def _col(c: Column | str) -> Column:
@@ -83,8 +87,10 @@ def csv_fields(line: Column | str) -> Column:
     the plain split, which is far cheaper.
     """
     line = _col(line)
-    raw = F.when(line.contains('"'), F.split(line, COMMA_OUTSIDE_QUOTES, -1)) \
-        .otherwise(F.split(line, ",", -1))
+    odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    quoted = F.when(odd, F.split(line, COMMA_OUTSIDE_QUOTES_ODD, -1)) \
+        .otherwise(F.split(line, COMMA_OUTSIDE_QUOTES, -1))
+    raw = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
     return F.transform(raw, unquote)
 
 

@@ -168,3 +168,13 @@ def test_parsers_agree_with_python(spark):
         assert r.w == py_whole(r.s), r.s
         assert r.d == py_decimal(r.s), r.s
         assert r.t == py_timestamp(r.s), r.s
+
+
+def test_csv_split_agrees_with_python_on_raw_lines(spark):
+    rnd = random.Random(5)
+    pieces = ["a", "B1", ",", '"', '""', " ", "1.5", ",,"]
+    lines = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 9))) for _ in range(1500)]
+    df = spark.createDataFrame([(l,) for l in lines], "line string")
+    got = df.select("line", parse.csv_fields(F.col("line")).alias("f")).collect()
+    for r in got:
+        assert list(r.f) == split_in_python(r.line), r.line
