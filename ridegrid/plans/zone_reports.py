@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
 from ridegrid.operators import ranking, zones as zone_ops
-from ridegrid.sources import csv_files, tables
+from ridegrid.sources import tables, views
 
 FHV_PU = "PUlocationID"
 
@@ -214,6 +214,5 @@ def busiest_pickup_zone_sql(spark: SparkSession, folder: str, pickup_from=None)
 
     With ``pickup_from`` only trips picked up from that time on are counted
     (trips without a pickup time always count, as in the table-wide report)."""
-    views = {"fhv_trips": tables.fhv_trips(spark, folder), "taxi_zones": tables.taxi_zones(spark, folder)}
-    return csv_files.sql_over_views(spark, views, BUSIEST_PICKUP_ZONE_SPARK_SQL,
-                                    {"pickup_from": pickup_from})
+    named = {"fhv_trips": tables.fhv_trips(spark, folder), "taxi_zones": tables.taxi_zones(spark, folder)}
+    return views.sql_over_views(spark, named, BUSIEST_PICKUP_ZONE_SPARK_SQL, {"pickup_from": pickup_from})

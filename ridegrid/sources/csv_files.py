@@ -59,11 +59,3 @@ def read_csv_overrides(spark: SparkSession, paths: str | Sequence[str],
     raw = spark.read.csv(paths, header=True, inferSchema=False, escape='"')
     cols = [csv_lines.typed(F.col(c), kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns]
     return raw.select(*cols, F.col("_metadata.file_name").alias("source_file"))
-
-
-def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], query: str,
-                   args: dict | None = None) -> DataFrame:
-    """Name frames as session views and run SQL over them (``args`` bind ``:name`` markers)."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=args)

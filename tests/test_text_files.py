@@ -84,7 +84,8 @@ def test_csv_file_readers(spark, scratch_dir):
     canon = quality.clean_trips(declared, "fhv")
     assert {"pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id"} <= set(canon.columns)
     assert dict(canon.dtypes)["pickup_ts"] == "timestamp_ntz"
-    views = csv_files.sql_over_views(spark, {"trips": canon},
+    from ridegrid.sources.views import sql_over_views
+    views = sql_over_views(spark, {"trips": canon},
                                      "SELECT count(*) AS n FROM trips WHERE pickup_ts >= :lo", {"lo": dt.datetime(2019, 2, 1)})
     assert views.collect()[0].n == 1
     inferred = csv_files.read_csv_inferred(spark, paths[0])
