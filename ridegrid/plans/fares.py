@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
 from ridegrid.operators import zones as zone_ops
-from ridegrid.plans.quality import file_month_keys, per_service
+from ridegrid.plans.quality import file_month_keys, money_sum, per_service
 from ridegrid.sources import tables
 
 
@@ -48,12 +48,13 @@ def tip_rate_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
     f = _fares(spark, folder)
     return f.groupBy("service", "payment_type").agg(
         F.count(F.lit(1)).alias("n_trips"), F.count_if(F.col("tip_amount") > 0).alias("n_tipped"),
-        (F.sum("tip_amount") / F.sum("fare_amount")).alias("tip_to_fare"))
+        (money_sum(F.col("tip_amount")) / money_sum(F.col("fare_amount"))).alias("tip_to_fare"))
 
 
 TIP_RATE_BY_PAYMENT_TYPE_SQL = """
 SELECT service, payment_type, count(*) AS n_trips, count(*) FILTER (WHERE tip_amount > 0) AS n_tipped,
-       sum(tip_amount) / sum(fare_amount) AS tip_to_fare
+       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DOUBLE)
+         / CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DOUBLE) AS tip_to_fare
 FROM (SELECT 'yellow' AS service, payment_type, fare_amount, tip_amount, total_amount FROM yellow_trips
       UNION ALL SELECT 'green', payment_type, fare_amount, tip_amount, total_amount FROM green_trips)
 WHERE fare_amount > 0 AND total_amount >= 0 GROUP BY 1, 2
@@ -110,16 +111,16 @@ def revenue_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
     def build(s, t, pu_ts, do_ts, pu, do):
         return t.where(F.col(pu_ts).isNotNull()).groupBy(
             F.col(pu).alias("__id"), F.year(pu_ts).alias("year"), F.month(pu_ts).alias("month")) \
-            .agg(F.count(F.lit(1)).alias("__n"), F.sum("total_amount").alias("__sum"))
+            .agg(F.count(F.lit(1)).alias("__n"), F.sum(F.col("total_amount").cast("decimal(12,2)")).alias("__sum"))
     per_id = per_service(spark, folder, ("yellow", "green"), build)
     named = zone_ops.with_zone(per_id, tables.taxi_zones(spark, folder), "__id")
     return named.groupBy("borough", "year", "month").agg(
-        F.sum("__n").alias("n_trips"), F.sum("__sum").alias("net_total"))
+        F.sum("__n").alias("n_trips"), F.sum("__sum").cast("double").alias("net_total"))
 
 
 REVENUE_BY_BOROUGH_MONTH_SQL = """
 SELECT z.Borough AS borough, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
-       count(*) AS n_trips, sum(total_amount) AS net_total
+       count(*) AS n_trips, CAST(sum(CAST(total_amount AS DECIMAL(12,2))) AS DOUBLE) AS net_total
 FROM (SELECT tpep_pickup_datetime AS ts, PULocationID AS id, total_amount FROM yellow_trips
       UNION ALL SELECT lpep_pickup_datetime, PULocationID, total_amount FROM green_trips) t
 JOIN taxi_zones z ON t.id = z.LocationID

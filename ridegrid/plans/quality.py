@@ -26,6 +26,15 @@ FHV_TRIP_COLUMNS = ["dispatching_base_num", "pickup_datetime", "dropOff_datetime
                     "DOlocationID", "SR_Flag", "Affiliated_base_number"]
 
 
+def money_sum(c: Column) -> Column:
+    """Exact sum of amounts that carry at most two decimals, returned as a double.
+
+    Summing doubles depends on the order rows arrive in; cents summed as
+    decimals do not, so every run and every engine gets the same total.
+    """
+    return F.sum(c.cast("decimal(12,2)")).cast("double")
+
+
 def file_month_keys() -> list[Column]:
     return [dates.file_year("source_file").alias("year"), dates.file_month("source_file").alias("month")]
 
@@ -233,14 +242,15 @@ def negative_amount_rows(spark: SparkSession, folder: str) -> DataFrame:
         neg = F.col("total_amount") < 0
         return _service_month(s, t, pu_ts, do_ts, pu, do).agg(
             F.count(F.lit(1)).alias("n_rows"), F.count_if(neg).alias("n_negative"),
-            F.coalesce(F.sum(F.when(neg, F.col("total_amount"))), F.lit(0.0)).alias("negative_total"))
+            F.coalesce(money_sum(F.when(neg, F.col("total_amount"))), F.lit(0.0)).alias("negative_total"))
     return per_service(spark, folder, ("yellow", "green"), build)
 
 
 NEGATIVE_AMOUNT_ROWS_SQL = f"""
 SELECT service, {FILE_YEAR_SQL} AS year, {FILE_MONTH_SQL} AS month, count(*) AS n_rows,
        count(*) FILTER (WHERE total_amount < 0) AS n_negative,
-       coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0.0) AS negative_total
+       coalesce(CAST(sum(CAST(total_amount AS DECIMAL(12,2))) FILTER (WHERE total_amount < 0) AS DOUBLE), 0.0)
+         AS negative_total
 FROM (SELECT 'yellow' AS service, source_file, total_amount FROM yellow_trips
       UNION ALL SELECT 'green', source_file, total_amount FROM green_trips)
 GROUP BY 1, 2, 3
