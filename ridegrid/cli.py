@@ -59,7 +59,10 @@ def run_stream(spark, args) -> None:
     kafka = None
     if args.kafka_servers:
         kafka = {"kafka.bootstrap.servers": args.kafka_servers, **_params(args.kafka_option)}
-    wanted = {"json-rides": (schemas.JSON_TOPIC,), "archive": None}.get(args.kind, schemas.FEED_TOPICS)
+    # A file store is archived whole; Kafka needs the topics named.
+    ride_topics = (*schemas.FEED_TOPICS, schemas.JSON_TOPIC)
+    wanted = {"json-rides": (schemas.JSON_TOPIC,),
+              "archive": ride_topics if kafka else None}.get(args.kind, schemas.FEED_TOPICS)
     source = topics.stream_messages(spark, args.store, wanted, kafka=kafka)
     root, once = args.root.rstrip("/"), args.once
     ck = f"{root}/checkpoint"
