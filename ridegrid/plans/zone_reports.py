@@ -196,15 +196,15 @@ SELECT * FROM z WHERE n_trips = (SELECT max(n_trips) FROM z)
 """
 
 
-# The busiest pickup zone as Spark SQL over session views; ``:pickup_from``
-# bounds the pickup dates counted.
+# The busiest pickup zone as Spark SQL over the two tables (``{fhv_trips}``,
+# ``{taxi_zones}``); ``:pickup_from`` bounds the pickup dates counted.
 BUSIEST_PICKUP_ZONE_SPARK_SQL = """
 WITH per_id AS (
-  SELECT PUlocationID AS id, count(*) AS n FROM fhv_trips
+  SELECT PUlocationID AS id, count(*) AS n FROM {fhv_trips}
   WHERE pickup_datetime IS NULL OR pickup_datetime >= :pickup_from OR :pickup_from IS NULL
   GROUP BY PUlocationID)
 SELECT z.Zone AS zone, sum(p.n) AS n_trips
-FROM per_id p JOIN taxi_zones z ON p.id = z.LocationID
+FROM per_id p JOIN {taxi_zones} z ON p.id = z.LocationID
 GROUP BY z.Zone ORDER BY n_trips DESC, zone ASC NULLS LAST LIMIT 1
 """
 

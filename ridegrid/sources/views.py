@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], query: str,
                    args: dict | None = None) -> DataFrame:
-    """Name frames as session views and run SQL over them (``args`` bind ``:name`` markers).
+    """Run SQL text over frames named in it as ``{name}``; ``args`` bind ``:name`` markers.
 
-    The SQL goes through the same optimizer as DataFrame code, so filters and
+    Each frame is bound to a view of its own for this query only, so calls
+    running side by side in one session never see each other's tables. The
+    SQL goes through the same optimizer as DataFrame code, so filters and
     column choices still reach the scans of the underlying tables.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=args)
+    return spark.sql(query, args=args, **views)

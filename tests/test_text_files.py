@@ -86,7 +86,7 @@ def test_csv_file_readers(spark, scratch_dir):
     assert dict(canon.dtypes)["pickup_ts"] == "timestamp_ntz"
     from ridegrid.sources.views import sql_over_views
     views = sql_over_views(spark, {"trips": canon},
-                                     "SELECT count(*) AS n FROM trips WHERE pickup_ts >= :lo", {"lo": dt.datetime(2019, 2, 1)})
+                                     "SELECT count(*) AS n FROM {trips} WHERE pickup_ts >= :lo", {"lo": dt.datetime(2019, 2, 1)})
     assert views.collect()[0].n == 1
     inferred = csv_files.read_csv_inferred(spark, paths[0])
     assert inferred.count() == 1
