@@ -201,7 +201,8 @@ SELECT * FROM z WHERE n_trips = (SELECT max(n_trips) FROM z)
 BUSIEST_PICKUP_ZONE_SPARK_SQL = """
 WITH per_id AS (
   SELECT PUlocationID AS id, count(*) AS n FROM {fhv_trips}
-  WHERE pickup_datetime IS NULL OR pickup_datetime >= :pickup_from OR :pickup_from IS NULL
+  WHERE pickup_datetime IS NULL OR :pickup_from IS NULL
+     OR pickup_datetime >= CAST(:pickup_from AS TIMESTAMP_NTZ)
   GROUP BY PUlocationID)
 SELECT z.Zone AS zone, sum(p.n) AS n_trips
 FROM per_id p JOIN {taxi_zones} z ON p.id = z.LocationID
@@ -212,7 +213,8 @@ GROUP BY z.Zone ORDER BY n_trips DESC, zone ASC NULLS LAST LIMIT 1
 def busiest_pickup_zone_sql(spark: SparkSession, folder: str, pickup_from=None) -> DataFrame:
     """The busiest pickup zone written as SQL over the tables named as session views.
 
-    With ``pickup_from`` only trips picked up from that time on are counted
-    (trips without a pickup time always count, as in the table-wide report)."""
+    With ``pickup_from`` (text, ``yyyy-MM-dd HH:mm:ss``, no zone) only trips
+    picked up from that time on are counted; trips without a pickup time always
+    count, as in the table-wide report."""
     named = {"fhv_trips": tables.fhv_trips(spark, folder), "taxi_zones": tables.taxi_zones(spark, folder)}
     return views.sql_over_views(spark, named, BUSIEST_PICKUP_ZONE_SPARK_SQL, {"pickup_from": pickup_from})

@@ -82,3 +82,28 @@ def test_fill_report_counts_nulls_in_the_write(spark, small_dir, scratch_dir):
     assert tuple(quality.passenger_fill_report(yellow).collect()[0]) == (report["null_before"], 0)
     back = spark.read.parquet(os.path.join(scratch_dir, "filled"))
     assert back.count() == yellow.count() and back.where(F.col("passenger_count").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_results_do_not_depend_on_session_zone(spark, small_dir, zone):
+    from ridegrid.plans import fares, quality, trip_reports
+    jobs = [trip_reports.pickups_on_day, trip_reports.longest_duration_by_day, trip_reports.same_day_trips_by_day,
+            quality.rows_outside_file_month, quality.invalid_duration_trips, fares.hourly_pickups_by_service,
+            quality.approx_duration_quantiles_by_day]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = [sorted(map(tuple, job(spark, small_dir).collect()), key=str) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        other = [sorted(map(tuple, job(spark, small_dir).collect()), key=str) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert base == other
+
+
+def test_sql_report_takes_a_start_time(spark, small_dir):
+    from ridegrid.plans import zone_reports
+    everything = zone_reports.busiest_pickup_zone_sql(spark, small_dir).collect()
+    assert everything == zone_reports.busiest_pickup_zone(spark, small_dir).collect()
+    later = zone_reports.busiest_pickup_zone_sql(spark, small_dir, pickup_from="2019-07-01 00:00:00").collect()
+    assert len(later) == 1 and later[0].n_trips < everything[0].n_trips
