@@ -387,6 +387,7 @@ def fhv_csv_to_managed(spark: SparkSession, csv_paths: str, database_name: str,
     is not exactly the standard header is rejected whole: none of its rows are
     copied, and it is listed in the returned report. Running again replaces
     both tables with the same rows. Returns ``(managed table, rejected files)``.
+    Spark's CSV reader skips blank lines; the line-based loads keep them.
     """
     ext = warehouse.external_table(spark, f"{database_name}.{external_name}", csv_paths, "csv",
                                    schema=FHV_CSV_TEXT_SCHEMA, header="true", escape='"', mode="PERMISSIVE")
