@@ -12,19 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.operators.joins import sized_broadcast
+
 # Largest zone table that is shipped to every task; beyond it the join shuffles.
 MAX_BROADCAST_ZONES = 100_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as is.
-
-    The count is a metadata read for Parquet tables. Above the bound, the
-    optimizer is left to pick a shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def zone_names(zones: DataFrame, prefix: str = "", max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
     """``(location_id, zone, borough)`` of the zone table, columns optionally prefixed."""
     small = zones.select(

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ridegrid import schemas, session
 from ridegrid.functions import dates, parse
-from ridegrid.operators.zones import sized_broadcast
+from ridegrid.operators.joins import sized_broadcast
 from ridegrid.sinks import database, lake, topics as topic_sink, warehouse
 from ridegrid.sources import csv_lines, tables, text_files, topics as topic_source
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
 from ridegrid.operators import ranking, zones as zone_ops
+from ridegrid.operators.joins import sized_broadcast
 from ridegrid.sources import tables, views
 
 FHV_PU = "PUlocationID"
@@ -128,7 +129,7 @@ def top_tip_dropoff_zone(spark: SparkSession, folder: str,
     """
     zones = tables.taxi_zones(spark, folder)
     green = tables.green_trips(spark, folder)
-    ids = zone_ops.sized_broadcast(
+    ids = sized_broadcast(
         zones.where(F.col("Zone") == F.lit(pickup_zone)).select(F.col("LocationID").cast("bigint").alias("__id")),
         zone_ops.MAX_BROADCAST_ZONES)
     picked = green.join(ids, green["PULocationID"] == ids["__id"], "left_semi")

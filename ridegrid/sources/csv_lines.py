@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions import dates, parse
-from ridegrid.operators.zones import sized_broadcast
+from ridegrid.operators.joins import sized_broadcast
 
 # Most files whose headers are broadcast to every task (a header row is a few
 # hundred bytes, so this keeps the broadcast under about 70 MB); beyond it the

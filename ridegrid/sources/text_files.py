@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegrid.operators.zones import sized_broadcast
+from ridegrid.operators.joins import sized_broadcast
 
 # About 100 bytes per split row: under 50 MB broadcast; beyond it the join shuffles.
 MAX_BROADCAST_SPLITS = 500_000
