@@ -293,3 +293,9 @@ def test_typed_year_rerun_replaces_its_months(spark, small_dir, scratch_dir):
     assert len(second) == n_lines
     types = dict(spark.read.parquet(os.path.join(root, "lake", "fhv")).dtypes)
     assert types["PUlocationID"] == types["DOlocationID"] == types["SR_Flag"] == "bigint"
+
+
+def test_layouts_match_the_trip_tables(small_dir):
+    for layout, table in (("green", "green_trips"), ("yellow", "yellow_trips"), ("fhv", "fhv_trips")):
+        cols = pq.read_schema(tables.table_path(small_dir, table)).names
+        assert schemas.header_text(layout) == ",".join(c for c in cols if c != "source_file")
