@@ -48,7 +48,10 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """Small tables with extra nulls, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"no odd tables under {data_root()}")
+    return folder
 
 
 @pytest.fixture()
