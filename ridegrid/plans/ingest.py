@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,9 +75,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
                 .when(F.col("__not_double") == 0, "double").when(F.col("__not_ts") == 0, "timestamp")
                 .otherwise("string"))
     per = per.select("file_name", "column_name", inferred.alias("inferred_type"), "n_values")
-    kinds = per.groupBy("column_name").agg(F.count_distinct("inferred_type").alias("__kinds"))
-    return per.join(kinds, "column_name").select(
-        "file_name", "column_name", "inferred_type", "n_values", (F.col("__kinds") > 1).alias("drift"))
+    # One row per (file, column) remains; a column's rows are one per file, so
+    # comparing types across files is a window over a small, bounded group.
+    kinds = F.size(F.collect_set("inferred_type").over(Window.partitionBy("column_name")))
+    return per.select("file_name", "column_name", "inferred_type", "n_values", (kinds > 1).alias("drift"))
 
 
 def schema_drift_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ results are unioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
@@ -147,9 +147,10 @@ def base_code_variants(spark: SparkSession, folder: str) -> DataFrame:
     per_code = tables.fhv_trips(spark, folder).groupBy(F.col("dispatching_base_num").alias("stored_code")) \
         .agg(F.count(F.lit(1)).alias("n_trips")) \
         .withColumn("canonical_code", canonical_base_code(F.col("stored_code")))
-    multi = per_code.groupBy("canonical_code").agg(F.count(F.lit(1)).alias("__spellings")) \
-        .where(F.col("__spellings") > 1).select("canonical_code")
-    return per_code.join(multi, "canonical_code", "left_semi") \
+    # After the first aggregate a row is one stored spelling; a canonical code
+    # has only a handful of them, so counting them is a small window.
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical_code"))
+    return per_code.withColumn("__spellings", spellings).where(F.col("__spellings") > 1) \
         .select("canonical_code", "stored_code", "n_trips")
 
 
