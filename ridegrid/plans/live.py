@@ -11,6 +11,7 @@ checkpoint instead of starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegrid import schemas, session
 from ridegrid.sources import tables, topics
@@ -43,6 +44,40 @@ def live_pickup_counts(spark: SparkSession, folder: str, root: str | None = None
     return spark.read.parquet(f"{root}/counts")
 
 
+def count_audit(live: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per key, the live and the batch count side by side, with their difference.
+
+    Both inputs hold one row per key (``key``, ``n_trips``); a key missing on
+    one side counts as zero there. Keys match null-safely, so messages without
+    a key are compared too. Only one row per key is shuffled, whatever the
+    number of messages behind it.
+    """
+    lv = live.select(F.col("key").alias("__live_key"), F.col("n_trips").alias("__live"))
+    bt = batch.select(F.col("key").alias("__batch_key"), F.col("n_trips").alias("__batch"))
+    both = bt.join(lv, bt["__batch_key"].eqNullSafe(lv["__live_key"]), "full")
+    live_n = F.coalesce("__live", F.lit(0)).cast("bigint")
+    batch_n = F.coalesce("__batch", F.lit(0)).cast("bigint")
+    return both.select(
+        F.when(F.col("__batch").isNotNull(), F.col("__batch_key")).otherwise(F.col("__live_key")).alias("key"),
+        live_n.alias("live_count"), batch_n.alias("batch_count"),
+        (live_n - batch_n).alias("difference"), (live_n == batch_n).alias("matches"))
+
+
+def stream_vs_batch_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Audit of the live counts: per pickup-location key, the running count the
+    live job holds once it has caught up with both feeds, next to a batch count
+    of the same topics computed by the same aggregation on a plain read.
+
+    A correct live job shows ``matches`` on every key; a lost or replayed
+    micro-batch shows up as a non-zero ``difference``. Passing the ``root`` of
+    an existing live job audits that job's checkpointed counts.
+    """
+    live = live_pickup_counts(spark, folder, root)
+    batch = feeds.running_counts(topics.read_messages(
+        spark, tables.table_path(folder, tables.MESSAGES), schemas.FEED_TOPICS))
+    return count_audit(live, batch)
+
+
 def busiest_location_live(spark: SparkSession, folder: str, drop_unknown: bool = False,
                           root: str | None = None) -> DataFrame:
     """Every pickup-location key tied for the highest running count over both feeds."""
