@@ -59,3 +59,57 @@ def read_csv_overrides(spark: SparkSession, paths: str | Sequence[str],
     raw = spark.read.csv(paths, header=True, inferSchema=False, escape='"')
     cols = [csv_lines.typed(F.col(c), kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns]
     return raw.select(*cols, F.col("_metadata.file_name").alias("source_file"))
+
+
+def _column_profile(df: DataFrame, label: str) -> DataFrame:
+    """One row per column of ``df``: its position, name, type and non-null count.
+
+    All counts come from a single aggregation pass over ``df``, so the profile
+    costs one scan of the files whatever their number of columns."""
+    cols = [c for c in df.columns if c != "source_file"]
+    types = dict(df.dtypes)
+    counts = df.agg(F.count(F.lit(1)).alias(f"{label}_rows"),
+                    *[F.count(F.col(f"`{c}`")).alias(f"__n{i}") for i, c in enumerate(cols)])
+    rows = [F.struct(F.lit(i).alias(f"{label}_position"), F.lit(c).alias("column_name"),
+                     F.lit(types[c]).alias(f"{label}_type"), F.col(f"__n{i}").alias(f"{label}_values"))
+            for i, c in enumerate(cols)]
+    return counts.select(f"{label}_rows", F.inline(F.array(*rows)))
+
+
+def typing_comparison(spark: SparkSession, paths: str | Sequence[str],
+                      columns: list[tuple[str, str]]) -> DataFrame:
+    """Read the same CSV files with inferred, declared and header-named typing
+    and compare the three readings column by column.
+
+    ``columns`` is the files' layout as ``(name, kind)`` pairs. One row per
+    column name seen by any reading: each reading's type and count of non-null
+    values (a value that fails to parse under a typing is null there), the row
+    count of each reading, and flags telling whether the types, and the
+    non-null counts, agree across the readings. A column missing from a
+    reading has null type, values and rows for that reading.
+
+    The three readings are three scans (four with the sampling pass of the
+    inferred reading); each ends in a one-row aggregate, so only a few rows
+    per reading are shuffled. Meant for one month at a time.
+    """
+    kinds = {name: kind for name, kind in columns if kind != "text"}
+    readings = {"inferred": read_csv_inferred(spark, paths),
+                "declared": read_csv_declared(spark, paths, declared_schema(columns)),
+                "header": read_csv_overrides(spark, paths, kinds)}
+    profiles = [_column_profile(df, label) for label, df in readings.items()]
+    joined = profiles[0]
+    for p in profiles[1:]:
+        joined = joined.join(p, "column_name", "full")
+    labels = list(readings)
+    same_type = F.lit(True)
+    same_values = F.lit(True)
+    for a, b in zip(labels, labels[1:]):
+        same_type = same_type & F.col(f"{a}_type").eqNullSafe(F.col(f"{b}_type"))
+        same_values = same_values & F.col(f"{a}_values").eqNullSafe(F.col(f"{b}_values"))
+    position = F.coalesce(*[F.col(f"{label}_position") for label in labels]).alias("position")
+    return joined.select(
+        position, "column_name",
+        *[F.col(f"{label}_type") for label in labels],
+        *[F.col(f"{label}_values") for label in labels],
+        *[F.col(f"{label}_rows") for label in labels],
+        same_type.alias("same_type"), same_values.alias("same_values"))

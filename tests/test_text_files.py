@@ -108,3 +108,34 @@ def test_database_load_typing_from_files(spark, scratch_dir):
     got = sorted(typed.collect(), key=lambda r: (r.fare_amount is None, r.fare_amount or 0))
     assert [r.congestion_surcharge for r in got] == [-0.5, 0.5, None]
     assert got[0].total_amount == -9.8 and got[1].PULocationID == 74 and got[2].lpep_dropoff_datetime is None
+
+
+def test_typing_comparison_of_three_readings(spark, scratch_dir):
+    from ridegrid import schemas
+    from ridegrid.sources import csv_files
+    # Made-up month: a location id written as 12.0, an empty id, an unreadable
+    # dropoff time and an empty affiliated base.
+    folder = os.path.join(scratch_dir, "typings")
+    os.makedirs(folder)
+    rows = ["B1,2019-01-01 10:00:00,2019-01-01 10:05:00,7,12,,B1",
+            "B2,2019-01-02 10:00:00,2019-01-02 10:05:00,12.0,,1,",
+            "B3,2019-01-03 10:00:00,not a time,,5,,B3"]
+    with open(os.path.join(folder, "fhv_tripdata_2019-01.csv"), "w") as fh:
+        fh.write("\n".join([schemas.header_text("fhv")] + rows) + "\n")
+    got = {r.column_name: r for r in csv_files.typing_comparison(
+        spark, csv_files.monthly_paths(folder, "fhv", 2019, [1]), schemas.FHV_COLUMNS).collect()}
+    assert [got[c].position for c, _ in schemas.FHV_COLUMNS] == list(range(7))
+    assert all((r.inferred_rows, r.declared_rows, r.header_rows) == (3, 3, 3) for r in got.values())
+
+    def view(name):
+        r = got[name]
+        return (r.inferred_type, r.declared_type, r.header_type,
+                r.inferred_values, r.declared_values, r.header_values, r.same_type, r.same_values)
+
+    assert view("dispatching_base_num") == ("string", "string", "string", 3, 3, 3, True, True)
+    # Inference widens 7 and 12.0 to double; the declared long parser rejects
+    # 12.0, while the header-named typing reads it as the whole number 12.
+    assert view("PUlocationID") == ("double", "bigint", "bigint", 2, 1, 2, False, False)
+    assert view("DOlocationID") == ("int", "bigint", "bigint", 2, 2, 2, False, True)
+    assert view("dropOff_datetime") == ("string", "timestamp_ntz", "timestamp_ntz", 3, 2, 2, False, False)
+    assert view("Affiliated_base_number") == ("string", "string", "string", 2, 2, 2, True, True)
