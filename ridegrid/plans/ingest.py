@@ -55,22 +55,27 @@ INFER_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per (file, header column): the type its non-empty values would be inferred
-    as, their number, and whether that column's type differs between files."""
-    data = csv_lines.with_headers(csv_lines.data_lines(lines), lines)
-    cells = data.select("file_name", "header_fields", F.posexplode("fields").alias("pos", "value"))
-    cells = cells.select("file_name", F.get("header_fields", F.col("pos")).alias("column_name"), "value") \
-        .where(F.col("column_name").isNotNull())
+    as, their number, and whether that column's type differs between files.
+
+    Fields are counted per (file, field position), combined map-side, so a busy
+    file is reduced inside each task. Header names are attached afterwards to
+    those few aggregated rows; the lines themselves never meet the headers.
+    """
+    cells = csv_lines.data_lines(lines).select("file_name", F.posexplode("fields").alias("pos", "value"))
     filled = F.col("value") != ""
 
     def misses(pattern: str) -> Column:
         return F.count_if(filled & ~F.col("value").rlike(pattern))
-    per = cells.groupBy("file_name", "column_name").agg(
+    counts = ["n_values", "__not_int", "__not_double", "__not_ts"]
+    per_pos = cells.groupBy("file_name", "pos").agg(
         F.count_if(filled).alias("n_values"), misses(INFER_INTEGER).alias("__not_int"),
         misses(INFER_DOUBLE).alias("__not_double"), misses(INFER_TIMESTAMP).alias("__not_ts"))
-    # Columns named in a header but with no field on any line still get a row.
-    names = csv_lines.headers(lines).select("file_name", F.explode("header_fields").alias("column_name"))
-    per = names.join(per, ["file_name", "column_name"], "left").fillna(
-        0, ["n_values", "__not_int", "__not_double", "__not_ts"])
+    # Every header column gets a row, also one with no field on any line;
+    # fields beyond the header have no name and drop out. A name listed twice
+    # in one header pools the fields of both positions.
+    names = csv_lines.headers(lines).select("file_name", F.posexplode("header_fields").alias("pos", "column_name"))
+    per = names.join(per_pos, ["file_name", "pos"], "left").groupBy("file_name", "column_name").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
     inferred = (F.when(F.col("n_values") == 0, "empty").when(F.col("__not_int") == 0, "bigint")
                 .when(F.col("__not_double") == 0, "double").when(F.col("__not_ts") == 0, "timestamp")
                 .otherwise("string"))
