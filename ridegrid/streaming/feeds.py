@@ -30,17 +30,36 @@ from ridegrid.operators import ranking
 from ridegrid.plans import messages as message_plans
 
 
+# State partitions of the running counts. Their keys are pickup-location ids
+# (a few hundred), and each micro-batch is combined per key inside its input
+# tasks before the shuffle, so a handful of partitions carries any input rate;
+# the cluster-wide shuffle width (thousands) would only add empty state-store
+# tasks to every trigger. A query keeps the count it started with for as long
+# as its checkpoint lives.
+STATE_PARTITIONS = 16
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append",
            sink: Callable | None = None, path: str | None = None,
-           partition_by: Sequence[str] = ()) -> StreamingQuery:
+           partition_by: Sequence[str] = (), state_partitions: int | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    if sink is not None:
-        return w.foreachBatch(sink).start()
-    w = w.format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.start(path)
+    # A streaming query copies the session settings when it starts, so the
+    # shuffle width is set only around the start and the session keeps its own.
+    conf = df.sparkSession.conf
+    saved = conf.get(SHUFFLE_PARTITIONS)
+    if state_partitions:
+        conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        if sink is not None:
+            return w.foreachBatch(sink).start()
+        return w.format("parquet").start(path)
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, saved)
 
 
 def merge_feeds(feeds: DataFrame, topic_path: str | None, checkpoint: str,
@@ -81,10 +100,10 @@ def _overwrite(path: str) -> Callable:
 
 
 def live_counts(feeds: DataFrame, counts_path: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep a table of running counts per key, rewritten after every trigger."""
     return _start(running_counts(feeds), checkpoint, available_now, mode="complete",
-                  sink=_overwrite(counts_path))
+                  sink=_overwrite(counts_path), state_partitions=state_partitions)
 
 
 def leaders(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +112,8 @@ def leaders(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def live_leaders(feeds: DataFrame, leaders_path: str, checkpoint: str, history_path: str | None = None,
-                 drop_unknown: bool = False, available_now: bool = True) -> StreamingQuery:
+                 drop_unknown: bool = False, available_now: bool = True,
+                 state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """After every trigger, overwrite the current leaders (every key tied for the
     highest running count); with ``history_path``, also keep each trigger's
     leaders under its batch id."""
@@ -108,17 +128,19 @@ def live_leaders(feeds: DataFrame, leaders_path: str, checkpoint: str, history_p
         top.unpersist()
         counts.unpersist()
     counts = running_counts(feeds, drop_unknown=drop_unknown)
-    return _start(counts, checkpoint, available_now, mode="complete", sink=write)
+    return _start(counts, checkpoint, available_now, mode="complete", sink=write,
+                  state_partitions=state_partitions)
 
 
 def live_leaders_per_feed(feeds: DataFrame, leaders_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """After every trigger, overwrite the keys tied for the most messages of each feed."""
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.persist()
         leaders(counts, ["topic"]).select("topic", "key", "n_trips").write.mode("overwrite").parquet(leaders_path)
         counts.unpersist()
-    return _start(running_counts(feeds, by_topic=True), checkpoint, available_now, mode="complete", sink=write)
+    return _start(running_counts(feeds, by_topic=True), checkpoint, available_now, mode="complete", sink=write,
+                  state_partitions=state_partitions)
 
 
 def json_rides_to_table(json_messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
