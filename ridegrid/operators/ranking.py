@@ -29,13 +29,17 @@ def top_n(df: DataFrame, measure: str, keys: Sequence[str], n: int) -> DataFrame
 def keep_max_with_ties(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``measure`` equals the highest non-null ``measure`` of their group.
 
-    With no ``by`` columns the group is the whole frame and its maximum a
-    scalar subquery. With ``by`` columns, the per-group maxima are joined
+    With no ``by`` columns the group is the whole frame: its maximum is a
+    one-row aggregate, broadcast (one row is its size bound) and joined on
+    equality with ``measure``. Both sides stem from the same plan, so the
+    shuffle that produced ``df`` is computed once and reused, and ``df``'s
+    input is read once. With ``by`` columns, the per-group maxima are joined
     back on the (null-safe) group keys.
     """
     by = list(by)
     if not by:
-        return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
+        best = df.agg(F.max(measure).alias("__best"))
+        return df.join(F.broadcast(best), df[measure] == best["__best"], "inner").drop("__best")
     best = df.groupBy(*by).agg(F.max(measure).alias("__best"))
     best = best.where(F.col("__best").isNotNull())
     renamed = best.select(*[F.col(k).alias(f"__by_{k}") for k in by], "__best")

@@ -126,14 +126,15 @@ def heavy_keys(messages: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Keys carrying at least ``min_share`` of the messages, with their counts and share.
 
     Counts are combined per key inside each task before the shuffle, so only
-    (tasks x distinct keys) partial counts move; the grand total is a scalar
-    subquery over those counts. The counts are exact, which meets any error bound
-    asked of an estimate.
+    (tasks x distinct keys) partial counts move. The per-key counts are
+    checkpointed to the shared checkpoint folder, so the messages are read once
+    for both the grand total and the per-key filter. The counts are exact,
+    which meets any error bound asked of an estimate.
     """
     per_key = messages.groupBy(F.col("key").cast("string").alias("key")) \
-        .agg(F.count(F.lit(1)).alias("est_trips"))
+        .agg(F.count(F.lit(1)).alias("est_trips")).checkpoint()
     total = per_key.agg(F.sum("est_trips")).scalar()
-    share = F.col("est_trips") / total
+    share = F.col("est_trips") / F.lit(total)
     return per_key.where(share >= F.lit(min_share)).select("key", "est_trips", share.alias("share"))
 
 
