@@ -398,8 +398,10 @@ def fhv_csv_to_managed(spark: SparkSession, csv_paths: str, database_name: str,
     ext = warehouse.external_table(spark, f"{database_name}.{external_name}", csv_paths, "csv",
                                    schema=FHV_CSV_TEXT_SCHEMA, header="true", escape='"', mode="PERMISSIVE")
     heads = text_files.first_lines(spark, csv_paths)
+    # The rejected files come from a pass over the raw text; they are kept in
+    # the checkpoint folder, so neither the copy nor the report repeats it.
     rejected = heads.where(F.col("header").isNull() | (F.col("header") != schemas.header_text("fhv"))) \
-        .select("file_path", "file_name", "header")
+        .select("file_path", "file_name", "header").checkpoint()
     rows = ext.select(*[csv_lines.typed(F.col(name), kind).alias(name) for name, kind in FHV_CSV_TYPES],
                       F.col("_metadata.file_name").alias("source_file"),
                       F.col("_metadata.file_path").alias("__path"))

@@ -7,8 +7,8 @@ within that split (the rows of one split are read in order by one task, so
 ``monotonically_increasing_id`` rises by one per line). Counting the lines
 of each split and summing the counts of the earlier splits of the same file
 gives each split's first line number. Only that per-split table (one row per
-split) is shuffled or broadcast; the lines themselves never leave their
-task. A trailing carriage return stays part of the line, as it is on disk.
+split, kept in the shared checkpoint folder) is shuffled or broadcast; the
+lines themselves never leave their task. A trailing carriage return stays part of the line, as it is on disk.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     earlier = Window.partitionBy("__path").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))) \
         .select("__path", "__start", "__first", "__before")
-    joined = raw.join(sized_broadcast(splits, MAX_BROADCAST_SPLITS), ["__path", "__start"])
+    # The per-split table is materialized once: the text is read twice in all,
+    # once to count each split's lines and once to number them.
+    joined = raw.join(sized_broadcast(splits, MAX_BROADCAST_SPLITS, materialize=True), ["__path", "__start"])
     line_no = F.col("__before") + (F.col("__pos") - F.col("__first")) + 1
     return joined.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
