@@ -28,6 +28,10 @@ def test_keep_max_with_ties(spark):
     assert got == {("d1", "a", 3), ("d1", "b", 3), (None, "x", 2), (None, "y", 2)}
     overall = {tuple(r) for r in ranking.keep_max_with_ties(df, "m").collect()}
     assert overall == {("d1", "a", 3), ("d1", "b", 3)}
+    # Only null measures: nothing reaches a maximum; repeated rows are all kept.
+    assert ranking.keep_max_with_ties(df.where("m IS NULL"), "m").count() == 0
+    assert ranking.keep_max_with_ties(df.union(df), "m").count() == 4
+    assert ranking.keep_max_with_ties(df.limit(0), "m").count() == 0
 
 
 def test_zone_join_drops_null_and_unknown_ids(spark):
