@@ -113,6 +113,31 @@ JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID GROUP BY 1, 2
 """
 
 
+def zone_pair_duration_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
+    """Per pickup zone name and dropoff zone name, yellow trips with both times
+    and a dropoff not before the pickup, and their median and 90th-percentile
+    duration in whole seconds (rank error 1/accuracy).
+
+    Quantile sketches cannot be combined once finished, and several location
+    ids can share one zone name, so each trip is named first: the zone table is
+    joined to the trips in every task after its size check, without moving a
+    trip. The sketches are then built per task and merged per zone pair, so a
+    busy pair is reduced before the shuffle and memory per pair stays fixed.
+    """
+    t = tables.yellow_trips(spark, folder)
+    secs = dates.duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    timed = t.where(F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()) \
+        .select(F.col("PULocationID").alias("__pu"), F.col("DOLocationID").alias("__do"), secs.alias("__secs")) \
+        .where(F.col("__secs") >= 0)
+    z = tables.taxi_zones(spark, folder)
+    named = zone_ops.with_zone(zone_ops.with_zone(timed, z, "__pu", prefix="pu_"), z, "__do", prefix="do_")
+    q = named.groupBy(F.col("pu_zone").alias("pickup_zone"), F.col("do_zone").alias("dropoff_zone")).agg(
+        F.count(F.lit(1)).alias("n_trips"), F.percentile_approx("__secs", [0.5, 0.9], accuracy).alias("__q"))
+    return q.select("pickup_zone", "dropoff_zone", "n_trips",
+                    F.col("__q")[0].cast("bigint").alias("p50_seconds"),
+                    F.col("__q")[1].cast("bigint").alias("p90_seconds"))
+
+
 def tip_by_zone_pair(green: DataFrame, zones: DataFrame) -> DataFrame:
     """Largest green tip per (pickup zone name, dropoff zone name)."""
     named = _pair_aggregate(green, zones, F.max("tip_amount"))

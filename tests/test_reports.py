@@ -77,3 +77,36 @@ def test_fare_per_mile_within_rank_error(spark, small_dir):
         target = math.ceil(0.5 * len(vals))
         ranks = [i + 1 for i, x in enumerate(vals) if abs(x - r.median_fare_per_mile) < 1e-9]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1e-9
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_zone_pair_duration_quantiles_within_rank_error(spark, any_dir):
+    import math
+    import pyarrow.parquet as pq
+    from ridegrid.sources import tables
+    names = {r["LocationID"]: r["Zone"]
+             for r in pq.read_table(tables.table_path(any_dir, "taxi_zones"), columns=["LocationID", "Zone"]).to_pylist()}
+    cols = ["PULocationID", "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime"]
+    per_pair = {}
+    for r in pq.read_table(tables.table_path(any_dir, "yellow_trips"), columns=cols).to_pylist():
+        a, b = r["tpep_pickup_datetime"], r["tpep_dropoff_datetime"]
+        if a is None or b is None or r["PULocationID"] not in names or r["DOLocationID"] not in names:
+            continue
+        secs = int((b.replace(microsecond=0) - a.replace(microsecond=0)).total_seconds())
+        if secs >= 0:
+            per_pair.setdefault((names[r["PULocationID"]], names[r["DOLocationID"]]), []).append(secs)
+    got = zone_reports.zone_pair_duration_quantiles(spark, any_dir).collect()
+    assert {(r.pickup_zone, r.dropoff_zone) for r in got} == set(per_pair)
+    assert len(got) == len(per_pair)
+    for r in got:
+        vals = sorted(per_pair[(r.pickup_zone, r.dropoff_zone)])
+        n = len(vals)
+        assert r.n_trips == n
+        for q, v in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * n + 1, (r, q)
