@@ -122,6 +122,47 @@ FROM p GROUP BY p.topic
 """
 
 
+def publish_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour holding the instant ``ts``, whatever the session zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_seconds(F.floor(micros / F.lit(3_600_000_000)) * F.lit(3600))
+
+
+def late_messages_report(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC publish hour: messages, messages published earlier than
+    the message before them by offset in their partition, and the largest such
+    gap in seconds (null when no message of the hour is late).
+
+    The previous message comes from fixed offset blocks plus a per-block
+    carry, so no partition of a topic is sorted in a single task; the hourly
+    counts are then partial aggregates.
+    """
+    seq = sequences.with_previous(messages.select("topic", "partition", "offset", "timestamp"),
+                                  ["topic", "partition"], "offset", "timestamp", "__prev_ts")
+    gap = (F.unix_micros("__prev_ts") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    late = F.col("timestamp") < F.col("__prev_ts")
+    return seq.groupBy("topic", publish_hour("timestamp").alias("publish_hour")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(late).alias("n_late"),
+        F.max(F.when(late, gap)).alias("max_late_seconds"))
+
+
+def late_messages_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ride topic and publish hour, out-of-order messages and how far back they go."""
+    return late_messages_report(tables.ride_messages(spark, folder))
+
+
+LATE_MESSAGES_BY_HOUR_SQL = """
+WITH l AS (
+  SELECT topic, "timestamp" AS ts,
+         lag("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+  FROM ride_messages)
+SELECT topic, date_trunc('hour', ts) AS publish_hour, count(*) AS n_messages,
+       count(*) FILTER (WHERE ts < prev) AS n_late,
+       max(epoch_us(prev) - epoch_us(ts)) FILTER (WHERE ts < prev) / 1000000.0 AS max_late_seconds
+FROM l GROUP BY 1, 2
+"""
+
+
 def heavy_keys(messages: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Keys carrying at least ``min_share`` of the messages, with their counts and share.
 

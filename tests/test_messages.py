@@ -154,3 +154,33 @@ def test_key_counts_equal_batch(spark, small_dir):
                    for m in msgs_of(small_dir, set(schemas.FEED_TOPICS)))
     got = {r.key: r.est_trips for r in messages.heavy_keys(feeds, 0.0).collect()}
     assert got == dict(want)
+
+
+def test_late_messages_match_sql(spark, folder, mid_dir):
+    for f in (folder, mid_dir):
+        assert_same(messages.late_messages_by_hour(spark, f), f, messages.LATE_MESSAGES_BY_HOUR_SQL)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_late_messages_by_utc_hour(spark, zone):
+    import datetime as dt
+    utc = dt.timezone.utc
+    # Made-up publish times: offsets 3 and 4 of partition 0 arrive out of order,
+    # one across an hour boundary; partition 1 is in order; offset 7 is a copy.
+    rows = [("t", 0, 1, dt.datetime(2024, 1, 1, 9, 59, 50, tzinfo=utc)),
+            ("t", 0, 2, dt.datetime(2024, 1, 1, 10, 0, 5, tzinfo=utc)),
+            ("t", 0, 3, dt.datetime(2024, 1, 1, 9, 59, 55, tzinfo=utc)),
+            ("t", 0, 4, dt.datetime(2024, 1, 1, 9, 59, 54, 500000, tzinfo=utc)),
+            ("t", 1, 1, dt.datetime(2024, 1, 1, 9, 0, 0, tzinfo=utc)),
+            ("t", 1, 7, dt.datetime(2024, 1, 1, 10, 30, 0, tzinfo=utc)),
+            ("t", 1, 7, dt.datetime(2024, 1, 1, 10, 30, 0, tzinfo=utc))]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = {r.publish_hour.timestamp(): (r.n_messages, r.n_late, r.max_late_seconds)
+               for r in messages.late_messages_report(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    h9, h10 = (dt.datetime(2024, 1, 1, h, tzinfo=utc).timestamp() for h in (9, 10))
+    assert got == {h9: (4, 2, 10.0), h10: (3, 0, None)}
