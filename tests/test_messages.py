@@ -184,3 +184,45 @@ def test_late_messages_by_utc_hour(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     h9, h10 = (dt.datetime(2024, 1, 1, h, tzinfo=utc).timestamp() for h in (9, 10))
     assert got == {h9: (4, 2, 10.0), h10: (3, 0, None)}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_late_messages_match_python_on_random_feeds(spark, seed):
+    import datetime as dt
+    rng = random.Random(seed)
+    utc = dt.timezone.utc
+    start = dt.datetime(2024, 3, 1, tzinfo=utc)
+    # Made-up feeds: random offset gaps, publish times that wander back and
+    # forth across hours, and some messages delivered twice.
+    rows = []
+    for topic in ("a", "b"):
+        for part in range(3):
+            offset, t = rng.randrange(5), start
+            for _ in range(rng.randrange(20, 60)):
+                offset += rng.randrange(1, 4)
+                t += dt.timedelta(seconds=rng.randrange(-900, 1800), microseconds=rng.randrange(1000) * 1000)
+                rows.append((topic, part, offset, t))
+                if rng.random() < 0.1:
+                    rows.append((topic, part, offset, t))
+    want = {}
+    seqs = {}
+    for r in rows:
+        seqs.setdefault(r[:2], []).append(r)
+    for seq in seqs.values():
+        seq.sort(key=lambda r: r[2])
+        for i, (topic, _, _, ts) in enumerate(seq):
+            hour = ts.replace(minute=0, second=0, microsecond=0).timestamp()
+            n, late, gap = want.get((topic, hour), (0, 0, None))
+            if i and ts < seq[i - 1][3]:
+                g = (seq[i - 1][3] - ts).total_seconds()
+                late, gap = late + 1, g if gap is None else max(gap, g)
+            want[(topic, hour)] = (n + 1, late, gap)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
+    got = {(r.topic, r.publish_hour.timestamp()): (r.n_messages, r.n_late, r.max_late_seconds)
+           for r in messages.late_messages_report(df).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, late, gap) in want.items():
+        assert got[k][:2] == (n, late)
+        assert (got[k][2] is None) == (gap is None)
+        if gap is not None:
+            assert abs(got[k][2] - gap) < 1e-6
