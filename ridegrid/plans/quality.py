@@ -133,6 +133,43 @@ SELECT dispatching_base_num, CAST(pickup_datetime AS DATE) AS pickup_date, count
 FROM fhv_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
 """
 
+def active_day_runs(trips: DataFrame) -> DataFrame:
+    """Per dispatching base (as stored), every run of consecutive pickup dates
+    with at least one trip: its first and last date, its number of dates and
+    its trips. Trips without a pickup time are left out.
+
+    Trips are first reduced to one row per (base, date), combined map-side, so
+    the window that numbers a base's dates holds at most one row per calendar
+    date however many trips the base has. A date minus its rank within the
+    base is the same for every date of one run, which names the run.
+    """
+    f = trips.where(F.col("pickup_datetime").isNotNull())
+    per_day = f.groupBy("dispatching_base_num", dates.calendar_date("pickup_datetime").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("__n"))
+    rank = F.row_number().over(Window.partitionBy("dispatching_base_num").orderBy("day"))
+    runs = per_day.withColumn("__run", F.date_sub("day", rank.cast("int")))
+    return runs.groupBy("dispatching_base_num", "__run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("n_days"), F.sum("__n").alias("n_trips")).drop("__run")
+
+
+def base_active_day_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive active pickup dates per for-hire dispatching base."""
+    return active_day_runs(tables.fhv_trips(spark, folder))
+
+
+BASE_ACTIVE_DAY_RUNS_SQL = """
+WITH d AS (
+  SELECT dispatching_base_num, CAST(pickup_datetime AS DATE) AS day, count(*) AS n
+  FROM fhv_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY dispatching_base_num ORDER BY day) AS INTEGER) AS run
+  FROM d)
+SELECT dispatching_base_num, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, sum(n) AS n_trips
+FROM r GROUP BY dispatching_base_num, run
+"""
+
+
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

@@ -33,6 +33,7 @@ CASES = [
     (quality.null_profile_by_month, quality.NULL_PROFILE_BY_MONTH_SQL, False),
     (quality.base_affiliation_summary, quality.BASE_AFFILIATION_SUMMARY_SQL, False),
     (quality.base_trips_by_day, quality.BASE_TRIPS_BY_DAY_SQL, False),
+    (quality.base_active_day_runs, quality.BASE_ACTIVE_DAY_RUNS_SQL, False),
     (quality.base_code_variants, quality.BASE_CODE_VARIANTS_SQL, False),
     (quality.active_base_counts_by_month, quality.ACTIVE_BASE_COUNTS_BY_MONTH_SQL, False),
     (quality.trips_by_service_month, quality.TRIPS_BY_SERVICE_MONTH_SQL, False),
@@ -110,3 +111,20 @@ def test_zone_pair_duration_quantiles_within_rank_error(spark, any_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * n + 1, (r, q)
+
+
+def test_active_day_runs_split_at_gaps(spark):
+    import datetime as dt
+    from ridegrid.plans import quality
+    # Made-up trips: B1 active on the 1st-3rd and 5th-6th (two trips on the
+    # 2nd), a trip without a pickup time, and a lower-case spelling of B1 that
+    # stays its own base.
+    def t(day, hour=9):
+        return dt.datetime(2019, 3, day, hour)
+    rows = [("B1", t(1)), ("B1", t(2)), ("B1", t(2, 23)), ("B1", t(3)), ("B1", t(5)), ("B1", t(6)),
+            ("B1", None), ("b1", t(4)), ("B2", t(31))]
+    df = spark.createDataFrame(rows, "dispatching_base_num string, pickup_datetime timestamp_ntz")
+    got = {tuple(r) for r in quality.active_day_runs(df).collect()}
+    d = dt.date
+    assert got == {("B1", d(2019, 3, 1), d(2019, 3, 3), 3, 4), ("B1", d(2019, 3, 5), d(2019, 3, 6), 2, 2),
+                   ("b1", d(2019, 3, 4), d(2019, 3, 4), 1, 1), ("B2", d(2019, 3, 31), d(2019, 3, 31), 1, 1)}
