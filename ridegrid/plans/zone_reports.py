@@ -8,7 +8,7 @@ together and a null name forms one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
@@ -90,6 +90,35 @@ WHERE t.pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def base_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone name and pickup month, each dispatching base's for-hire
+    trips and its share of the zone's trips that month.
+
+    Trips are counted per (location id, month, base) with map-side partial
+    aggregation before the zone table is joined, so a busy base or zone is
+    reduced inside each task. The zone-month total is a window over those
+    counts: one row per base serving the zone that month, however many trips
+    they carry.
+    """
+    f = tables.fhv_trips(spark, folder).where(F.col("pickup_datetime").isNotNull())
+    per_base = count_by_zone(f, tables.taxi_zones(spark, folder), FHV_PU,
+                             [F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month"),
+                              F.col("dispatching_base_num")])
+    total = F.sum("n_trips").over(Window.partitionBy("zone", "year", "month"))
+    return per_base.select("zone", "year", "month", "dispatching_base_num", "n_trips",
+                           (F.col("n_trips") / total).alias("share"))
+
+
+BASE_SHARE_BY_ZONE_SQL = """
+WITH c AS (
+  SELECT z.Zone AS zone, CAST(year(t.pickup_datetime) AS INTEGER) AS year,
+         CAST(month(t.pickup_datetime) AS INTEGER) AS month, t.dispatching_base_num, count(*) AS n_trips
+  FROM fhv_trips t JOIN taxi_zones z ON t.PUlocationID = z.LocationID
+  WHERE t.pickup_datetime IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT *, n_trips / sum(n_trips) OVER (PARTITION BY zone, year, month) AS share FROM c
+"""
+
+
 def _pair_aggregate(trips: DataFrame, zones: DataFrame, agg) -> DataFrame:
     """Aggregate per (pickup id, dropoff id), then name both ends; unknown ids drop out."""
     per_pair = trips.groupBy(F.col("PULocationID").alias("__pu"), F.col("DOLocationID").alias("__do")) \

@@ -24,6 +24,7 @@ CASES = [
     (zone_reports.daily_pickups_by_zone, zone_reports.DAILY_PICKUPS_BY_ZONE_SQL, False),
     (zone_reports.busiest_zone_per_day, zone_reports.BUSIEST_ZONE_PER_DAY_SQL, False),
     (zone_reports.pickups_by_borough_month, zone_reports.PICKUPS_BY_BOROUGH_MONTH_SQL, False),
+    (zone_reports.base_share_by_zone, zone_reports.BASE_SHARE_BY_ZONE_SQL, False),
     (zone_reports.zone_pair_counts, zone_reports.ZONE_PAIR_COUNTS_SQL, False),
     (zone_reports.top_tip_dropoff_zone, zone_reports.TOP_TIP_DROPOFF_ZONE_SQL, True),
     (zone_reports.top_tip_dropoff_zone_all, zone_reports.TOP_TIP_DROPOFF_ZONE_ALL_SQL, False),
