@@ -26,8 +26,10 @@ TOKENS = 64
 # A pair at the threshold survives one level of a tree with probability 0.8 to 0.84, and
 # six levels with 0.48; 12 trees then miss it with probability 4e-4, and far less when shallow.
 TREES = 12
-# Nodes are compared exhaustively once they hold at most this many open pairs for each row.
-OPEN_PAIRS = 8
+# Open pairs are those not yet known to be of one group. A node is compared exhaustively when it
+# has at most NODE_PAIRS of them for each row, all nodes when they have ALL_PAIRS for each document.
+NODE_PAIRS = 8
+ALL_PAIRS = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(7).integers(1 << 62, (1 << 63) - 1, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -119,8 +121,8 @@ def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, t
     stars = (members.filter("a != doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")))
     links = _confirmed(stars.select("a", "b"), sketches, docs, width, percent)
     members = members.select("node", "doc_id")
+    groups, most = connected_components(links), ALL_PAIRS * sketches.count()
     while True:
-        groups = connected_components(links)
         placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component")))
         work = (placed.groupBy("node", "component").agg(F.count("*").alias("n"))
@@ -128,13 +130,18 @@ def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, t
                                      ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
                 .filter("open > 0"))
         opened = placed.join(work, "node").checkpoint()
-        if opened.isEmpty():
-            return links
-        small = opened.filter(F.col("open") <= OPEN_PAIRS * F.col("n"))
-        left, right = (small.select("node", F.col("doc_id").alias(x), F.col("component").alias("c" + x)) for x in "ab")
+        total = opened.agg(F.sum(F.col("open") / F.col("n"))).first()[0] or 0
+        is_small = F.lit(True) if total <= most else F.col("open") <= NODE_PAIRS * F.col("n")
+        left, right = (opened.filter(is_small).select("node", F.col("doc_id").alias(x), F.col("component").alias("c" + x))
+                       for x in "ab")
         pairs = left.join(right, "node").filter("a < b and ca != cb").select("a", "b").distinct()
-        links = links.union(_confirmed(pairs, sketches, docs, width, percent)).checkpoint()
-        large = opened.filter(F.col("open") > OPEN_PAIRS * F.col("n")).select("node", "doc_id")
+        found = _confirmed(pairs, sketches, docs, width, percent)
+        links = links.union(found)
+        if total <= most:
+            return links
+        if not found.isEmpty():
+            groups = connected_components(links)
+        large = opened.filter(~is_small).select("node", "doc_id")
         picks = [F.expr(f"cast(pmod(xxhash64(node, 1), {TOKENS}) as int)"),
                  F.expr(f"if(pmod(xxhash64(node, 2), 4) = 0, cast(pmod(xxhash64(node, 3), {TOKENS}) as int), null)")]
         members = _children(large.join(sketches.select("doc_id", "tokens"), "doc_id"), picks).checkpoint()
