@@ -111,6 +111,14 @@ def _children(rows: DataFrame, columns: list) -> DataFrame:
             .select("doc_id", F.xxhash64("node", "pick", F.expr("substring(tokens, pick * 4 + 1, 4)")).alias("node")))
 
 
+def _known_groups(links: DataFrame) -> DataFrame:
+    """For each linked document the smallest one within two links, as ``component``: enough to
+    leave out nearly all pairs of one group, at the cost of one small join."""
+    near = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("a"))
+    return (near.join(near.select(F.col("node").alias("a"), F.col("a").alias("further")), "a", "left")
+            .select("node", F.coalesce("further", "a").alias("component")))
+
+
 def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, trees: int = TREES) -> DataFrame:
     """Links ``(a, b)`` that connect all similar documents of ``sketches``, one row per distinct set."""
     rows = sketches.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("node"))
@@ -121,7 +129,7 @@ def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, t
     stars = (members.filter("a != doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")))
     links = _confirmed(stars.select("a", "b"), sketches, docs, width, percent)
     members = members.select("node", "doc_id")
-    groups, most = connected_components(links), ALL_PAIRS * sketches.count()
+    groups, most = _known_groups(links), ALL_PAIRS * sketches.count()
     while True:
         placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component")))
@@ -139,8 +147,7 @@ def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, t
         links = links.union(found)
         if total <= most:
             return links
-        if not found.isEmpty():
-            groups = connected_components(links)
+        groups = _known_groups(links)
         large = opened.filter(~is_small).select("node", "doc_id")
         picks = [F.expr(f"cast(pmod(xxhash64(node, 1), {TOKENS}) as int)"),
                  F.expr(f"if(pmod(xxhash64(node, 2), 4) = 0, cast(pmod(xxhash64(node, 3), {TOKENS}) as int), null)")]
