@@ -158,8 +158,9 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
         known, out = {}, []
         for text in texts:
             words = words_of(text) + [END]
-            for w in set(words) - known.keys():
-                known[w] = word_code(w)
+            for w in set(words):
+                if w not in known:
+                    known[w] = word_code(w)
             line = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
             at = np.minimum(np.searchsorted(codes, line), max(len(codes) - 1, 0))
             found = codes[at] == line if len(codes) else np.zeros(len(line), bool)
