@@ -19,12 +19,9 @@ WHOLE_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.0+)? *$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
-# A comma lies outside double quotes when an even number of quotes precede it.
-# Java patterns cannot look back an unbounded way, so the count is taken ahead
-# instead: with an even number of quotes on the line, an even number follow
-# the comma; with an odd number (a stray quote), an odd number follow.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-COMMA_OUTSIDE_QUOTES_ODD = r',(?=(?:[^"]*"[^"]*")*[^"]*"[^"]*$)'
+# Stands for a comma between fields while quoted commas are still in the line. It is a
+# character that Unicode bars from text.
+FIELD_END = "\uffff"
 
 
 def _col(c: Column | str) -> Column:
@@ -83,13 +80,13 @@ def unquote(field: Column) -> Column:
 def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its fields: commas inside ``"`` quotes do not split.
 
-    The quote-aware pattern only runs on lines that hold a quote; the rest take
-    the plain split, which is far cheaper.
+    A comma lies outside quotes when an even number of quotes precede it, so a line
+    that holds a quote is cut at its quotes and only every other part is split.
     """
     line = _col(line)
-    odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
-    quoted = F.when(odd, F.split(line, COMMA_OUTSIDE_QUOTES_ODD, -1)) \
-        .otherwise(F.split(line, COMMA_OUTSIDE_QUOTES, -1))
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_END))).otherwise(part))
+    quoted = F.split(F.array_join(parts, '"'), FIELD_END, -1)
     raw = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
     return F.transform(raw, unquote)
 

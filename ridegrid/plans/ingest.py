@@ -8,6 +8,7 @@ short row per file, is the only thing broadcast.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -20,6 +21,8 @@ from ridegrid.operators.joins import sized_broadcast
 from ridegrid.sinks import database, lake, topics as topic_sink, warehouse
 from ridegrid.sources import csv_lines, tables, text_files, topics as topic_source
 
+LOG = logging.getLogger(__name__)
+
 
 # --- checks ----------------------------------------------------------------
 
@@ -249,18 +252,32 @@ def load_months_to_lake(lines: DataFrame, lake_path: str, color: str, year: int,
     """
     chosen = csv_lines.of_layout(lines, color, year, list(months))
     lake.write_partitioned(typed_month_rows(chosen, color), lake_path, ["color", "year", "month"])
-    written = lines.sparkSession.read.parquet(lake_path)
-    return written.where((F.col("color") == color) & (F.col("year") == year) & F.col("month").isin(list(months))) \
+    # A month whose files hold only a header writes no rows, so its earlier rows are cleared.
+    listed = chosen.select(dates.file_month("file_name").alias("month"), (F.col("line_no") > 1).alias("filled")) \
+        .groupBy("month").agg(F.max("filled").alias("filled"))
+    for row in listed.where("not filled").collect():
+        lake.empty_partition(typed_month_rows(chosen, color), lake_path,
+                             {"color": color, "year": year, "month": row.month})
+    return read_lake(lines.sparkSession, lake_path, color) \
+        .where((F.col("year") == year) & F.col("month").isin(list(months))) \
         .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def read_lake(spark: SparkSession, lake_path: str, color: str) -> DataFrame:
+    """One color's rows of the lake, with ``color``, ``year`` and ``month``; the colors
+    have columns of their own, so each is read from its own folder."""
+    columns = schemas.names(schemas.LAYOUTS[color]) + ["color", "year", "month"]
+    return spark.read.option("basePath", lake_path).parquet(f"{lake_path.rstrip('/')}/color={color}").select(*columns)
+
+
 def months_to_lake(spark: SparkSession, folder: str, color: str = "green", year: int = 2020,
                    months: Sequence[int] = tuple(range(1, 13)), lake_path: str | None = None) -> DataFrame:
     """Load raw monthly files into the lake and return the lake as read back."""
     lake_path = lake_path or session.run_folder(spark, "lake") + "/trips"
-    load_months_to_lake(tables.csv_lines(spark, folder), lake_path, color, year, months)
-    cols = schemas.names(schemas.LAYOUTS[color]) + ["color", "year", "month"]
-    return spark.read.parquet(lake_path).select(*cols)
+    report = load_months_to_lake(tables.csv_lines(spark, folder), lake_path, color, year, months)
+    for row in report.orderBy("year", "month").collect():
+        LOG.info("%s %d-%02d: %d rows written", color, row.year, row.month, row.n_rows)
+    return read_lake(spark, lake_path, color)
 
 
 def fhv_year_to_typed_lake(spark: SparkSession, folder: str, year: int = 2019,
@@ -311,13 +328,18 @@ def fhvhv_month_to_parquet(spark: SparkSession, folder: str, out_path: str | Non
 
 def append_months(trips: DataFrame, table: str, months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Append the rows of the chosen file months to ``table`` (created if absent) and
-    return the rows appended per month plus a total row (year and month null).
+    return the rows appended per month plus a total row (year and month null), which is
+    there even when nothing was appended. Months are those of the ``source_file``, or the
+    ``year`` and ``month`` columns of rows read from the lake.
 
     The write itself counts the rows it appends (an observed metric, gathered
     by the tasks as they write); the per-month split is a separate aggregate
     over the file-name column only, and the two must agree.
     """
-    y, m = dates.file_year("source_file"), dates.file_month("source_file")
+    if "source_file" in trips.columns:
+        y, m = dates.file_year("source_file"), dates.file_month("source_file")
+    else:
+        y, m = F.col("year"), F.col("month")
     chosen = trips
     if months is not None:
         cond = F.lit(False)
@@ -328,10 +350,10 @@ def append_months(trips: DataFrame, table: str, months: Sequence[tuple[int, int]
     warehouse.append_table(chosen.observe(written, F.count(F.lit(1)).alias("n_rows")), table)
     n_written = written.get["n_rows"]
     per_month = chosen.groupBy(y.alias("year"), m.alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
-    report = per_month.rollup("year", "month").agg(F.sum("n_rows").cast("bigint").alias("n_rows")) \
-        .where(F.col("month").isNotNull() | F.col("year").isNull())
-    total = F.when(F.col("year").isNull() & F.col("month").isNull(), F.lit(n_written)).otherwise(F.col("n_rows"))
-    return report.withColumn("n_rows", total.cast("bigint"))
+    total = trips.sparkSession.range(1).select(
+        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
+        F.lit(n_written).cast("bigint").alias("n_rows"))
+    return per_month.union(total)
 
 
 def lake_to_warehouse(spark: SparkSession, folder: str, color: str = "green",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
 from ridegrid.operators import zones as zone_ops
+from ridegrid.session import run_folder
 from ridegrid.sources import tables
 
 # Per service: table, pickup column, dropoff column, pickup id, dropoff id.
@@ -452,8 +453,13 @@ def write_filled_passengers(yellow: DataFrame, path: str) -> dict[str, int]:
 
 
 def fill_missing_passengers(spark: SparkSession, folder: str) -> DataFrame:
-    """Yellow trips with missing passenger counts set to 0."""
-    return fill_passenger_count(tables.yellow_trips(spark, folder))
+    """Yellow trips with missing passenger counts set to 0, written and read back; the null
+    counts before and after the fill are written beside them, as ``null_counts``."""
+    out = run_folder(spark, "passengers")
+    counts = write_filled_passengers(tables.yellow_trips(spark, folder), f"{out}/trips")
+    spark.range(1).select(*[F.lit(n).cast("bigint").alias(k) for k, n in counts.items()]) \
+        .write.parquet(f"{out}/null_counts")
+    return spark.read.parquet(f"{out}/trips")
 
 
 FILL_MISSING_PASSENGERS_SQL = """

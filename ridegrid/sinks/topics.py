@@ -9,7 +9,7 @@ broker is reachable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_TOPIC_PARTITIONS = 6
@@ -31,17 +31,27 @@ def as_record(messages: DataFrame, topic_col: str = "topic") -> DataFrame:
 def publish_files(messages: DataFrame, store: str) -> None:
     """Append messages (``topic``, ``key``, ``value``) to the file-backed store at ``store``.
 
-    Offsets are unique within a publish and carry gaps, as broker offsets may.
+    Offsets continue after the largest one in the store, so they are unique over all
+    publishes of its single writer, and carry gaps, as broker offsets may.
     Rows are written where they are, without a shuffle, so a hot key's
     partition never lands in a single task.
     """
     rec = as_record(messages)
-    rec = rec.withColumn("offset", F.monotonically_increasing_id()) \
+    rec = rec.withColumn("offset", F.monotonically_increasing_id() + next_offset(messages.sparkSession, store)) \
         .withColumn("timestamp", F.current_timestamp()) \
         .withColumn("timestampType", F.lit(0))
     rec.write.mode("append").partitionBy("topic").parquet(store)
 
 
+def next_offset(spark: SparkSession, store: str) -> int:
+    """The first offset after all those in the store; 0 for a store not yet written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    last = spark.read.schema("offset bigint").parquet(store).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_kafka(messages: DataFrame, options: dict[str, str]) -> None:
     """Write messages (``topic``, ``key``, ``value``) to Kafka; ``options`` carry
     ``kafka.bootstrap.servers`` and any security settings."""

@@ -103,7 +103,7 @@ def by_position(fields: Column, columns: list[tuple[str, str]],
     out = []
     for i, (name, kind) in enumerate(columns):
         c = typed(parse.field(fields, i), kind, keep_empty_text)
-        out.append((c.cast(types[name]) if name in types else c).alias(name))
+        out.append((c.try_cast(types[name]) if name in types else c).alias(name))
     return out
 
 

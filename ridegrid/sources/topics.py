@@ -37,7 +37,8 @@ def stream_messages(spark: SparkSession, path: str | None = None, topics: Sequen
         if topics:
             opts.setdefault("subscribe", ",".join(topics))
         return spark.readStream.format("kafka").options(**opts).load()
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    # By default a file stream skips files a week older than the newest one it has read.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
