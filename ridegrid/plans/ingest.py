@@ -369,7 +369,7 @@ def build_partitioned_trips(trips: DataFrame, table: str) -> DataFrame:
     """Store for-hire trips partitioned by pickup date, clustered by affiliated base."""
     return warehouse.partitioned_clustered_table(
         trips, table, date_from="pickup_datetime", date_col="pickup_date",
-        cluster_by="Affiliated_base_number", tie_break=["pickup_datetime"])
+        cluster_by="Affiliated_base_number", tie_break=["pickup_datetime", "dropOff_datetime", "dispatching_base_num", "PUlocationID", "DOlocationID"])
 
 
 def fhv_partitioned_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -383,7 +383,9 @@ def fhv_partitioned_table(spark: SparkSession, folder: str, table: str | None =
 def active_bases_partitioned(spark: SparkSession, folder: str, lo: str = "2019-03-01",
                              hi: str = "2019-03-31", table: str | None = None) -> DataFrame:
     """Distinct affiliated bases between two dates, read from the date-partitioned
-    table so only those dates' partitions are scanned."""
+    table so only those dates' partitions are scanned. An existing ``table`` is read as it is."""
+    if table is not None and spark.catalog.tableExists(table):
+        return bases_between_dates(spark.table(table), lo, hi)
     return bases_between_dates(fhv_partitioned_table(spark, folder, table), lo, hi)
 
 
