@@ -16,12 +16,13 @@ month asked for, and the file a row came from stays available as
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridegrid.sources import csv_lines
+from ridegrid.sources import csv_lines, text_files
 
 SPARK_TYPES = {"text": T.StringType(), "timestamp": T.TimestampNTZType(), "integer": T.LongType(),
                "int": T.IntegerType(), "whole": T.LongType(), "double": T.DoubleType(),
@@ -55,10 +56,22 @@ def read_csv_declared(spark: SparkSession, paths: str | Sequence[str], schema: T
 def read_csv_overrides(spark: SparkSession, paths: str | Sequence[str],
                        kinds: dict[str, str]) -> DataFrame:
     """CSV with header names and all-text values; the columns in ``kinds`` are typed,
-    the rest stay text, and the source file is kept as ``source_file``."""
-    raw = spark.read.csv(paths, header=True, inferSchema=False, escape='"')
-    cols = [csv_lines.typed(F.col(c), kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns]
-    return raw.select(*cols, F.col("_metadata.file_name").alias("source_file"))
+    the rest stay text, and the source file is kept as ``source_file``.
+
+    Spark names the columns of all files by one file's header, so files are read
+    together only with those of the same header, and the parts are put together by
+    column name; a column that a file lacks is null there.
+    """
+    by_header: dict[str, list[str]] = {}
+    for row in text_files.first_lines(spark, paths).orderBy("file_path").toLocalIterator():
+        if row.header is not None:
+            by_header.setdefault(row.header, []).append(row.file_path)
+    parts = []
+    for files in by_header.values() or [paths]:
+        raw = spark.read.csv(files, header=True, inferSchema=False, escape='"')
+        cols = [csv_lines.typed(F.col(c), kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns]
+        parts.append(raw.select(*cols, F.col("_metadata.file_name").alias("source_file")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _column_profile(df: DataFrame, label: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ridegrid import schemas
 from ridegrid.functions import parse
 from ridegrid.plans import ingest
 from ridegrid.sinks import topics as topic_sink, warehouse
-from ridegrid.sources import csv_lines, topics as topic_source
+from ridegrid.sources import csv_files, csv_lines, topics as topic_source
 
 
 def _messages(spark, *keys):
@@ -78,3 +78,11 @@ def test_ids_too_large_for_their_type_are_null(spark):
     fields = F.array(F.lit("3000000000"), F.lit("7"))
     columns = csv_lines.by_position(fields, [("a", "whole"), ("b", "whole")], types={"a": "int", "b": "int"})
     assert spark.range(1).select(*columns).first() == (None, 7)
+
+
+def test_columns_follow_each_file_own_header(spark, scratch_dir):
+    for name, text in (("a.csv", "up,down,base\n1,2,x\n"), ("b.csv", "down,up,base\n2,1,x\n")):
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.write(text)
+    rows = csv_files.read_csv_overrides(spark, scratch_dir, {"up": "whole", "down": "whole"}).collect()
+    assert sorted((r.up, r.down, r.base, r.source_file) for r in rows) == [(1, 2, "x", "a.csv"), (1, 2, "x", "b.csv")]
