@@ -21,7 +21,6 @@ from ridegrid.sources.tables import read_table
 
 STEM_LETTERS = 4
 STRIP = b".,;:!?\"'()[]"
-CACHED_WORDS = 200_000
 # Labelled documents the model is fitted on, at most; scoring covers every document.
 TRAINING_ROWS = 8_000
 
