@@ -18,9 +18,9 @@ import json
 import sys
 
 from ridegrid import session
-from ridegrid.plans import fares, ingest, live, messages, quality, trip_reports, zone_reports
+from ridegrid.plans import fares, high_volume, ingest, live, messages, quality, trip_reports, zone_reports
 
-JOB_MODULES = (trip_reports, zone_reports, quality, fares, ingest, messages, live)
+JOB_MODULES = (trip_reports, zone_reports, high_volume, quality, fares, ingest, messages, live)
 STREAMS = ("merge", "counts", "leaders", "feed-leaders", "json-rides", "archive")
 
 
