@@ -23,13 +23,14 @@ from ridegrid.llm.rows import MAX_BROADCAST_IDS, documents, drop_ids, words_of
 from ridegrid.operators.joins import sized_broadcast
 
 TOKENS = 64
-# A pair at the threshold survives one level of a tree with probability 0.8 to 0.84, and
-# six levels with 0.48; 12 trees then miss it with probability 4e-4, and far less when shallow.
-TREES = 12
-# Open pairs are those not yet known to be of one group. A node is compared exhaustively when it
-# has at most NODE_PAIRS of them for each row, all nodes when they have ALL_PAIRS for each document.
+# A tree's first levels are taken at once: a pair at the threshold agrees in three chosen tokens
+# with probability 0.51, and still meets in a node three levels further down with 0.39.
+# 20 trees then miss it with probability 6e-7 and 5e-5.
+FIRST_LEVELS, TREES = 3, 20
+# Open pairs are those not yet known to be of one group. Nodes with at most NODE_PAIRS of them for
+# each row are compared pair by pair, fuller ones inside one task if they hold at most NODE_SHINGLES (8 MB).
 NODE_PAIRS = 8
-ALL_PAIRS = 4
+NODE_SHINGLES = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(7).integers(1 << 62, (1 << 63) - 1, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,6 +79,37 @@ def _estimate(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((grid(left) == grid(right)).mean(axis=1) if len(left) else [], dtype=float)
 
 
+def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and ``full``, the whole shingle set, of the documents in ``ids``."""
+    @F.pandas_udf("binary")
+    def full_set(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, width).tobytes() for t in texts], dtype=object)
+
+    return (docs.select("doc_id", "text").join(sized_broadcast(ids, MAX_BROADCAST_IDS), "doc_id", "left_semi")
+            .select("doc_id", full_set("text").alias("full")).dropDuplicates(["doc_id"]))
+
+
+def links_within(node: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``(a, b)`` between all similar rows of one node (``doc_id``, ``component``, ``full``)
+    that are not of one component yet."""
+    sets = [np.frombuffer(s, np.uint64) for s in node["full"]]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    names, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    ids, group = node["doc_id"].to_numpy(), pd.factorize(node["component"])[0]
+    found, own = [], np.zeros(len(names), bool)
+    # Each pair has a row outside the largest component, so those rows meet all others.
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        mine = flat[starts[i]:ends[i]]
+        own[mine] = True
+        both = np.add.reduceat(own[flat], starts, dtype=np.int64)
+        own[mine] = False
+        near = (100 * both >= percent * (sizes + sizes[i] - both)) & (group != group[i])
+        found += [(min(ids[i], other), max(ids[i], other)) for other in ids[near]]
+    return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``(a, b)`` of ``pairs`` whose full shingle sets are similar enough."""
     tokens = sketches.select("doc_id", "tokens")
@@ -86,10 +118,6 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: in
               .filter(_estimate("ta", "tb") >= percent / 100 - 0.25).select("a", "b").checkpoint())
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
 
-    @F.pandas_udf("binary")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, width).tobytes() for t in texts], dtype=object)
-
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -99,8 +127,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: in
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    sets = (docs.select("doc_id", "text").join(sized_broadcast(wanted, MAX_BROADCAST_IDS), "doc_id", "left_semi")
-            .select("doc_id", full_set("text").alias("full")))
+    sets = _full_sets(docs, wanted, width)
     return (likely.join(sets.toDF("b", "fb"), "b").join(sets.toDF("a", "fa"), "a")
             .filter(similar("fa", "fb")).select("a", "b").checkpoint())
 
@@ -121,36 +148,42 @@ def _known_groups(links: DataFrame) -> DataFrame:
 
 def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, trees: int = TREES) -> DataFrame:
     """Links ``(a, b)`` that connect all similar documents of ``sketches``, one row per distinct set."""
-    rows = sketches.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("node"))
-    members = _children(rows, [F.col("node") * (TOKENS // trees)])
+    size = 4 * FIRST_LEVELS
+    members = (sketches.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+               .select("doc_id", F.xxhash64("tree", F.expr(f"substring(tokens, tree * {size} + 1, {size})")).alias("node")))
     # First each node's rows against its smallest: this finds most groups with one link a row.
     least = members.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
     members = members.join(least, "node").select("node", "doc_id", "a").checkpoint()
     stars = (members.filter("a != doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")))
     links = _confirmed(stars.select("a", "b"), sketches, docs, width, percent)
-    members = members.select("node", "doc_id")
-    groups, most = _known_groups(links), ALL_PAIRS * sketches.count()
+    members, groups, sizes = members.select("node", "doc_id"), _known_groups(links), sketches.select("doc_id", "n")
     while True:
-        placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        work = (placed.groupBy("node", "component").agg(F.count("*").alias("n"))
-                .groupBy("node").agg(F.sum("n").alias("n"),
+        placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(sizes, "doc_id")
+                  .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n").alias("size")))
+        work = (placed.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+                .groupBy("node").agg(F.sum("n").alias("n"), F.sum("size").alias("shingles"),
                                      ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
-                .filter("open > 0"))
+                .filter("open > 0")
+                .select("node", F.when(F.col("open") <= NODE_PAIRS * F.col("n"), "pairs")
+                        .when(F.col("shingles") <= NODE_SHINGLES, "task").otherwise("branch").alias("way")))
         opened = placed.join(work, "node").checkpoint()
-        total = opened.agg(F.sum(F.col("open") / F.col("n"))).first()[0] or 0
-        is_small = F.lit(True) if total <= most else F.col("open") <= NODE_PAIRS * F.col("n")
-        left, right = (opened.filter(is_small).select("node", F.col("doc_id").alias(x), F.col("component").alias("c" + x))
-                       for x in "ab")
-        pairs = left.join(right, "node").filter("a < b and ca != cb").select("a", "b").distinct()
-        found = _confirmed(pairs, sketches, docs, width, percent)
-        links = links.union(found)
-        if total <= most:
+        ways = {r.way for r in opened.select("way").distinct().collect()}
+        if "pairs" in ways:
+            left, right = (opened.filter("way = 'pairs'")
+                           .select("node", F.col("doc_id").alias(x), F.col("component").alias("c" + x)) for x in "ab")
+            pairs = left.join(right, "node").filter("a < b and ca != cb").select("a", "b").distinct()
+            links = links.union(_confirmed(pairs, sketches, docs, width, percent))
+        if "task" in ways:
+            inside = opened.filter("way = 'task'").select("node", "doc_id", "component")
+            links = links.union(inside.join(_full_sets(docs, inside.select("doc_id").distinct(), width), "doc_id")
+                                .groupBy("node").applyInPandas(lambda node: links_within(node, percent), "a long, b long")
+                                .distinct().checkpoint())
+        if "branch" not in ways:
             return links
         groups = _known_groups(links)
-        large = opened.filter(~is_small).select("node", "doc_id")
+        large = opened.filter("way = 'branch'").select("node", "doc_id")
         picks = [F.expr(f"cast(pmod(xxhash64(node, 1), {TOKENS}) as int)"),
-                 F.expr(f"if(pmod(xxhash64(node, 2), 4) = 0, cast(pmod(xxhash64(node, 3), {TOKENS}) as int), null)")]
+                 F.expr(f"if(pmod(xxhash64(node, 2), 2) = 0, cast(pmod(xxhash64(node, 3), {TOKENS}) as int), null)")]
         members = _children(large.join(sketches.select("doc_id", "tokens"), "doc_id"), picks).checkpoint()
 
 
@@ -169,7 +202,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     linkable = every.filter("n > 0 and doc_id is not null")
     same = linkable.groupBy("same").agg(F.min("doc_id").alias("first_id"))
     firsts = (linkable.join(same, (linkable.same == same.same) & (linkable.doc_id == same.first_id), "left_semi")
-              .dropDuplicates(["doc_id"]).select("doc_id", "tokens").checkpoint())
+              .dropDuplicates(["doc_id"]).select("doc_id", "n", "tokens").checkpoint())
     groups = connected_components(near_links(docs, firsts, width, percent)).withColumnRenamed("node", "first_id")
     found = same.join(groups, "first_id", "left").select("same", F.coalesce("component", "first_id").alias("found"))
     return (every.join(found, "same", "left")

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ridegrid.llm import (exact_copies, language_model, leaks, near_copies, pieces, quality, repeats, token_counts,
@@ -68,6 +69,36 @@ def test_near_copies(docs):
         n: (len(sets[n]), label[n], label[n] == n) for n in range(len(TEXTS))}
 
 
+def test_links_within_a_node_equal_brute_force():
+    """Noisy copies of one text, some of them similar enough, in components partly known."""
+    rng = np.random.default_rng(4)
+    base = np.arange(1, 101, dtype=np.uint64)
+    sets = [np.unique(np.where(rng.random(100) < rng.random() / 5, rng.integers(200, 400, 100), base).astype(np.uint64))
+            for _ in range(60)]
+    component = [0 if n % 3 == 0 else n for n in range(60)]
+    node = pd.DataFrame({"doc_id": range(60), "component": component, "full": [s.tobytes() for s in sets]})
+    expected = {(a, b) for a in range(60) for b in range(a + 1, 60) if component[a] != component[b]
+                and 100 * len(set(sets[a]) & set(sets[b])) >= 80 * len(set(sets[a]) | set(sets[b]))}
+    got = near_copies.links_within(node, 80)
+    assert 0 < len(expected) < 1000 and set(got.itertuples(index=False, name=None)) == expected
+
+
+def test_near_copies_whatever_way_nodes_are_compared(spark, monkeypatch):
+    """Many noisy copies of one text give the same groups pair by pair, inside tasks and after branching."""
+    words, rows = BASE[0].split(), []
+    for n in range(60):
+        text = words.copy()
+        for at in random.Random(n).sample(range(len(text)), n % 5):
+            text[at] = f"new{n}"
+        rows.append((n, " ".join(text)))
+    noisy, found = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for pairs, shingles in ((10_000, 0), (0, 1 << 20), (1, 3000)):
+        monkeypatch.setattr(near_copies, "NODE_PAIRS", pairs)
+        monkeypatch.setattr(near_copies, "NODE_SHINGLES", shingles)
+        found.append({r.doc_id: r.component_id for r in near_copies.near_copies(noisy).collect()})
+    assert found[0] == found[1] == found[2] and len(set(found[0].values())) < 60
+
+
 def test_benchmark_leaks(spark, docs):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
