@@ -127,7 +127,8 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: in
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    sets = _full_sets(docs, wanted, width)
+    # Written once, so that Spark can split the join where very many links share an end.
+    sets = _full_sets(docs, wanted, width).checkpoint()
     return (likely.join(sets.toDF("b", "fb"), "b").join(sets.toDF("a", "fa"), "a")
             .filter(similar("fa", "fb")).select("a", "b").checkpoint())
 
