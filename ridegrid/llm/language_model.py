@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,10 @@ OWN_CLASSES = 2048
 ENDINGS = 512
 # Words whose counts travel with each task (4 MB); the counts of all others are joined.
 HEAD_WORDS = 1 << 18
-# Training reads long texts in runs of this many tokens; scoring never cuts a text.
-RUN = 256
-START_TEXTS, START_ROUNDS, ROUNDS = 1000, 12, 2
+# Training reads long texts in runs of this many tokens, so many at a time; scoring never cuts a text.
+RUN, RUNS_AT_ONCE = 256, 2048
+# The first guess is fitted on about START_RUNS runs (1 MB), the model itself on all of them.
+START_RUNS, START_ROUNDS, ROUNDS = 2048, 12, 2
 
 
 def word_code(word: bytes) -> int:
@@ -98,9 +100,13 @@ def expected_counts(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
     return np.concatenate([held[starts].sum(axis=0), (move * model.move).ravel(), emit.ravel()])
 
 
-def _runs(packed) -> list[np.ndarray]:
-    texts = [np.frombuffer(p, "<u2") for p in packed]
-    return [t[at:at + RUN] for t in texts for at in range(0, len(t), RUN)]
+def _gathered(packed: Iterable[bytes], model: StateModel) -> np.ndarray:
+    """Summed :func:`expected_counts` of all texts, a bounded number of runs at a time."""
+    runs = (text[at:at + RUN] for text in (np.frombuffer(p, "<u2") for p in packed) for at in range(0, len(text), RUN))
+    total = np.zeros(STATES + STATES**2 + model.emit.size)
+    while part := list(islice(runs, RUNS_AT_ONCE)):
+        total += expected_counts(part, model)
+    return total
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -121,6 +127,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.sum("n").alias("n")))
 
 
+def _frequent(counts: DataFrame) -> pd.DataFrame:
+    """The words of ``counts`` above the lowest frequency that at most :data:`HEAD_WORDS` of them
+    reach, most frequent first."""
+    band = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(band.alias("band")).count().toPandas().sort_values("band", ascending=False)
+    held = sizes["band"][sizes["count"].cumsum() <= HEAD_WORDS]
+    head = counts.filter(band >= int(held.min())) if len(held) else counts.limit(0)
+    return head.toPandas().sort_values(["n", "code"], ascending=[False, True], ignore_index=True)
+
+
 def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     and ``score`` for every row of ``docs``.
@@ -138,7 +154,7 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
     counts = word_counts(rows.filter("not held_out")).checkpoint()
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    head = counts.sort(F.desc("n"), "code").limit(HEAD_WORDS).toPandas()
+    head = _frequent(counts)
     own = head["code"].to_numpy()[:OWN_CLASSES]
     ending = lambda codes: (codes.view(np.uint64) >> np.uint64(55)).astype(np.int64)
     by_ending = counts.groupBy(F.shiftrightunsigned("code", 55).alias("k")).agg(
@@ -177,7 +193,7 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
     # Written once: the row key must not change between the joins below.
     coded = (rows.select("doc_id", "held_out", classed("text").alias("c")).select("doc_id", "held_out", "c.*")
              .withColumn("row_key", F.monotonically_increasing_id()).checkpoint())
-    model = _fit(coded.filter("not held_out").select("classes"), classes)
+    model = _fit(coded.filter("not held_out").select("doc_id", "classes"), classes)
 
     @F.pandas_udf("double")
     def likelihood(packed: pd.Series) -> pd.Series:
@@ -196,22 +212,22 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
 
 
 def _fit(coded: DataFrame, classes: int) -> StateModel:
-    """Start from a small, hashed set of texts, then gather counts over all of them."""
+    """Start from one run each of a small, hashed set of texts, then gather counts over all texts."""
     size = STATES + STATES**2 + classes * STATES
-    first = [r.classes for r in coded.sort(F.xxhash64("classes")).limit(START_TEXTS).toLocalIterator()]
+    place = F.xxhash64("doc_id", "classes")
+    run = F.expr(f"substring(classes, 1 + {2 * RUN} * pmod(xxhash64(doc_id), ceil(length(classes) / {2 * RUN})), {2 * RUN})")
+    first = sorted(bytes(r.run) for r in coded.filter(F.pmod(place, F.lit(max(coded.count(), 1))) < START_RUNS)
+                   .select(run.alias("run")).limit(2 * START_RUNS).collect())
     noise = np.random.default_rng(3)
     model = StateModel.of(noise.random(size) * 10, classes)
     for _ in range(START_ROUNDS if first else 0):
-        model = StateModel.of(expected_counts(_runs(first), model), classes)
+        model = StateModel.of(_gathered(first, model), classes)
     for _ in range(ROUNDS):
         def gather(frames: Iterator[pd.DataFrame], model: StateModel = model) -> Iterator[pd.DataFrame]:
-            total = np.zeros(size)
-            for frame in frames:
-                for at in range(0, len(frame), 1000):
-                    total += expected_counts(_runs(frame["classes"][at:at + 1000]), model)
+            total = _gathered(chain.from_iterable(frame["classes"] for frame in frames), model)
             yield pd.DataFrame({"at": np.arange(size), "value": total})
 
-        summed = coded.mapInPandas(gather, "at int, value double").groupBy("at").agg(F.sum("value").alias("v")).toPandas()
+        summed = coded.select("classes").mapInPandas(gather, "at int, value double").groupBy("at").agg(F.sum("value").alias("v")).toPandas()
         if len(summed):
             model = StateModel.of(summed.sort_values("at")["v"].to_numpy(), classes)
     return model
