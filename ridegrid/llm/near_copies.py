@@ -11,6 +11,8 @@ in proportion to its rows. Every link is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -89,25 +91,40 @@ def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             .select("doc_id", full_set("text").alias("full")).dropDuplicates(["doc_id"]))
 
 
-def links_within(node: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links ``(a, b)`` between all similar rows of one node (``doc_id``, ``component``, ``full``)
-    that are not of one component yet."""
+def similar_rows(node: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """All similar rows of one node (``component``, ``full``) that are not of one component yet:
+    the position of a row and those of its partners."""
     sets = [np.frombuffer(s, np.uint64) for s in node["full"]]
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
     starts = ends - sizes
     names, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    ids, group = node["doc_id"].to_numpy(), pd.factorize(node["component"])[0]
-    found, own = [], np.zeros(len(names), bool)
+    group, own = pd.factorize(node["component"])[0], np.zeros(len(names), bool)
     # Each pair has a row outside the largest component, so those rows meet all others.
     for i in np.flatnonzero(group != np.bincount(group).argmax()):
         mine = flat[starts[i]:ends[i]]
         own[mine] = True
         both = np.add.reduceat(own[flat], starts, dtype=np.int64)
         own[mine] = False
-        near = (100 * both >= percent * (sizes + sizes[i] - both)) & (group != group[i])
-        found += [(min(ids[i], other), max(ids[i], other)) for other in ids[near]]
-    return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+        yield i, np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (group != group[i]))
+
+
+def links_within(node: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``(a, b)`` that join a node's components wherever :func:`similar_rows` finds partners.
+
+    Each joined component is linked with the smallest of its group, so a node has fewer
+    links than rows however many of them are similar.
+    """
+    components, group = np.unique(node["component"].to_numpy(), return_inverse=True)
+    alone = np.arange(len(components))
+    joined = alone.copy()
+    for i, partners in similar_rows(node, percent):
+        met = np.unique(joined[group[np.append(partners, i)]])
+        joined[np.isin(joined, met)] = met[0]
+        if not joined.any():
+            break
+    moved = joined != alone
+    return pd.DataFrame({"a": components[joined[moved]], "b": components[moved]}, dtype="int64")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:

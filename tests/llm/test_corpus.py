@@ -79,8 +79,18 @@ def test_links_within_a_node_equal_brute_force():
     node = pd.DataFrame({"doc_id": range(60), "component": component, "full": [s.tobytes() for s in sets]})
     expected = {(a, b) for a in range(60) for b in range(a + 1, 60) if component[a] != component[b]
                 and 100 * len(set(sets[a]) & set(sets[b])) >= 80 * len(set(sets[a]) | set(sets[b]))}
-    got = near_copies.links_within(node, 80)
-    assert 0 < len(expected) < 1000 and set(got.itertuples(index=False, name=None)) == expected
+    got = {(min(i, j), max(i, j)) for i, partners in near_copies.similar_rows(node, 80) for j in partners}
+    assert 0 < len(expected) < 1000 and got == expected
+
+    def groups(links):
+        label = dict(zip(range(60), component))
+        for a, b in links:
+            low, high = sorted((label[a], label[b]))
+            label = {n: low if at == high else at for n, at in label.items()}
+        return label
+
+    links = list(near_copies.links_within(node, 80).itertuples(index=False, name=None))
+    assert groups(links) == groups(expected) and len(links) < len(set(component))
 
 
 def test_near_copies_whatever_way_nodes_are_compared(spark, monkeypatch):
