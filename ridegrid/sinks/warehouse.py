@@ -69,12 +69,12 @@ def partitioned_clustered_table(df: DataFrame, name: str, date_from: str, date_c
     tasks, each writing a sorted run, and the runs of a date cover disjoint,
     ordered key ranges. A task rolls over to a new file every
     ``max_records_per_file`` rows, so files stay a readable size.
-    ``n_ranges`` (default: the shuffle partition count) sets the number of
-    write tasks; about one per gigabyte of input suits large tables.
+    ``n_ranges`` sets the number of write tasks; by default it grows with the
+    table, one task for each full file, and is at least the shuffle partition count.
     """
     spark = df.sparkSession
     with_date = df.withColumn(date_col, F.to_date(F.col(date_from)))
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // max_records_per_file + 1)
     keys = [date_col, cluster_by, *tie_break]
     laid = with_date.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]) \
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])

@@ -111,3 +111,13 @@ def test_sql_report_takes_a_start_time(spark, small_dir):
     assert everything == zone_reports.busiest_pickup_zone(spark, small_dir).collect()
     later = zone_reports.busiest_pickup_zone_sql(spark, small_dir, pickup_from="2019-07-01 00:00:00").collect()
     assert len(later) == 1 and later[0].n_trips < everything[0].n_trips
+
+
+def test_partitioned_table_gets_write_tasks_by_its_rows(spark, scratch_dir):
+    """Trips of one base without a pickup time are split over more tasks as they grow."""
+    from ridegrid.sinks import warehouse
+    db = warehouse.create_database(spark, os.path.join(scratch_dir, "by_rows"))
+    trips = spark.range(2000).selectExpr("cast(null as timestamp_ntz) AS at", "'B1' AS base", "id")
+    got = warehouse.partitioned_clustered_table(trips, f"{db}.trips", "at", "day", "base", ["id"], max_records_per_file=100)
+    tasks = {os.path.basename(path).split("-")[1] for path in got.inputFiles()}
+    assert got.count() == 2000 and len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
