@@ -20,6 +20,7 @@ from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -169,22 +170,22 @@ def encode_pieces(docs: DataFrame, model: bytes, keep_ids: bool = False) -> Data
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` for each row of ``docs``.
 
     Whole texts are encoded, with an end id; the digests are those of the decimal
-    ids joined by spaces and of the text decoded from them. ``keep_ids`` adds the
-    ids (``ids``) themselves. Null texts count as empty; repeated rows are encoded
-    alike; other columns are ignored.
+    ids joined by spaces and of the text decoded from them. ``keep_ids`` returns the
+    ids (``ids``) themselves in place of the digests. Null texts count as empty;
+    repeated rows are encoded alike; other columns are ignored.
     """
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string"
-                  + ", ids array<int>" * keep_ids)
+    digest = lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+
+    @F.pandas_udf("n_tokens long, " + ("ids array<int>" if keep_ids else "ids_sha256 string, decoded_sha256 string"))
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
-        digest = lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
         for texts in batches:
             rows = []
             for text in texts:
                 ids = encoder.encode(text)
-                rows.append((len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode(ids)))
-                            + ((ids,) if keep_ids else ()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids)
+                rows.append((len(ids), np.array(ids, np.int32)) if keep_ids else
+                            (len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode(ids))))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids"] if keep_ids else ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", encoded("text").alias("e")).select("doc_id", "e.*")
 

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from ridegrid.llm import (exact_copies, language_model, leaks, near_copies, pieces, quality, repeats, token_counts,
                           toxicity, url_rules)
 
@@ -148,6 +149,13 @@ def test_pieces_equal_the_library(docs):
         assert tuple(row) == (n, len(ids), sha(" ".join(map(str, ids))), sha(encoder.library.decode(ids)))
 
 
+def test_pipeline_returns_token_ids(spark, docs):
+    library = pieces.PieceEncoder(pieces.read_model()).library
+    got = by_id(corpus_pipeline.encode(spark, docs, ""))
+    assert {n: (r.n_tokens, r.ids) for n, r in got.items()} == {
+        n: (len(ids), ids) for n, ids in enumerate(library.encode(t or "", add_eos=True) for t in TEXTS)}
+
+
 def test_url_rules(spark):
     urls = {None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"),
             "http://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", "allow"),
