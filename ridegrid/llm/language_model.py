@@ -30,8 +30,9 @@ ENDINGS = 512
 HEAD_WORDS = 1 << 18
 # Training reads long texts in runs of this many tokens, so many at a time; scoring never cuts a text.
 RUN, RUNS_AT_ONCE = 256, 2048
-# The first guess is fitted on about START_RUNS runs (1 MB), the model itself on all of them.
-START_RUNS, START_ROUNDS, ROUNDS = 2048, 12, 2
+# The first guess is fitted on about START_RUNS runs (1 MB), the model itself on all of them
+# until a round raises their log likelihood by no more than this share.
+START_RUNS, START_ROUNDS, LEAST_RISE = 2048, 12, 1e-4
 
 
 def word_code(word: bytes) -> int:
@@ -79,31 +80,41 @@ def log10_likelihood(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
 
 
 def expected_counts(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and emissions, flat."""
+    """Baum-Welch counts of starts, moves and emissions, flat, and last the texts' log10 likelihood."""
     k, classes = STATES, len(model.emit)
-    order, flat, starts, active = _lanes(texts)
-    alphas, scales = [], []
-    for t, m in enumerate(active):
-        alpha = (model.start if t == 0 else alphas[-1][:m] @ model.move) * model.emit[flat[starts[:m] + t]]
-        scales.append(alpha.sum(axis=1, keepdims=True))
-        alphas.append(alpha / scales[-1])
-    held, move, beta = np.empty((len(flat), k)), np.zeros((k, k)), np.ones((0, k))
+    _, flat, starts, active = _lanes(texts)
+    # One column for each token, all first tokens before all second ones. Single precision
+    # is enough within a text and twice as fast; what is summed over texts is double.
+    words = np.concatenate([flat[starts[:m] + t] for t, m in enumerate(active)])
+    ends = np.cumsum(active)
+    move = model.move.astype(np.float32)
+    seen = np.take(np.ascontiguousarray(model.emit.T, np.float32), words, axis=1)
+    held, scale = np.empty_like(seen), np.empty(len(words), np.float32)
+    for t, (m, end) in enumerate(zip(active, ends)):
+        here, back = slice(end - m, end), ends[t - 1] - active[t - 1] if t else 0
+        alpha = (move.T @ held[:, back:back + m] if t else model.start.astype(np.float32)[:, None]) * seen[:, here]
+        alpha.sum(axis=0, out=scale[here])
+        np.divide(alpha, scale[here], out=held[:, here])
+    seen /= scale
+    moves, beta = np.zeros((k, k)), np.ones((k, 0), np.float32)
     for t in range(len(active) - 1, -1, -1):
-        m, ahead = active[t], len(beta)
+        m, ahead, first = active[t], beta.shape[1], ends[t] - active[t]
+        after = np.ones((k, m), np.float32)
         if ahead:
-            weighted = beta * model.emit[flat[starts[:ahead] + t + 1]] / scales[t + 1]
-            move += alphas[t][:ahead].T @ weighted
-            beta = weighted @ model.move.T
-        beta = np.vstack([beta, np.ones((m - ahead, k))])
-        held[starts[:m] + t] = alphas[t] * beta
-    emit = np.stack([np.bincount(flat, held[:, s], classes) for s in range(k)], axis=1)
-    return np.concatenate([held[starts].sum(axis=0), (move * model.move).ravel(), emit.ravel()])
+            weighted = beta * seen[:, ends[t]:ends[t] + ahead]
+            moves += held[:, first:first + ahead] @ weighted.T
+            np.matmul(move, weighted, out=after[:, :ahead])
+        beta = after
+        held[:, first:first + m] *= beta
+    emit = np.stack([np.bincount(words, of_state, classes) for of_state in held], axis=1)
+    return np.concatenate([held[:, :active[0]].sum(axis=1, dtype=float), (moves * model.move).ravel(), emit.ravel(),
+                           [np.log10(scale).sum(dtype=float)]])
 
 
 def _gathered(packed: Iterable[bytes], model: StateModel) -> np.ndarray:
     """Summed :func:`expected_counts` of all texts, a bounded number of runs at a time."""
     runs = (text[at:at + RUN] for text in (np.frombuffer(p, "<u2") for p in packed) for at in range(0, len(text), RUN))
-    total = np.zeros(STATES + STATES**2 + model.emit.size)
+    total = np.zeros(STATES + STATES**2 + model.emit.size + 1)
     while part := list(islice(runs, RUNS_AT_ONCE)):
         total += expected_counts(part, model)
     return total
@@ -212,7 +223,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
 
 
 def _fit(coded: DataFrame, classes: int) -> StateModel:
-    """Start from one run each of a small, hashed set of texts, then gather counts over all texts."""
+    """Start from one run each of a small, hashed set of texts, then gather counts over all texts
+    until their likelihood stops rising."""
     size = STATES + STATES**2 + classes * STATES
     place = F.xxhash64("doc_id", "classes")
     run = F.expr(f"substring(classes, 1 + {2 * RUN} * pmod(xxhash64(doc_id), ceil(length(classes) / {2 * RUN})), {2 * RUN})")
@@ -221,16 +233,21 @@ def _fit(coded: DataFrame, classes: int) -> StateModel:
     noise = np.random.default_rng(3)
     model = StateModel.of(noise.random(size) * 10, classes)
     for _ in range(START_ROUNDS if first else 0):
-        model = StateModel.of(_gathered(first, model), classes)
-    for _ in range(ROUNDS):
+        model = StateModel.of(_gathered(first, model)[:-1], classes)
+    before = -np.inf
+    while True:
         def gather(frames: Iterator[pd.DataFrame], model: StateModel = model) -> Iterator[pd.DataFrame]:
             total = _gathered(chain.from_iterable(frame["classes"] for frame in frames), model)
-            yield pd.DataFrame({"at": np.arange(size), "value": total})
+            yield pd.DataFrame({"at": np.arange(size + 1), "value": total})
 
         summed = coded.select("classes").mapInPandas(gather, "at int, value double").groupBy("at").agg(F.sum("value").alias("v")).toPandas()
-        if len(summed):
-            model = StateModel.of(summed.sort_values("at")["v"].to_numpy(), classes)
-    return model
+        if not len(summed):
+            return model
+        counts = summed.sort_values("at")["v"].to_numpy()
+        model, reached = StateModel.of(counts[:-1], classes), counts[-1]
+        if reached - before <= LEAST_RISE * abs(reached):
+            return model
+        before = reached
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,7 +186,20 @@ def test_sequence_likelihood_sums_over_all_paths():
         for t in text[1:]:
             total = np.array([sum(total[i] * model.move[i, j] for i in range(8)) * model.emit[t, j] for j in range(8)])
         assert np.isclose(np.log10(total.sum()), got)
-    assert np.isclose(language_model.expected_counts(texts, model)[-40:].sum(), 6)
+    counts = language_model.expected_counts(texts, model)
+    assert np.isclose(counts[-41:-1].sum(), 6)
+    assert np.isclose(counts[-1], language_model.log10_likelihood(texts, model).sum())
+
+
+def test_training_ends_when_the_likelihood_stops_rising(spark):
+    """Texts made up from eight kinds of words that follow each other in a fixed order."""
+    rng = np.random.default_rng(2)
+    texts = [((np.arange(100) + rng.integers(8)) % 8 * 5 + rng.integers(5, size=100)).astype("<u2") for _ in range(200)]
+    rows = spark.createDataFrame([(n, t.tobytes()) for n, t in enumerate(texts)], "doc_id long, classes binary")
+    model = language_model._fit(rows, 40)
+    more = language_model.StateModel.of(language_model.expected_counts(texts, model)[:-1], 40)
+    reached, further = (language_model.log10_likelihood(texts, m).sum() for m in (model, more))
+    assert further - reached < 2e-4 * abs(reached)
 
 
 def test_models_on_held_out_documents(spark, small_dir, mid_dir):
