@@ -24,11 +24,11 @@ from ridegrid.llm.components import connected_components
 from ridegrid.llm.rows import MAX_BROADCAST_IDS, documents, drop_ids, words_of
 from ridegrid.operators.joins import sized_broadcast
 
-TOKENS = 64
-# A tree's first levels are taken at once: a pair at the threshold agrees in three chosen tokens
-# with probability 0.51, and still meets in a node three levels further down with 0.39.
-# 20 trees then miss it with probability 6e-7 and 5e-5.
-FIRST_LEVELS, TREES = 3, 20
+TOKENS = 80
+# A tree's first levels are taken at once: a pair at 80 % similarity agrees in three chosen tokens
+# with probability 0.51, and still meets in a node with 0.32 however many levels follow.
+# 26 trees then miss it with probability 8e-9 and 5e-5.
+FIRST_LEVELS, TREES = 3, 26
 # Open pairs are those not yet known to be of one group. Nodes with at most NODE_PAIRS of them for
 # each row are compared pair by pair, fuller ones inside one task if they hold at most NODE_SHINGLES (8 MB).
 NODE_PAIRS = 8
@@ -150,10 +150,26 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: in
             .filter(similar("fa", "fb")).select("a", "b").checkpoint())
 
 
-def _children(rows: DataFrame, columns: list) -> DataFrame:
-    """Rows of the child nodes: one for each chosen token, named by node, choice and token."""
-    return (rows.select("doc_id", "tokens", "node", F.explode(F.array_compact(F.array(*columns))).alias("pick"))
-            .select("doc_id", F.xxhash64("node", "pick", F.expr("substring(tokens, pick * 4 + 1, 4)")).alias("node")))
+def _children(rows: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Rows of the child nodes (``doc_id``, ``node``) of ``rows``.
+
+    Each node draws one or two minwise hash functions of its own. Tokens shared by the trees
+    would part an unlucky pair in all of them.
+    """
+    draws = F.expr("array_compact(array(xxhash64(node, 1), if(pmod(xxhash64(node, 2), 2) = 0, xxhash64(node, 3), null)))")
+    drawn = rows.select("doc_id", F.explode(draws).alias("draw")).groupBy("doc_id").agg(F.collect_list("draw").alias("draws"))
+
+    @F.pandas_udf("array<bigint>")
+    def chosen(sets: pd.Series, draws: pd.Series) -> pd.Series:
+        out = []
+        for full, own in zip(sets, draws):
+            shingles, own = np.frombuffer(full, np.uint64), np.array(own, np.int64).view(np.uint64)
+            least = np.array([(shingles * factor).min() for factor in own | np.uint64(1)], np.uint64)
+            out.append((least * MIX ^ own).view(np.int64))
+        return pd.Series(out, dtype=object)
+
+    return (drawn.join(_full_sets(docs, drawn.select("doc_id"), width), "doc_id")
+            .select("doc_id", F.explode(chosen("full", "draws")).alias("node")))
 
 
 def _known_groups(links: DataFrame) -> DataFrame:
@@ -200,9 +216,7 @@ def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, t
             return links
         groups = _known_groups(links)
         large = opened.filter("way = 'branch'").select("node", "doc_id")
-        picks = [F.expr(f"cast(pmod(xxhash64(node, 1), {TOKENS}) as int)"),
-                 F.expr(f"if(pmod(xxhash64(node, 2), 2) = 0, cast(pmod(xxhash64(node, 3), {TOKENS}) as int), null)")]
-        members = _children(large.join(sketches.select("doc_id", "tokens"), "doc_id"), picks).checkpoint()
+        members = _children(large, docs, width).checkpoint()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -110,6 +110,31 @@ def test_near_copies_whatever_way_nodes_are_compared(spark, monkeypatch):
     assert found[0] == found[1] == found[2] and len(set(found[0].values())) < 60
 
 
+def test_similar_documents_stay_together_whatever_their_tokens(spark):
+    """A pair that agrees in few sketch tokens still shares a child of most nodes, at any depth."""
+    rng, similarity = np.random.default_rng(6), 80 / 100
+
+    def pair():
+        words = [f"w{n}" for n in rng.integers(1 << 40, size=100)]
+        return " ".join(words[:90]), " ".join(words[10:])
+
+    def agreeing(texts):
+        left, right = (np.frombuffer(near_copies.minwise_tokens(near_copies.shingle_set(t, 1)), "<u4") for t in texts)
+        return (left == right).mean()
+
+    texts = min((pair() for _ in range(500)), key=agreeing)
+    assert agreeing(texts) < similarity - 0.1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    nodes = docs.select("doc_id").crossJoin(spark.range(3000).toDF("node"))
+    held = Counter(r.node for r in near_copies._children(nodes, docs, 1).collect())
+    together = sum(n == 2 for n in held.values())
+    assert abs(together / (sum(held.values()) / 2) - similarity) < 0.03
+    meets = 1.0
+    for _ in range(100):
+        meets = 1 - (1 - similarity * meets) * (1 - similarity * meets / 2)
+    assert (1 - similarity ** near_copies.FIRST_LEVELS * meets) ** near_copies.TREES < 5e-5
+
+
 def test_benchmark_leaks(spark, docs):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
