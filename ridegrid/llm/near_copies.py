@@ -172,6 +172,16 @@ def _children(rows: DataFrame, docs: DataFrame, width: int) -> DataFrame:
             .select("doc_id", F.explode(chosen("full", "draws")).alias("node")))
 
 
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of one node's ``rows`` but of two components.
+
+    Each has a row outside the node's ``largest`` component, so only those rows meet all others.
+    """
+    outside = rows.filter("component != largest").select("node", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
+    return (outside.join(rows.select("node", "doc_id", "component"), "node").filter("cx != component")
+            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
+
+
 def _known_groups(links: DataFrame) -> DataFrame:
     """For each linked document the smallest one within two links, as ``component``: enough to
     leave out nearly all pairs of one group, at the cost of one small join."""
@@ -196,16 +206,15 @@ def near_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int, t
                   .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n").alias("size")))
         work = (placed.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
                 .groupBy("node").agg(F.sum("n").alias("n"), F.sum("size").alias("shingles"),
+                                     F.max(F.struct("n", "component")).alias("most"),
                                      ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
                 .filter("open > 0")
-                .select("node", F.when(F.col("open") <= NODE_PAIRS * F.col("n"), "pairs")
+                .select("node", F.col("most.component").alias("largest"), F.when(F.col("open") <= NODE_PAIRS * F.col("n"), "pairs")
                         .when(F.col("shingles") <= NODE_SHINGLES, "task").otherwise("branch").alias("way")))
         opened = placed.join(work, "node").checkpoint()
         ways = {r.way for r in opened.select("way").distinct().collect()}
         if "pairs" in ways:
-            left, right = (opened.filter("way = 'pairs'")
-                           .select("node", F.col("doc_id").alias(x), F.col("component").alias("c" + x)) for x in "ab")
-            pairs = left.join(right, "node").filter("a < b and ca != cb").select("a", "b").distinct()
+            pairs = _open_pairs(opened.filter("way = 'pairs'"))
             links = links.union(_confirmed(pairs, sketches, docs, width, percent))
         if "task" in ways:
             inside = opened.filter("way = 'task'").select("node", "doc_id", "component")

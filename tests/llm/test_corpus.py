@@ -135,6 +135,12 @@ def test_similar_documents_stay_together_whatever_their_tokens(spark):
     assert (1 - similarity ** near_copies.FIRST_LEVELS * meets) ** near_copies.TREES < 5e-5
 
 
+def test_one_row_beside_a_huge_group_meets_each_of_its_rows_once(spark):
+    """Testing all pairs of these 300,000 rows would not end."""
+    rows = spark.range(300_000).selectExpr("1L as node", "id as doc_id", "if(id = 7, 7L, 0L) as component", "0L as largest")
+    assert near_copies._open_pairs(rows).count() == 299_999
+
+
 def test_benchmark_leaks(spark, docs):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
