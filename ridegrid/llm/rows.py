@@ -42,3 +42,14 @@ def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     gone = ids.select("doc_id").checkpoint()
     return docs.join(sized_broadcast(gone, MAX_BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` above the lowest ``n`` that at most ``most`` of them reach.
+
+    ``n`` is compared in bands, each an eighth of a doubling wide, so no row is ranked or sorted.
+    """
+    band = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(band.alias("band")).count().toPandas().sort_values("band", ascending=False)
+    held = sizes["band"][sizes["count"].cumsum() <= most]
+    return counts.filter(band >= int(held.min())) if len(held) else counts.limit(0)
