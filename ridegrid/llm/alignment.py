@@ -9,11 +9,12 @@ stands for a B id.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress, count
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,13 @@ from ridegrid.llm.rows import documents, most_frequent
 # such part is aligned by itself and remembered. The class holds every character that any of them may take for white space.
 PARTS = re.compile("(?<=[^\\s\x1c-\x1f\x85᠎​⁠﻿])(?= .)", re.DOTALL)
 # Parts that a worker remembers, about 500 bytes each.
-CACHED = 400_000
+CACHED = 300_000
 # Linked id pairs whose counts travel with each task (16 bytes each); the counts of all others are joined.
 HEAD_PAIRS = 1 << 21
 
+# Numbers of A tokens, B tokens and groups; the groups as ``a1,a2|b1;a3|b2,b3``; linked pairs, eight bytes each.
+Part = tuple[int, int, int, str, bytes]
+
 
 def byte_alphabet() -> dict[str, int]:
     """The visible character that byte-level vocabularies write for each byte: printable Latin-1
@@ -42,19 +46,9 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
 
 
-def slices(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Groups as ``(a_from, a_to, b_from, b_to)``, cut wherever tokens of both lists end."""
-    index_a = {end: n for n, end in enumerate(ends_a, 1)}
-    index_b = {end: n for n, end in enumerate(ends_b, 1)}
-    out, a, b = [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        out.append((a, a := index_a[end], b, b := index_b[end]))
-    return out
-
-
-def overlaps(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
-    """Positions of all A and B tokens of a group whose bytes overlap."""
-    a, a_to, b, b_to = group
+def overlaps(ends_a: list[int], ends_b: list[int], a: int, a_to: int, b: int, b_to: int) -> list[tuple[int, int]]:
+    """Positions of all A tokens from ``a`` to ``a_to`` and B tokens from ``b`` to ``b_to`` whose bytes
+    overlap; both spans hold the same bytes."""
     if a_to - a == 1 or b_to - b == 1:
         return [(i, j) for i in range(a, a_to) for j in range(b, b_to)]
     out = []
@@ -65,7 +59,7 @@ def overlaps(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, i
 
 
 class TokenAligner:
-    """Aligns texts; ids are paired as one number, ``a * size_b + b``."""
+    """Aligns texts; two ids make one number, ``a * size_b + b``."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.a = tokenizers.Tokenizer.from_str(byte_level)
@@ -77,33 +71,46 @@ class TokenAligner:
                         for t, i in self.a.get_vocab().items()}
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.size_b)))]
-        self.parts: dict[str, tuple[int, int, int, str, list[int]] | None] = {}
+        self.size_of_a = {i: len(t) for i, t in self.bytes_a.items()}
+        self.size_of_b = list(map(len, self.bytes_b))
+        self.parts: dict[str, Part | None] = {}
 
-    def learn(self, parts: list[str]) -> dict[str, tuple[int, int, int, str, list[int]] | None]:
-        """``(n_a, n_b, n_groups, groups, links)`` of parts that each start with a space;
-        ``None`` for one whose A or B tokens spell other bytes."""
+    def learn(self, parts: list[str]) -> dict[str, Part | None]:
+        """Align parts that each start with a space; ``None`` for one whose A or B tokens spell other bytes."""
         read_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
         read_b = self.b.encode([p[1:] for p in parts], num_threads=1)
-        bytes_a, bytes_b, size_b, learnt = self.bytes_a, self.bytes_b, self.size_b, {}
-        for part, ids_a, ids_b in zip(parts, read_a, read_b):
-            spelled_a, spelled_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
-            if not b"".join(spelled_a) == b"".join(spelled_b) == part.encode():
-                learnt[part] = None
-                continue
-            ends_a, ends_b = list(accumulate(map(len, spelled_a))), list(accumulate(map(len, spelled_b)))
-            written, links = [], []
-            for group in slices(ends_a, ends_b):
-                a, a_to, b, b_to = group
-                if a_to - a == b_to - b == 1:
-                    written.append(f"{ids_a[a]}|{ids_b[b]}")
-                    links.append(ids_a[a] * size_b + ids_b[b])
-                else:
-                    written.append(f"{','.join(map(str, ids_a[a:a_to]))}|{','.join(map(str, ids_b[b:b_to]))}")
-                    links += [ids_a[i] * size_b + ids_b[j] for i, j in overlaps(ends_a, ends_b, group)]
-            learnt[part] = len(ids_a), len(ids_b), len(written), ";".join(written), links
+        texts, bytes_a, bytes_b = [p.encode() for p in parts], self.bytes_a, self.bytes_b
+        good = [b"".join([bytes_a[i] for i in a]) == t == b"".join([bytes_b[i] for i in b])
+                for t, a, b in zip(texts, read_a, read_b)]
+        read_a, read_b = list(compress(read_a, good)), list(compress(read_b, good))
+        # All parts are aligned as one run of bytes: every part's end is a common end.
+        ids_a, ids_b, size_b = list(chain.from_iterable(read_a)), list(chain.from_iterable(read_b)), self.size_b
+        ends_a = list(accumulate(map(self.size_of_a.__getitem__, ids_a)))
+        ends_b = list(accumulate(map(self.size_of_b.__getitem__, ids_b)))
+        index_a, index_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
+        written, links, a, b = [], [], 0, 0
+        common = sorted(index_a.keys() & index_b.keys())
+        for end in common:
+            a_to, b_to = index_a[end], index_b[end]
+            if a_to - a == b_to - b == 1:
+                one, other = ids_a[a], ids_b[b]
+                written.append(f"{one}|{other}")
+                links.append(one * size_b + other)
+            else:
+                written.append(f"{','.join(map(str, ids_a[a:a_to]))}|{','.join(map(str, ids_b[b:b_to]))}")
+                links += [ids_a[i] * size_b + ids_b[j] for i, j in overlaps(ends_a, ends_b, a, a_to, b, b_to)]
+            a, b = a_to, b_to
+        packed, places = np.array(links, np.int64).tobytes(), dict(zip(common, count(1)))
+        learnt, group, link = dict.fromkeys(parts), 0, 0
+        for part, end, a, b in zip(compress(parts, good), accumulate(map(len, compress(texts, good))), read_a, read_b):
+            groups = places[end] - group
+            # A group's tokens overlap in a chain, so it has one link less than tokens.
+            more = 8 * (len(a) + len(b) - groups)
+            learnt[part] = len(a), len(b), groups, ";".join(written[group:group + groups]), packed[link:link + more]
+            group, link = group + groups, link + more
         return learnt
 
-    def align(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+    def align(self, texts: Iterable[str | None]) -> Iterator[Part]:
         """The same for whole texts, with a space put before each; all zero and empty for one without tokens."""
         known = self.parts
         for text in texts:
@@ -114,10 +121,10 @@ class TokenAligner:
                 known |= learnt
             found = [known[p] if p in known else learnt[p] for p in parts]
             if not found or None in found:
-                yield 0, 0, 0, "", np.zeros(0, np.int64)
+                yield 0, 0, 0, "", b""
                 continue
             n_a, n_b, n_groups, groups, links = zip(*found)
-            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.fromiter(chain.from_iterable(links), np.int64)
+            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -159,21 +166,23 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: bytes, keep_groups:
     """
     size_b = sentencepiece.SentencePieceProcessor(model_proto=pieces).get_piece_size()
 
-    @F.pandas_udf("n_a long, n_b long, n_groups long, groups string, pairs binary, times binary")
+    name = "groups" if keep_groups else "groups_sha256"
+
+    @F.pandas_udf(f"n_a long, n_b long, n_groups long, {name} string, pairs binary, times binary")
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(byte_level, pieces)
         for texts in batches:
             rows = []
             for *sizes, groups, links in aligner.align(texts):
-                pairs, times = np.unique(links, return_counts=True)
+                if groups and not keep_groups:
+                    groups = hashlib.sha256(groups.encode()).hexdigest()
+                pairs, times = np.unique(np.frombuffer(links, np.int64), return_counts=True)
                 rows.append((*sizes, groups, pairs.tobytes(), times.astype(np.int32).tobytes()))
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
+            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", name, "pairs", "times"])
 
-    groups = F.col("t.groups").alias("groups") if keep_groups else F.when(
-        F.col("t.groups") == "", "").otherwise(F.sha2("t.groups", 256)).alias("groups_sha256")
     # Written once: the row key must not change between the joins below.
     linked = (docs.select("doc_id", aligned("text").alias("t"))
-              .select("doc_id", "t.n_a", "t.n_b", "t.n_groups", groups, "t.pairs", "t.times")
+              .select("doc_id", "t.*")
               .withColumn("row_key", F.monotonically_increasing_id()).checkpoint())
     counts = link_counts(linked).withColumn("b", F.col("pair") % size_b).checkpoint()
     best = counts.groupBy("b").agg(F.max("n").alias("most"))
@@ -194,8 +203,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: bytes, keep_groups:
                          [{"pair": p, "times": t} for p, t in zip(pair[~found].tolist(), time[~found].tolist())]))
         return pd.DataFrame(rows, columns=["n_links", "n_best", "count_sum", "rare"])
 
-    scored = linked.select(*[c for c in linked.columns if c not in ("pairs", "times")],
-                           looked_up("pairs", "times").alias("l")).checkpoint()
+    scored = linked.withColumn("l", looked_up("pairs", "times")).drop("pairs", "times").checkpoint()
     rare = (scored.select("row_key", F.explode("l.rare").alias("r")).select("row_key", "r.pair", "r.times")
             .join(counts, "pair").groupBy("row_key")
             .agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"),
@@ -203,7 +211,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: bytes, keep_groups:
     more = lambda name: F.coalesce(name, F.lit(0))
     return (scored.join(rare, "row_key", "left")
             .select("doc_id", "n_a", "n_b", "n_groups", "l.n_links", (F.col("l.n_best") + more("more_best")).alias("n_best"),
-                    (F.col("l.count_sum") + more("more_sum")).alias("count_sum"), "groups" if keep_groups else "groups_sha256"))
+                    (F.col("l.count_sum") + more("more_sum")).alias("count_sum"), name))
 
 
 def read_byte_level(path: str | None = None) -> str:
