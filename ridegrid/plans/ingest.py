@@ -200,14 +200,14 @@ def ride_key(fields: Column, index: int) -> Column:
     return F.when(v.rlike(m), F.concat(sign, digits)).otherwise(F.lit("None"))
 
 
-def ride_messages_of(lines: DataFrame) -> DataFrame:
-    """Keyed ride messages ``(topic, key, value)`` from for-hire and green data lines."""
+def ride_messages_of(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keyed ride messages ``(topic, key, value)`` from for-hire and green data lines, with the columns to ``keep``."""
     out = None
     for layout, topic in (("fhv", schemas.FHV_TOPIC), ("green", schemas.GREEN_TOPIC)):
         data = csv_lines.data_lines(csv_lines.of_layout(lines, layout))
         part = data.select(F.lit(topic).alias("topic"),
                            ride_key(F.col("fields"), schemas.KEY_FIELD[layout]).alias("key"),
-                           parse.csv_join(F.col("fields")).alias("value"))
+                           parse.csv_join(F.col("fields")).alias("value"), *keep)
         out = part if out is None else out.unionByName(part)
     return out
 

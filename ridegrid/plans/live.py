@@ -95,6 +95,37 @@ def leaders_per_trigger(spark: SparkSession, folder: str, root: str | None = Non
     return spark.read.parquet(f"{root}/history").select("batch_id", "key", "n_trips")
 
 
+def _output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A job's output table, which is there, and empty, even if no message has arrived yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def live_zone_demand(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Live ride counts per pickup zone and pickup hour over both feeds; a redelivered ride counts once."""
+    root = _root(spark, "zone_demand", root)
+    _run(feeds.live_zone_rides(_feeds(spark, folder), tables.taxi_zones(spark, folder), f"{root}/counts", f"{root}/checkpoint"))
+    return _output(spark, f"{root}/counts", "pickup_hour timestamp_ntz, zone string, n_trips bigint, n_fhv bigint, n_green bigint")
+
+
+def ride_files_to_live_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """From raw for-hire and green files to live ride counts per pickup location, in three jobs in a row.
+
+    The first publishes each new line as a keyed message on its service's topic, the second merges both topics, and the
+    third keeps the count of every key and marks the leading ones. Each keeps its progress under ``root``: run again
+    with the same ``root`` after more files have arrived, or after a stop, they go on where they were, and every line
+    counts exactly once.
+    """
+    root = _root(spark, "files_to_counts", root)
+    lines = topics.follow_parquet(spark, tables.table_path(folder, tables.CSV_LINES), "file_name string, line_no bigint, line string")
+    _run(feeds.publish_lines(lines, f"{root}/topics", f"{root}/checkpoints/publish"))
+    published = topics.stream_messages(spark, f"{root}/topics", schemas.FEED_TOPICS)
+    _run(feeds.merge_feeds(published, f"{root}/rides_all", f"{root}/checkpoints/merge"))
+    merged = topics.stream_messages(spark, f"{root}/rides_all", (schemas.MERGED_TOPIC,))
+    _run(feeds.live_standings(merged, f"{root}/counts", f"{root}/checkpoints/counts"))
+    return _output(spark, f"{root}/counts", "key string, n_trips bigint, is_leader boolean")
+
+
 def busiest_location_per_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """For each feed, the keys tied for the most rides."""
     root = _root(spark, "feed_leaders", root)

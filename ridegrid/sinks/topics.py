@@ -9,14 +9,16 @@ broker is reachable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_TOPIC_PARTITIONS = 6
 
 
-def as_record(messages: DataFrame, topic_col: str = "topic") -> DataFrame:
-    """Messages as broker records: binary key and value, partition by key hash.
+def as_record(messages: DataFrame, topic_col: str = "topic", keep: Sequence[str] = ()) -> DataFrame:
+    """Messages as broker records: binary key and value, partition by key hash, and the columns to ``keep``.
 
     A null key is spread round-robin over the partitions, as a broker would.
     """
@@ -25,7 +27,7 @@ def as_record(messages: DataFrame, topic_col: str = "topic") -> DataFrame:
         .otherwise(F.pmod(F.xxhash64(key), F.lit(FILE_TOPIC_PARTITIONS)))
     return messages.select(
         key.alias("key"), F.col("value").cast("binary").alias("value"), F.col(topic_col).alias("topic"),
-        part.cast("int").alias("partition"))
+        part.cast("int").alias("partition"), *keep)
 
 
 def publish_files(messages: DataFrame, store: str) -> None:

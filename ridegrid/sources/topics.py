@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridegrid.schemas import MESSAGE_SCHEMA
 
@@ -37,17 +38,22 @@ def stream_messages(spark: SparkSession, path: str | None = None, topics: Sequen
         if topics:
             opts.setdefault("subscribe", ",".join(topics))
         return spark.readStream.format("kafka").options(**opts).load()
+    df = follow_parquet(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+    return df.where(F.col("topic").isin(list(topics))) if topics else df
+
+
+def follow_parquet(spark: SparkSession, path: str, schema: T.StructType | str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of a Parquet file or of all files that are in, or reach, a folder."""
     # By default a file stream skips files a week older than the newest one it has read.
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         # A stream follows a folder; keep to the one named file inside it.
         parent, name = path.rstrip("/").rsplit("/", 1)
-        df = reader.option("pathGlobFilter", name).parquet(parent)
-    else:
-        df = reader.parquet(path)
-    return df.where(F.col("topic").isin(list(topics))) if topics else df
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegrid import schemas
-from ridegrid.functions import dates
+from ridegrid.functions import dates, parse
 from ridegrid.operators import ranking
-from ridegrid.plans import messages as message_plans
+from ridegrid.operators.joins import sized_broadcast
+from ridegrid.operators.zones import MAX_BROADCAST_ZONES
+from ridegrid.plans import ingest, messages as message_plans
+from ridegrid.sinks import topics as topic_sink
 
 
 # State partitions of the running counts. Their keys are pickup-location ids
@@ -143,6 +146,56 @@ def live_leaders_per_feed(feeds: DataFrame, leaders_path: str, checkpoint: str,
                   state_partitions=state_partitions)
 
 
+def publish_lines(lines: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Publish each raw for-hire and green data line of a stream once, as a keyed message on its service's topic.
+
+    An offset holds a checksum of the line's file and the line's number, so it stays the same if the line is read again.
+    """
+    record = topic_sink.as_record(ingest.ride_messages_of(lines, keep=("file_name", "line_no"))
+                                  .withColumn("offset", F.crc32(F.col("file_name").cast("binary")) * (1 << 31) + F.col("line_no")),
+                                  keep=("offset",))
+    return _start(record.withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0)),
+                  checkpoint, available_now, path=store)
+
+
+def live_standings(feeds: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True,
+                   state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """After every trigger, overwrite the running count of every key, with ``is_leader`` for each key that has the highest."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.persist()
+        best = counts.agg(F.max("n_trips").alias("best"))
+        counts.join(F.broadcast(best)).select("key", "n_trips", (F.col("n_trips") == F.col("best")).alias("is_leader")) \
+            .write.mode("overwrite").parquet(counts_path)
+        counts.unpersist()
+    return _start(running_counts(feeds), checkpoint, available_now, mode="complete", sink=write, state_partitions=state_partitions)
+
+
+def hourly_zone_rides(feeds: DataFrame, zones: DataFrame) -> DataFrame:
+    """Running rides per pickup hour and zone name over both feeds (``n_trips``, ``n_fhv``, ``n_green``).
+
+    Messages of one topic with equal key and value are one ride and count once, however far apart they arrive:
+    the state holds a 32-byte digest of every ride. Rides whose key is not the id of a zone, or whose pickup time
+    (the second field of the value) cannot be read, drop out before that. Zones sharing a name count together.
+    """
+    value = F.col("value").cast("string")
+    picked = parse.timestamp_ntz(F.get(F.split(value, ",", -1), F.lit(1)))
+    hour = F.make_timestamp_ntz(F.year(picked), F.month(picked), F.dayofmonth(picked), F.hour(picked), F.lit(0), F.lit(0))
+    ride = F.unhex(F.sha2(F.concat(F.col("topic").cast("binary"), F.lit(b"\0"), "key", F.lit(b"\0"), "value"), 256))
+    names = sized_broadcast(zones.select(F.col("LocationID").cast("string").alias("id"), F.col("Zone").alias("zone")), MAX_BROADCAST_ZONES)
+    rides = (feeds.select("topic", F.col("key").cast("string").alias("id"), hour.alias("pickup_hour"), ride.alias("ride"))
+             .where("pickup_hour is not null").join(names, "id").select("topic", "pickup_hour", "zone", "ride").dropDuplicates(["ride"]))
+    return rides.groupBy("pickup_hour", "zone").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.count_if(F.col("topic") == schemas.FHV_TOPIC).alias("n_fhv"),
+        F.count_if(F.col("topic") == schemas.GREEN_TOPIC).alias("n_green"))
+
+
+def live_zone_rides(feeds: DataFrame, zones: DataFrame, counts_path: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep a table of :func:`hourly_zone_rides`, rewritten after every trigger. The state grows with the rides, so it is
+    spread over the session's shuffle partitions."""
+    return _start(hourly_zone_rides(feeds, zones), checkpoint, available_now, mode="complete", sink=_overwrite(counts_path))
+
+
 def json_rides_to_table(json_messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Append strictly decoded JSON rides to a table and the rest to a quarantine.
