@@ -9,6 +9,7 @@ short row per file, is the only thing broadcast.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -19,7 +20,7 @@ from ridegrid import schemas, session
 from ridegrid.functions import dates, parse
 from ridegrid.operators.joins import sized_broadcast
 from ridegrid.sinks import database, lake, topics as topic_sink, warehouse
-from ridegrid.sources import csv_lines, tables, text_files, topics as topic_source
+from ridegrid.sources import csv_files, csv_lines, tables, text_files, topics as topic_source
 
 LOG = logging.getLogger(__name__)
 
@@ -252,21 +253,28 @@ def load_months_to_lake(lines: DataFrame, lake_path: str, color: str, year: int,
     """
     chosen = csv_lines.of_layout(lines, color, year, list(months))
     lake.write_partitioned(typed_month_rows(chosen, color), lake_path, ["color", "year", "month"])
-    # A month whose files hold only a header writes no rows, so its earlier rows are cleared.
-    listed = chosen.select(dates.file_month("file_name").alias("month"), (F.col("line_no") > 1).alias("filled")) \
-        .groupBy("month").agg(F.max("filled").alias("filled"))
-    for row in listed.where("not filled").collect():
-        lake.empty_partition(typed_month_rows(chosen, color), lake_path,
-                             {"color": color, "year": year, "month": row.month})
+    clear_empty_months(chosen, typed_month_rows(chosen, color), lake_path, color=color)
     return read_lake(lines.sparkSession, lake_path, color) \
         .where((F.col("year") == year) & F.col("month").isin(list(months))) \
         .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def clear_empty_months(lines: DataFrame, typed: DataFrame, lake_path: str, **fixed: str) -> None:
+    """Clear the earlier rows of months whose files hold only a header: such a month writes no rows, so
+    the write leaves its partition (``fixed`` values, ``year``, ``month``) as it was."""
+    listed = lines.groupBy(dates.file_year("file_name").alias("year"), dates.file_month("file_name").alias("month")) \
+        .agg(F.max(F.col("line_no") > 1).alias("filled"))
+    for row in listed.where("not filled").collect():
+        lake.empty_partition(typed, lake_path, {**fixed, "year": row.year, "month": row.month})
+
+
 def read_lake(spark: SparkSession, lake_path: str, color: str) -> DataFrame:
     """One color's rows of the lake, with ``color``, ``year`` and ``month``; the colors
-    have columns of their own, so each is read from its own folder."""
+    have columns of their own, so each is read from its own folder. A color not loaded yet has no rows."""
     columns = schemas.names(schemas.LAYOUTS[color]) + ["color", "year", "month"]
+    if not tables.path_exists(spark, f"{lake_path.rstrip('/')}/color={color}"):
+        schema = csv_files.declared_schema(schemas.LAYOUTS[color]).add("color", "string").add("year", "integer").add("month", "integer")
+        return spark.createDataFrame([], schema)
     return spark.read.option("basePath", lake_path).parquet(f"{lake_path.rstrip('/')}/color={color}").select(*columns)
 
 
@@ -297,6 +305,7 @@ def fhv_year_to_typed_lake(spark: SparkSession, folder: str, year: int = 2019,
                         dates.file_year("file_name").alias("year"), dates.file_month("file_name").alias("month"))
     lake_path = f"{root}/lake/fhv"
     lake.write_partitioned(typed, lake_path, ["year", "month"])
+    clear_empty_months(lines, typed, lake_path)
     db = warehouse.create_database(spark, f"{root}/warehouse")
     ext = warehouse.external_table(spark, f"{db}.fhv_external", lake_path, "parquet")
     cols = schemas.names(schemas.FHV_COLUMNS) + ["source_file"]
@@ -346,14 +355,58 @@ def append_months(trips: DataFrame, table: str, months: Sequence[tuple[int, int]
         for yy, mm in months:
             cond = cond | ((y == yy) & (m == mm))
         chosen = trips.where(cond)
+    return append_counted(chosen, table, year=y, month=m)
+
+
+def append_counted(rows: DataFrame, table: str, **keys: Column) -> DataFrame:
+    """Append ``rows`` to ``table`` (created if absent); return the rows appended per ``keys`` and a total row,
+    in which the keys are null."""
     written = Observation("appended")
-    warehouse.append_table(chosen.observe(written, F.count(F.lit(1)).alias("n_rows")), table)
+    warehouse.append_table(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), table)
     n_written = written.get["n_rows"]
-    per_month = chosen.groupBy(y.alias("year"), m.alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
-    total = trips.sparkSession.range(1).select(
-        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
-        F.lit(n_written).cast("bigint").alias("n_rows"))
-    return per_month.union(total)
+    per_key = rows.groupBy(*[column.alias(name) for name, column in keys.items()]).agg(F.count(F.lit(1)).alias("n_rows"))
+    kinds = dict(per_key.dtypes)
+    total = rows.sparkSession.range(1).select(*[F.lit(None).cast(kinds[name]).alias(name) for name in keys],
+                                              F.lit(n_written).cast("bigint").alias("n_rows"))
+    return per_key.union(total)
+
+
+# Columns of the warehouse table over both colors; those that one color's files lack are null there.
+WAREHOUSE_TRIPS = [("VendorID", "bigint"), ("pickup_ts", "timestamp_ntz"), ("dropoff_ts", "timestamp_ntz"), ("store_and_fwd_flag", "string"),
+                   ("RatecodeID", "bigint"), ("PULocationID", "bigint"), ("DOLocationID", "bigint"), ("passenger_count", "bigint"),
+                   ("trip_distance", "double"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+                   ("tip_amount", "double"), ("tolls_amount", "double"), ("ehail_fee", "double"), ("improvement_surcharge", "double"),
+                   ("total_amount", "double"), ("payment_type", "bigint"), ("trip_type", "bigint"), ("congestion_surcharge", "double"),
+                   ("color", "string"), ("year", "int"), ("month", "int")]
+
+
+def append_lake_months(spark: SparkSession, lake_path: str, table: str, colors: Sequence[str], year: int,
+                       months: Sequence[int]) -> DataFrame:
+    """Append chosen lake months of several colors to one warehouse table; return the rows appended per
+    color and month and in total."""
+    rows = None
+    for color in colors:
+        trips = read_lake(spark, lake_path, color).where((F.col("year") == year) & F.col("month").isin(list(months)))
+        named = {re.sub("^[tl]pep_(pickup|dropoff)_datetime$", r"\1_ts", name): F.col(name) for name in trips.columns}
+        part = trips.select(*[named.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in WAREHOUSE_TRIPS])
+        rows = part if rows is None else rows.union(part)
+    return append_counted(rows, table, color=F.col("color"), year=F.col("year"), month=F.col("month"))
+
+
+def csv_months_to_warehouse(spark: SparkSession, folder: str, colors: Sequence[str] = ("yellow", "green"), year: int = 2020,
+                            months: Sequence[int] = tuple(range(1, 13)), root: str | None = None) -> DataFrame:
+    """Load raw monthly files of several colors into the lake and from there into one warehouse table.
+
+    A second run over the same ``root`` replaces the lake's months with the same rows and appends them to the
+    warehouse again. The rows appended per color and month, and in total, are logged. Returns the warehouse table.
+    """
+    root = root or session.run_folder(spark, "months")
+    table = f"{warehouse.create_database(spark, f'{root}/warehouse')}.trips"
+    for color in colors:
+        load_months_to_lake(tables.csv_lines(spark, folder), f"{root}/lake", color, year, months)
+    for row in append_lake_months(spark, f"{root}/lake", table, colors, year, months).orderBy("color", "month").collect():
+        LOG.info("%s: %d rows appended", f"{row.color} {row.year}-{row.month:02d}" if row.color else "total", row.n_rows)
+    return spark.table(table)
 
 
 def lake_to_warehouse(spark: SparkSession, folder: str, color: str = "green",
@@ -417,7 +470,6 @@ def fhv_csv_to_managed(spark: SparkSession, csv_paths: str, database_name: str,
     is not exactly the standard header is rejected whole: none of its rows are
     copied, and it is listed in the returned report. Running again replaces
     both tables with the same rows. Returns ``(managed table, rejected files)``.
-    Spark's CSV reader skips blank lines; the line-based loads keep them.
     """
     ext = warehouse.external_table(spark, f"{database_name}.{external_name}", csv_paths, "csv",
                                    schema=FHV_CSV_TEXT_SCHEMA, header="true", escape='"', mode="PERMISSIVE")
@@ -429,6 +481,10 @@ def fhv_csv_to_managed(spark: SparkSession, csv_paths: str, database_name: str,
     rows = ext.select(*[csv_lines.typed(F.col(name), kind).alias(name) for name, kind in FHV_CSV_TYPES],
                       F.col("_metadata.file_name").alias("source_file"),
                       F.col("_metadata.file_path").alias("__path"))
+    # Spark's CSV reader skips blank lines; each is a row whose fields are all missing.
+    blank = spark.read.text(csv_paths).where(~F.col("value").rlike("[^\\x00-\\x20]"))
+    rows = rows.unionByName(blank.select(F.col("_metadata.file_name").alias("source_file"),
+                                         F.col("_metadata.file_path").alias("__path")), allowMissingColumns=True)
     bad = sized_broadcast(rejected.select(F.col("file_path").alias("__path")), csv_lines.MAX_BROADCAST_FILES)
     kept = rows.join(bad, "__path", "left_anti").drop("__path")
     managed = warehouse.replace_table(kept, f"{database_name}.{managed_name}")

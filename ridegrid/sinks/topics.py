@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.sources.tables import path_exists
+
 FILE_TOPIC_PARTITIONS = 6
 
 
@@ -47,8 +49,7 @@ def publish_files(messages: DataFrame, store: str) -> None:
 
 def next_offset(spark: SparkSession, store: str) -> int:
     """The first offset after all those in the store; 0 for a store not yet written."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, store):
         return 0
     last = spark.read.schema("offset bigint").parquet(store).agg(F.max("offset")).first()[0]
     return 0 if last is None else last + 1

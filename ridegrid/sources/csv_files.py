@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,8 @@ def read_csv_overrides(spark: SparkSession, paths: str | Sequence[str],
     by_header: dict[str, list[str]] = {}
     for row in text_files.first_lines(spark, paths).orderBy("file_path").toLocalIterator():
         if row.header is not None:
-            by_header.setdefault(row.header, []).append(row.file_path)
+            # Spark reports paths with spaces and other characters escaped.
+            by_header.setdefault(row.header, []).append(unquote(row.file_path))
     parts = []
     for files in by_header.values() or [paths]:
         raw = spark.read.csv(files, header=True, inferSchema=False, escape='"')

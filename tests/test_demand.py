@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from ridegrid.plans import billing, demand
+from ridegrid.plans import billing, demand, summaries
 from tests.compare import assert_same
 
 
@@ -15,6 +15,7 @@ from tests.compare import assert_same
 def test_jobs_equal_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
     assert_same(demand.peak_trips_in_progress(spark, folder), folder, demand.PEAK_TRIPS_IN_PROGRESS_SQL)
+    assert_same(demand.wait_since_last_dropoff(spark, folder), folder, demand.WAIT_SINCE_LAST_DROPOFF_SQL)
     assert_same(billing.billed_rides(spark, folder), folder, billing.BILLED_RIDES_SQL)
 
 
@@ -56,3 +57,40 @@ def test_refunds_leave_with_their_rides(spark):
     assert sorted(map(tuple, got)) == [(2, -5.0, None, -6.0), (2, 5.0, 1.0, 6.0), (3, -2.0, 2.0, 0.0), (3, 2.0, -2.0, 0.0),
                                        (4, -1.0, 0.0, -1.0), (5, 3.0, 0.0, 3.0)]
     assert all(str(x) != "-0.0" for r in got for x in r)
+
+
+def test_waits_carry_over_dates_and_ignore_trips_that_go_back_in_time(spark):
+    """Made-up trips; ids 1 and 2 share a zone, id 3 has a null name, id 9 is unknown."""
+    zones = spark.createDataFrame([(1, "A"), (2, "A"), (3, None)], "LocationID int, Zone string")
+    moment = lambda t: dt.datetime.strptime(f"2020-05-{t}", "%Y-%m-%d %H:%M:%S")
+    rows = [(1, 2, "01 08:00:00", "01 09:00:00"), (2, 3, "03 10:00:00", "03 11:00:00"), (1, 1, "04 09:00:00", "04 08:00:00"),
+            (3, 9, "03 11:00:00", "03 12:00:00"), (1, 9, "01 09:00:00", "01 10:00:00"), (9, 1, "05 00:00:00", "05 01:00:00"),
+            (1, 9, "01 09:00:00", "01 10:00:00")]
+    trips = spark.createDataFrame([(a, b, moment(s), moment(e)) for a, b, s, e in rows],
+                                  "PULocationID long, DOLocationID long, p timestamp_ntz, d timestamp_ntz")
+    got = [(r.zone, r.pickup_ts.day, r.wait_seconds) for r in demand.waits_since_dropoff(trips, zones, "p", "d").collect()]
+    assert sorted(got, key=str) == sorted([("A", 1, None), ("A", 3, 49 * 3600), ("A", 4, 72 * 3600), (None, 3, 0), ("A", 1, 0), ("A", 1, 0)], key=str)
+
+
+def test_base_summaries_follow_changed_trips(spark, small_dir, scratch_dir):
+    """Estimates within 5 % of exact counts; an update rewrites changed dates only and equals a new build."""
+    trips = spark.read.parquet(f"{small_dir}/fhv_trips.parquet").where("pickup_datetime is not null")
+    rows = [(r.pickup_datetime.date(), r.Affiliated_base_number) for r in trips.collect()]
+    path, ranges = f"{scratch_dir}/kept", summaries.month_ranges()
+    assert len(ranges) == 78 and ranges[0] == (dt.date(2019, 1, 1), dt.date(2019, 1, 31)) and ranges[-1][1] == dt.date(2019, 12, 31)
+    days = {d for d, _ in rows}
+    assert {r.pickup_date for r in summaries.update_base_summaries(trips, path).collect()} == days
+    for r in summaries.bases_in_ranges(summaries.read_base_summaries(spark, path), ranges).collect():
+        inside = [b for d, b in rows if r.first_date <= d <= r.last_date]
+        exact = len(set(inside) - {None})
+        assert r.n_trips == len(inside) and abs(r.est_bases - exact) <= 0.05 * exact
+    assert summaries.update_base_summaries(trips, path).collect() == []
+    # One date loses its trips, another gets a base of its own.
+    gone, more = sorted(days)[5], sorted(days)[9]
+    other = trips.where(f"date(pickup_datetime) != '{gone}'").replace({rows[[d for d, _ in rows].index(more)][1] or "": "NEW"}, subset=["Affiliated_base_number"]) \
+        .where(f"date(pickup_datetime) = '{more}'").unionByName(trips.where(f"date(pickup_datetime) not in ('{gone}', '{more}')"))
+    assert {r.pickup_date for r in summaries.update_base_summaries(other, path).collect()} <= {gone, more}
+    summaries.update_base_summaries(other, f"{scratch_dir}/new")
+    answers = [sorted(summaries.bases_in_ranges(summaries.read_base_summaries(spark, p), [*ranges, (gone, gone)]).collect())
+               for p in (path, f"{scratch_dir}/new")]
+    assert answers[0] == answers[1] and (gone, gone, 0, 0) in [tuple(r) for r in answers[0]]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 import re
+import shutil
 from collections import Counter
 
 import pyarrow as pa
@@ -41,8 +43,6 @@ def _split(folder, name, out, parts, repeat=0):
 
 
 def test_redelivered_rides_count_once_across_restarts(spark, small_dir, scratch_dir):
-    import os
-    import shutil
     os.mkdir(f"{scratch_dir}/ride_messages.parquet")
     shutil.copy(f"{small_dir}/taxi_zones.parquet", scratch_dir)
     for arrive in _split(small_dir, "ride_messages", scratch_dir, 3, repeat=200):
@@ -53,7 +53,6 @@ def test_redelivered_rides_count_once_across_restarts(spark, small_dir, scratch_
 
 
 def test_files_published_in_rounds_count_once(spark, small_dir, scratch_dir):
-    import os
     os.mkdir(f"{scratch_dir}/trip_csv_lines.parquet")
     counts = Counter()
     for r in pq.read_table(f"{small_dir}/trip_csv_lines.parquet").to_pylist():

@@ -74,6 +74,65 @@ def test_lake_months_of_two_colors_and_a_month_that_became_empty(spark, scratch_
     assert [tuple(r) for r in ingest.append_months(green, table, [(2020, 7)]).collect()] == [(None, None, 0)]
 
 
+def test_a_color_without_files_gives_an_empty_lake(spark, scratch_dir):
+    lines = spark.createDataFrame(_month("green", 1, 2), "file_name string, line_no long, line string")
+    assert ingest.load_months_to_lake(lines, f"{scratch_dir}/lake", "yellow", 2020).collect() == []
+    assert ingest.read_lake(spark, f"{scratch_dir}/lake", "yellow").columns == [*schemas.names(schemas.YELLOW_COLUMNS), "color", "year", "month"]
+
+
+def _landed_lines(spark, folder, rows):
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.mode("overwrite").parquet(f"{folder}/trip_csv_lines.parquet")
+
+
+def test_a_for_hire_month_that_became_empty_has_no_rows_after_a_rerun(spark, scratch_dir):
+    header = schemas.header_text("fhv")
+    line = "B1,2019-01-02 03:04:05,2019-01-02 04:00:00,7,8,,B2"
+    files = {m: f"fhv_tripdata_2019-{m:02d}_000.csv.gz" for m in (1, 2)}
+    for january in (3, 0):
+        _landed_lines(spark, scratch_dir, [(f, 1, header) for f in files.values()] + [(files[2], n, line) for n in (2, 3)]
+                      + [(files[1], n + 2, line) for n in range(january)])
+        rows = ingest.fhv_year_to_typed_lake(spark, scratch_dir, root=f"{scratch_dir}/job").collect()
+        assert len(rows) == january + 2
+        assert {(r.PUlocationID, r.DOlocationID, r.dispatching_base_num, r.Affiliated_base_number, str(r.dropOff_datetime)) for r in rows} == {
+            (7, 8, "B1", "B2", "2019-01-02 04:00:00")}
+
+
+def test_files_in_a_folder_with_a_space(spark, scratch_dir):
+    os.mkdir(f"{scratch_dir}/my files+1")
+    with open(f"{scratch_dir}/my files+1/a b.csv", "w") as f:
+        f.write("up,base\n1,x\n")
+    rows = csv_files.read_csv_overrides(spark, f"{scratch_dir}/my files+1", {"up": "whole"}).collect()
+    assert [(r.up, r.base) for r in rows] == [(1, "x")]
+
+
+def test_blank_lines_of_external_csv_files_are_rows_of_nulls(spark, scratch_dir):
+    os.mkdir(f"{scratch_dir}/csv")
+    with open(f"{scratch_dir}/csv/fhv_tripdata_2019-01.csv", "w") as f:
+        f.write(schemas.header_text("fhv") + "\nB1,,,7,8,,B2\n\nB3,,,,,,\n")
+    db = warehouse.create_database(spark, f"{scratch_dir}/warehouse")
+    managed, rejected = ingest.fhv_csv_to_managed(spark, f"{scratch_dir}/csv", db)
+    assert rejected.count() == 0
+    assert sorted((r.dispatching_base_num or "", r.PUlocationID, r.DOlocationID) for r in managed.collect()) == [
+        ("", None, None), ("B1", 7, 8), ("B3", None, None)]
+
+
+def test_months_of_two_colors_reach_one_warehouse_table(spark, small_dir, scratch_dir):
+    """Every line of both colors once after the first run, twice after the second; the lake stays the same."""
+    lines = spark.read.parquet(f"{small_dir}/trip_csv_lines.parquet").where("line_no > 1")
+    want = {c: lines.where(F.col("file_name").startswith(f"{c}_tripdata_2020-")).count() for c in ("yellow", "green")}
+    for run in (1, 2):
+        table = ingest.csv_months_to_warehouse(spark, small_dir, root=f"{scratch_dir}/job")
+        assert table.dtypes == ingest.WAREHOUSE_TRIPS
+        assert {r.color: r["count"] for r in table.groupBy("color").count().collect()} == {c: n * run for c, n in want.items()}
+        assert ingest.read_lake(spark, f"{scratch_dir}/job/lake", "green").count() == want["green"]
+    one = _month("green", 3, 0)[0][2].split(",")
+    values = {name: {"timestamp": "2020-03-01 10:00:00", "text": "N"}.get(kind, str(n)) for n, (name, kind) in enumerate(schemas.GREEN_COLUMNS)}
+    _landed_lines(spark, scratch_dir, [("green_tripdata_2020-03.csv", 1, ",".join(one)), ("green_tripdata_2020-03.csv", 2, ",".join(values[c] for c in one))])
+    row = ingest.csv_months_to_warehouse(spark, scratch_dir, root=f"{scratch_dir}/other").first().asDict()
+    assert {c: row[c] for c in ("PULocationID", "DOLocationID", "fare_amount", "trip_type", "month")} == {
+        "PULocationID": 5, "DOLocationID": 6, "fare_amount": 9.0, "trip_type": 18, "month": 3}
+
+
 def test_ids_too_large_for_their_type_are_null(spark):
     fields = F.array(F.lit("3000000000"), F.lit("7"))
     columns = csv_lines.by_position(fields, [("a", "whole"), ("b", "whole")], types={"a": "int", "b": "int"})
