@@ -15,6 +15,7 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -30,8 +31,9 @@ from ridegrid.llm.rows import documents
 
 SPACE = "▁"
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Words and neighbour checks that a worker remembers, about 250 bytes each.
-CACHED = 1_000_000
+# Words and neighbour checks that a worker remembers, about 200 bytes each. Workers keep them from one
+# stage to the next, so they share an executor's memory with what other stages do.
+CACHED = 600_000
 
 
 class PieceEncoder:
@@ -53,7 +55,7 @@ class PieceEncoder:
                 self.automaton.add_word(piece, len(piece) - 1)
         self.automaton.make_automaton()
         self.stable: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids of four bytes each
         self.prefixes: dict[str, str] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -137,18 +139,17 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of the whole text and the end id; a null text counts as empty."""
-        ids: list[int] = []
+        out: list[bytes] = []
         if text:
             words = self.words
             for word in RUNS.findall(SPACE + text.replace(" ", SPACE)):
                 found = words.get(word)
                 if found is None:
-                    found = self.word(word)
+                    found = array("i", self.word(word)).tobytes()
                     if len(word) <= 40 and len(words) < CACHED:
                         words[word] = found
-                ids += found
-        ids.append(self.end)
-        return ids
+                out.append(found)
+        return [*array("i", b"".join(out)), self.end]
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
