@@ -28,11 +28,13 @@ OWN_CLASSES = 2048
 ENDINGS = 512
 # Words whose counts travel with each task (4 MB); the counts of all others are joined.
 HEAD_WORDS = 1 << 18
-# Training reads long texts in runs of this many tokens, so many at a time; scoring never cuts a text.
+# Training reads long texts in runs of this many tokens, so many at a time. A run starts with the last token of
+# the one before it, so no move between states is lost; scoring never cuts a text.
 RUN, RUNS_AT_ONCE = 256, 2048
-# The first guess is fitted on about START_RUNS runs (1 MB), the model itself on all of them
-# until a round raises their log likelihood by no more than this share.
-START_RUNS, START_ROUNDS, LEAST_RISE = 2048, 12, 1e-4
+# The first guess is fitted on about START_RUNS runs (1 MB). Then one text in 16, one in 4 and at last all texts are
+# gone through again and again until a round raises their log likelihood by no more than LEAST_RISE of it. Most
+# rounds are needed far from the end, where a share of the texts shows the way as well as all of them.
+START_RUNS, START_ROUNDS, SHARES, LEAST_RISE = 2048, 12, (16, 4, 1), 1e-4
 
 
 def word_code(word: bytes) -> int:
@@ -43,7 +45,8 @@ def word_code(word: bytes) -> int:
 
 @dataclass
 class StateModel:
-    start: np.ndarray     # states
+    start: np.ndarray     # states of a text's first token
+    spread: np.ndarray    # states of all tokens
     move: np.ndarray      # states x states
     emit: np.ndarray      # classes x states
 
@@ -52,7 +55,7 @@ class StateModel:
         """Probabilities from flat expected counts, lightly smoothed."""
         k = STATES
         start, move, emit = counts[:k] + 1, counts[k:k + k * k].reshape(k, k) + 1, counts[k + k * k:].reshape(classes, k) + 0.05
-        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+        return cls(start / start.sum(), emit.sum(axis=0) / emit.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
 def _lanes(texts: list[np.ndarray]):
@@ -79,10 +82,14 @@ def log10_likelihood(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
     return out
 
 
-def expected_counts(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and emissions, flat, and last the texts' log10 likelihood."""
+def expected_counts(texts: list[np.ndarray], model: StateModel, whole: np.ndarray | None = None) -> np.ndarray:
+    """Baum-Welch counts of starts, moves and emissions, flat, and last the texts' log10 likelihood.
+
+    Where ``whole`` is false, a text goes on from a run that already counted its first token.
+    """
     k, classes = STATES, len(model.emit)
-    _, flat, starts, active = _lanes(texts)
+    order, flat, starts, active = _lanes(texts)
+    whole = np.ones(len(texts), bool) if whole is None else whole[order]
     # One column for each token, all first tokens before all second ones. Single precision
     # is enough within a text and twice as fast; what is summed over texts is double.
     words = np.concatenate([flat[starts[:m] + t] for t, m in enumerate(active)])
@@ -90,9 +97,10 @@ def expected_counts(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
     move = model.move.astype(np.float32)
     seen = np.take(np.ascontiguousarray(model.emit.T, np.float32), words, axis=1)
     held, scale = np.empty_like(seen), np.empty(len(words), np.float32)
+    opening = np.where(whole, model.start[:, None], model.spread[:, None]).astype(np.float32)
     for t, (m, end) in enumerate(zip(active, ends)):
         here, back = slice(end - m, end), ends[t - 1] - active[t - 1] if t else 0
-        alpha = (move.T @ held[:, back:back + m] if t else model.start.astype(np.float32)[:, None]) * seen[:, here]
+        alpha = (move.T @ held[:, back:back + m] if t else opening) * seen[:, here]
         alpha.sum(axis=0, out=scale[here])
         np.divide(alpha, scale[here], out=held[:, here])
     seen /= scale
@@ -106,17 +114,20 @@ def expected_counts(texts: list[np.ndarray], model: StateModel) -> np.ndarray:
             np.matmul(move, weighted, out=after[:, :ahead])
         beta = after
         held[:, first:first + m] *= beta
+    held[:, :active[0]] *= whole
+    likelihood = np.log10(scale).sum(dtype=float) - np.log10(scale[:active[0]][~whole]).sum(dtype=float)
     emit = np.stack([np.bincount(words, of_state, classes) for of_state in held], axis=1)
     return np.concatenate([held[:, :active[0]].sum(axis=1, dtype=float), (moves * model.move).ravel(), emit.ravel(),
-                           [np.log10(scale).sum(dtype=float)]])
+                           [likelihood]])
 
 
 def _gathered(packed: Iterable[bytes], model: StateModel) -> np.ndarray:
     """Summed :func:`expected_counts` of all texts, a bounded number of runs at a time."""
-    runs = (text[at:at + RUN] for text in (np.frombuffer(p, "<u2") for p in packed) for at in range(0, len(text), RUN))
+    runs = ((text[at:at + RUN], at == 0) for text in (np.frombuffer(p, "<u2") for p in packed)
+            for at in range(0, max(1, len(text) - 1), RUN - 1))
     total = np.zeros(STATES + STATES**2 + model.emit.size + 1)
     while part := list(islice(runs, RUNS_AT_ONCE)):
-        total += expected_counts(part, model)
+        total += expected_counts([run for run, _ in part], model, np.array([whole for _, whole in part]))
     return total
 
 
@@ -182,23 +193,33 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
     @F.pandas_udf("n_tokens long, n_known long, base double, inner double, classes binary, rare array<bigint>")
     def classed(texts: pd.Series) -> pd.DataFrame:
         codes, logs, own_class, log_mass = tables.value
-        known, out = {}, []
+        # Each distinct word is looked up once and then known by its place in these arrays.
+        known, size = {}, 1 << 19
+        code, log, share = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+        kind, found = np.zeros(size, "<u2"), np.zeros(size, bool)
+        out = []
         for text in texts:
             words = words_of(text) + [END]
-            for w in set(words):
-                if w not in known:
-                    known[w] = word_code(w)
-            line = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            at = np.minimum(np.searchsorted(codes, line), max(len(codes) - 1, 0))
-            found = codes[at] == line if len(codes) else np.zeros(len(line), bool)
-            log = np.where(found, logs[at] if len(codes) else 0, 0.0)
-            mine = np.where(found, own_class[at] if len(codes) else -1, -1)
-            kind = ending(line)
-            shared = mine < 0
-            out.append((len(line), found.sum(), log.sum(), (log[shared] - log_mass[kind[shared]]).sum(),
-                        np.where(shared, kind + classes - ENDINGS, mine).astype("<u2").tobytes(), line[~found]))
-            if len(known) > 300_000:
+            new = [w for w in set(words) if w not in known]
+            if len(known) + len(new) > size:
                 known.clear()
+                new = list(set(words))
+                if len(new) > size:
+                    size = len(new)
+                    code, log, share, kind, found = (np.resize(x, size) for x in (code, log, share, kind, found))
+            if new:
+                to = slice(len(known), len(known) + len(new))
+                known.update(zip(new, range(to.start, to.stop)))
+                line = np.fromiter(map(word_code, new), np.int64, len(new))
+                at = np.minimum(np.searchsorted(codes, line), max(len(codes) - 1, 0))
+                here = codes[at] == line if len(codes) else np.zeros(len(line), bool)
+                mine = np.where(here, own_class[at] if len(codes) else -1, -1)
+                code[to], found[to], log[to] = line, here, np.where(here, logs[at] if len(codes) else 0, 0.0)
+                kind[to] = np.where(mine < 0, ending(line) + classes - ENDINGS, mine)
+                share[to] = np.where(mine < 0, log[to] - log_mass[ending(line)], 0.0)
+            at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            here = found[at]
+            out.append((len(at), here.sum(), log[at].sum(), share[at].sum(), kind[at].tobytes(), code[at[~here]]))
         return pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "inner", "classes", "rare"])
 
     # Written once: the row key must not change between the joins below.
@@ -223,8 +244,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFram
 
 
 def _fit(coded: DataFrame, classes: int) -> StateModel:
-    """Start from one run each of a small, hashed set of texts, then gather counts over all texts
-    until their likelihood stops rising."""
+    """Start from one run each of a small, hashed set of texts, then gather counts over growing shares of the
+    texts, the last time over all of them, until their likelihood stops rising."""
     size = STATES + STATES**2 + classes * STATES
     place = F.xxhash64("doc_id", "classes")
     run = F.expr(f"substring(classes, 1 + {2 * RUN} * pmod(xxhash64(doc_id), ceil(length(classes) / {2 * RUN})), {2 * RUN})")
@@ -234,20 +255,24 @@ def _fit(coded: DataFrame, classes: int) -> StateModel:
     model = StateModel.of(noise.random(size) * 10, classes)
     for _ in range(START_ROUNDS if first else 0):
         model = StateModel.of(_gathered(first, model)[:-1], classes)
-    before = -np.inf
-    while True:
-        def gather(frames: Iterator[pd.DataFrame], model: StateModel = model) -> Iterator[pd.DataFrame]:
-            total = _gathered(chain.from_iterable(frame["classes"] for frame in frames), model)
-            yield pd.DataFrame({"at": np.arange(size + 1), "value": total})
-
-        summed = coded.select("classes").mapInPandas(gather, "at int, value double").groupBy("at").agg(F.sum("value").alias("v")).toPandas()
-        if not len(summed):
-            return model
-        counts = summed.sort_values("at")["v"].to_numpy()
-        model, reached = StateModel.of(counts[:-1], classes), counts[-1]
-        if reached - before <= LEAST_RISE * abs(reached):
-            return model
-        before = reached
+    for share in SHARES:
+        # The last share is all texts.
+        part = coded.filter(F.pmod(place, F.lit(share)) == 0).select("classes").checkpoint() if share > 1 else coded.select("classes")
+        before = -np.inf
+        while True:
+            def gather(frames: Iterator[pd.DataFrame], model: StateModel = model) -> Iterator[pd.DataFrame]:
+                total = _gathered(chain.from_iterable(frame["classes"] for frame in frames), model)
+                yield pd.DataFrame({"at": np.arange(size + 1), "value": total})
+
+            summed = part.mapInPandas(gather, "at int, value double").groupBy("at").agg(F.sum("value").alias("v")).toPandas()
+            counts = summed.sort_values("at")["v"].to_numpy()
+            if not len(counts) or not counts[-1]:
+                break
+            model, reached = StateModel.of(counts[:-1], classes), counts[-1]
+            if reached - before <= LEAST_RISE * abs(reached):
+                break
+            before = reached
+    return model
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

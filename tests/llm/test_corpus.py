@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -222,6 +223,31 @@ def test_sequence_likelihood_sums_over_all_paths():
     assert np.isclose(counts[-1], language_model.log10_likelihood(texts, model).sum())
 
 
+def test_runs_of_a_long_text_count_each_token_and_move_once():
+    """Counts over runs equal those of the whole text but for what its states forget at the cuts."""
+    rng = np.random.default_rng(1)
+    model = language_model.StateModel.of(rng.random(8 + 64 + 5 * 8) * 9, 5)
+    text = rng.integers(5, size=3 * language_model.RUN).astype("<u2")
+    runs, whole = language_model._gathered([text.tobytes()], model), language_model.expected_counts([text], model)
+    assert np.isclose(runs[8:72].sum(), len(text) - 1) and np.isclose(runs[72:-1].sum(), len(text)) and np.isclose(runs[:8].sum(), 1)
+    assert np.allclose(runs, whole, rtol=0.02, atol=0.5)
+
+
+def test_counts_and_base_scores_equal_brute_force(docs):
+    """One row is repeated, so its words are counted twice in training."""
+    training, rows = Counter(), [*enumerate(TEXTS), (7, TEXTS[7])]
+    for n, t in rows:
+        if zlib.crc32(str(n).encode()) % 7 != 2:
+            training.update([*lower(t).split(), None])
+    total, types = sum(training.values()), len(training)
+    for n, r in by_id(language_model.score_texts(docs)).items():
+        words = [*lower(TEXTS[n]).split(), None]
+        base = sum(np.log10((training[w] + 1) / (total + types + 1)) for w in words)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            zlib.crc32(str(n).encode()) % 7 == 2, len(words), sum(training[w] > 0 for w in words), total)
+        assert np.isclose(r.base_score, base) and np.isfinite(r.score)
+
+
 def test_training_ends_when_the_likelihood_stops_rising(spark):
     """Texts made up from eight kinds of words that follow each other in a fixed order."""
     rng = np.random.default_rng(2)
