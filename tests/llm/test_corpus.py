@@ -170,6 +170,17 @@ def test_repeated_passages(docs):
         assert tuple(got[n]) == (n, len(words), len(gone), sha(kept))
 
 
+def test_automaton_finds_all_runs_of_a_text():
+    """Random texts of few words, every run compared."""
+    for _ in range(500):
+        kinds, width = random.choice([2, 3, 6]), random.randint(1, 5)
+        held, read = ([b"%d" % random.randrange(kinds) for _ in range(random.randrange(40))] for _ in range(2))
+        runs = {tuple(held[k:k + width]) for k in range(len(held) - width + 1)}
+        expected = {at for k in range(len(read) - width + 1) if tuple(read[k:k + width]) in runs for at in range(k, k + width)}
+        spans = repeats.SuffixAutomaton(held).spans(read, width)
+        assert {at for start, end in spans for at in range(start, end)} == expected
+
+
 def test_pieces_equal_the_library(docs):
     model = pieces.read_model()
     encoder = pieces.PieceEncoder(model)
