@@ -127,8 +127,9 @@ def _first_holders(docs: DataFrame, window: int) -> DataFrame:
 
     several = lambda rows, key: rows.groupBy(key).agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("last")) \
         .filter("reference < last").select(key, "reference")
-    # Sampled runs show which windows can repeat at all.
-    marks = docs.select("doc_id", F.explode(marks_of("text")).alias("mark")).checkpoint()
+    # Sampled runs show which windows can repeat at all. Marks and windows are worked out twice rather than
+    # stored: they would take more room than the texts.
+    marks = docs.select("doc_id", F.explode(marks_of("text")).alias("mark"))
     wanted = marks.join(several(marks, "mark").select("mark"), "mark", "left_semi").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks")).checkpoint()
     windows = (docs.join(sized_broadcast(wanted, MAX_BROADCAST_IDS // 100), "doc_id")
@@ -154,6 +155,8 @@ def _repeated_ranges(docs: DataFrame, pairs: DataFrame, window: int) -> DataFram
     readers = pairs.join(shares, "reference").select("doc_id", "reference", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"))
     held = shares.select("reference", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
+    # While the pairs are few, they go to the texts, and only texts that are read move.
+    held, readers = (sized_broadcast(x.checkpoint(), MAX_BROADCAST_IDS // 2) for x in (held, readers))
     rows = (held.join(texts, held.reference == texts.id).select("reference", "share", F.col("id").alias("doc_id"), F.lit(False).alias("reads"), "text")
             .unionByName(readers.join(texts, readers.doc_id == texts.id).select("reference", "share", "doc_id", F.lit(True).alias("reads"), "text")))
     # Each reference comes just before the documents that are read against it.
@@ -200,8 +203,7 @@ def first_occurrences(docs: DataFrame, window: int = WINDOW, keep_text: bool = F
             .select("doc_id", "s.same").distinct().checkpoint())
     first = long.groupBy("same").agg(F.min("doc_id").alias("first_id"))
     copies = long.join(first, "same").filter("doc_id > first_id").select("doc_id").checkpoint()
-    firsts = (texts.join(sized_broadcast(first.select(F.col("first_id").alias("doc_id")).checkpoint(), MAX_BROADCAST_IDS), "doc_id", "left_semi")
-              .dropDuplicates(["doc_id"]))
+    firsts = texts.join(sized_broadcast(first.select(F.col("first_id").alias("doc_id")).checkpoint(), MAX_BROADCAST_IDS), "doc_id", "left_semi")
     ranges = (_repeated_ranges(firsts, _first_holders(firsts, window), window)
               .unionByName(copies.select("doc_id", F.array(F.lit(0), F.lit((1 << 31) - 1)).alias("ranges"))).checkpoint())
     return (texts.join(sized_broadcast(ranges, MAX_BROADCAST_IDS // 20), "doc_id", "left")
