@@ -33,7 +33,8 @@ SPACE = "▁"
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words and neighbour checks that a worker remembers, about 200 bytes each. Workers keep them from one
 # stage to the next, so they share an executor's memory with what other stages do.
-CACHED = 600_000
+CACHED = 400_000
+ROWS_AT_ONCE = 1000
 
 
 class PieceEncoder:
@@ -177,18 +178,24 @@ def encode_pieces(docs: DataFrame, model: bytes, keep_ids: bool = False) -> Data
     """
     digest = lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
 
-    @F.pandas_udf("n_tokens long, " + ("ids array<int>" if keep_ids else "ids_sha256 string, decoded_sha256 string"))
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    columns = ["n_tokens", "ids"] if keep_ids else ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = encoder.encode(text)
-                rows.append((len(ids), np.array(ids, np.int32)) if keep_ids else
-                            (len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode(ids))))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids"] if keep_ids else ["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", encoded("text").alias("e")).select("doc_id", "e.*")
+        for batch in batches:
+            # Ids take more room than their texts, so they leave in smaller batches.
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part, rows = batch.iloc[at:at + ROWS_AT_ONCE], []
+                for text in part["text"]:
+                    ids = encoder.encode(text)
+                    rows.append((len(ids), np.array(ids, np.int32)) if keep_ids else
+                                (len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode(ids))))
+                yield pd.DataFrame(rows, columns=columns).assign(doc_id=part["doc_id"].to_numpy())[["doc_id", *columns]]
+
+    # Ids travel as text, which keeps their nulls apart from numbers.
+    kinds = "n_tokens long, " + ("ids array<int>" if keep_ids else "ids_sha256 string, decoded_sha256 string")
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(encoded, f"doc_id string, {kinds}")
+            .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,7 +132,7 @@ def _first_holders(docs: DataFrame, window: int) -> DataFrame:
     marks = docs.select("doc_id", F.explode(marks_of("text")).alias("mark"))
     wanted = marks.join(several(marks, "mark").select("mark"), "mark", "left_semi").groupBy("doc_id").agg(
         F.collect_set("mark").alias("marks")).checkpoint()
-    windows = (docs.join(sized_broadcast(wanted, MAX_BROADCAST_IDS // 100), "doc_id")
+    windows = (docs.join(wanted, "doc_id")
                .select("doc_id", F.explode(windows_of("text", "marks")).alias("hash")))
     return windows.join(several(windows, "hash"), "hash").filter("doc_id > reference").select("doc_id", "reference").distinct().checkpoint()
 
@@ -206,7 +206,7 @@ def first_occurrences(docs: DataFrame, window: int = WINDOW, keep_text: bool = F
     firsts = texts.join(sized_broadcast(first.select(F.col("first_id").alias("doc_id")).checkpoint(), MAX_BROADCAST_IDS), "doc_id", "left_semi")
     ranges = (_repeated_ranges(firsts, _first_holders(firsts, window), window)
               .unionByName(copies.select("doc_id", F.array(F.lit(0), F.lit((1 << 31) - 1)).alias("ranges"))).checkpoint())
-    return (texts.join(sized_broadcast(ranges, MAX_BROADCAST_IDS // 20), "doc_id", "left")
+    return (texts.join(ranges, "doc_id", "left")
             .select("doc_id", kept("text", "ranges").alias("k")).select("doc_id", "k.*"))
 
 
