@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm.rows import MAX_BROADCAST_IDS, ascii_lower, documents, drop_ids
+from ridegrid.llm.rows import MAX_BROADCAST_IDS, ascii_lower, documents, match_rows
 from ridegrid.operators.joins import sized_broadcast
 from ridegrid.sources.tables import read_table
 
@@ -19,6 +19,7 @@ WINDOW = 10
 GRAM = 5
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_BROADCAST_WINDOWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def _let(value: Column, use) -> Column:
@@ -47,6 +48,23 @@ def _marks(words: Column, window: int) -> Column:
     return F.coalesce(_let(hashes, least), F.array().cast("array<bigint>"))
 
 
+def _runs(words: Column, window: int) -> Column:
+    """The runs of windows that keep one fingerprint: ``mark``, ``at`` (first window), ``n`` (words
+    of a window) and ``part``, the words of the run."""
+    def runs(marks: Column) -> Column:
+        starts = F.filter(_each(F.size(marks), lambda i: i),
+                          lambda i: (i == 0) | (F.get(marks, i) != F.get(marks, i - 1)))
+        return _let(starts, lambda starts: F.transform(starts, lambda i, k: F.struct(
+            F.get(marks, i).alias("mark"), i.alias("at"), F.lit(window).alias("n"),
+            F.slice(words, i + 1, F.coalesce(F.get(starts, k + 1), F.size(marks)) - i + window - 1).alias("part"))))
+    return F.coalesce(_let(_marks(words, window), runs),
+                      F.array().cast("array<struct<mark: bigint, at: int, n: int, part: array<string>>>"))
+
+
+def _text_digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` and ``contaminated``
     for each document.
@@ -57,8 +75,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     empty texts have no words, items without id or words match nothing, repeated
     rows of a document give one row, and other columns are ignored.
     """
+    return _leaks(docs, items, window).drop("row_key")
+
+
+def _leaks(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """:func:`benchmark_leaks` with ``row_key``, the id and the digest of the text."""
     docs = docs.select("doc_id", "text").withColumn("row_key", F.struct(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.xxhash64("text")))
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("-")).alias("id"), _text_digest().alias("digest")))
     # Items with fewer words than the window have windows of their own length.
     worded = (items.filter("item_id is not null").select("item_id", _words("text").alias("words"))
               .filter("size(words) > 0").checkpoint())
@@ -80,27 +103,26 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
             .join(marks.withColumn("hit", F.lit(True)), "mark", "left").filter("at = 0 or hit")
             .groupBy("row_key", "doc_id").agg(
                 F.max(F.when(F.col("at") == 0, F.col("mark"))).alias("n_words"),
-                F.collect_set(F.when(F.col("at") > 0, F.col("mark"))).alias("hits")).checkpoint())
-
-    hit = seen.filter("size(hits) > 0").select("row_key", "hits")
-    texts = docs.drop("doc_id").join(sized_broadcast(hit, MAX_BROADCAST_IDS // 20), "row_key")
-
-    def places(words: Column, n: int) -> Column:
-        """The windows of a document whose fingerprints some item has."""
-        return _let(_marks(words, n), lambda marks: F.transform(
-            F.filter(_each(F.size(marks), lambda i: i), lambda i: F.array_contains("hits", F.get(marks, i))),
-            lambda i: F.struct(i.alias("at"), F.get(marks, i).alias("mark"), F.slice(words, i + 1, n).alias("span"))))
-
-    none = F.array().cast("array<struct<at: int, mark: bigint, span: array<string>>>")
-    spans = texts.select("row_key", F.explode(_let(_words("text"), lambda words: F.concat(
-        *[F.coalesce(places(words, n), none) for n in lengths]))).alias("s")).select("row_key", "s.*")
-    matched = spans.join(sized_broadcast(shared, MAX_BROADCAST_WINDOWS // 10), ["mark", "span"])
+                F.max(F.col("at") > 0).alias("marked")).checkpoint())
+
+    marked = sized_broadcast(seen.filter("marked").select("row_key"), MAX_BROADCAST_IDS // 20)
+    runs = (docs.drop("doc_id").join(marked, "row_key")
+            .select("row_key", F.explode(_let(_words("text"), lambda words: F.concat(
+                *[_runs(words, n) for n in lengths]))).alias("r"))
+            .select("row_key", "r.*").join(marks, "mark"))
+    spans = (runs.select("row_key", "mark", "at", F.posexplode(F.expr(
+        "transform(sequence(0, size(part) - n), i -> slice(part, i + 1, n))")).alias("k", "span"))
+             .select("row_key", "mark", (F.col("at") + F.col("k")).alias("at"), "span"))
+    # Words have any length, and a window may belong to any number of items.
+    room = shared.agg(F.sum(8 * F.size("items") + F.octet_length(F.concat_ws(" ", "span")))).first()[0] or 0
+    known = sized_broadcast(shared, MAX_BROADCAST_WINDOWS // 10) if room <= MAX_BROADCAST_BYTES else shared
+    matched = spans.join(known, ["mark", "span"])
     hits = (matched.select("row_key", "items", F.explode(F.expr("sequence(at, at + size(span) - 1)")).alias("at"))
             .groupBy("row_key").agg(F.count_distinct("at").alias("n_hit"),
                                     F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
     ids = F.array_sort(F.transform(F.coalesce("items", F.array().cast("array<bigint>")), lambda i: i.cast("string")))
     return (seen.join(hits, "row_key", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("row_key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(ids).cast("long").alias("n_items"),
                     F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"))
             .withColumn("contaminated", F.col("n_hit") > 0))
@@ -108,7 +130,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
 
 def without_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a window of some benchmark item."""
-    return drop_ids(docs, benchmark_leaks(docs, items, window).filter("contaminated"))
+    leaked = _leaks(docs, items, window).filter("contaminated").select("doc_id", "row_key.digest")
+    return match_rows(docs, leaked, _text_digest(), "left_anti")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.operators.joins import sized_broadcast
@@ -44,6 +44,16 @@ def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(sized_broadcast(gone, MAX_BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
 
 
+def match_rows(docs: DataFrame, keys: DataFrame, digest: Column, how: str) -> DataFrame:
+    """``docs`` with (``left_semi``) or without (``left_anti``) the rows in ``keys``, two columns: an
+    id, where null equals null, and a 64-bit ``digest`` of the text.
+
+    Unlike an id alone, this tells rows apart whose ids repeat or are null.
+    """
+    keys = sized_broadcast(keys.toDF("key_id", "key_digest").checkpoint(), MAX_BROADCAST_IDS // 4)
+    return docs.join(keys, F.col("doc_id").eqNullSafe(keys["key_id"]) & (digest == keys["key_digest"]), how)
+
+
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows of ``counts`` above the lowest ``n`` that at most ``most`` of them reach.
 

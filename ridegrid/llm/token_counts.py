@@ -8,6 +8,7 @@ tells where the first document of each block began.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 BLOCK_TOKENS = 1 << 21
 
 
+def arrow_uri(path: str) -> str:
+    """Spark's path of a file as Arrow names it: object stores have one scheme there, not one per connector."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 def token_counts(spark: SparkSession, folder: str, end_id: int, width: int = 2,
                  block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``file``, ``ordinal``, ``start``, ``n_tokens`` and ``ended`` for each document in
@@ -40,7 +46,7 @@ def token_counts(spark: SparkSession, folder: str, end_id: int, width: int = 2,
             for path, length, block in frame.itertuples(index=False):
                 if length % width:
                     raise ValueError(f"{path} ends within a token of {width} bytes")
-                system, local = fs.FileSystem.from_uri(path)
+                system, local = fs.FileSystem.from_uri(arrow_uri(path))
                 with system.open_input_file(local) as f:
                     ids = np.frombuffer(f.read_at(min(block_tokens * width, length - block * block_tokens * width),
                                                   block * block_tokens * width), f"<u{width}")

@@ -120,10 +120,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     """
     picked = (labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
               .sort(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    @F.pandas_udf("array<binary>")
+    def features_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(word_features(t)) for t in texts], dtype=object)
+
+    # Texts stay in the tasks; only their distinct features are gathered.
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(features_of("text").alias("features"), "toxic")
     features, toxic = [], []
     for r in rows.toLocalIterator():
-        features.append(word_features(r.text))
+        features.append({bytes(x) for x in r.features})
         toxic.append(r.toxic)
     toxic = np.array(toxic, dtype=int)
     return fit_grades(features, severity_grades(features, toxic) if len(toxic) else toxic)

@@ -159,6 +159,33 @@ def test_benchmark_leaks(spark, docs):
         assert tuple(got[n]) == (n, len(words), len(hit), len(found), sha(",".join(sorted(found))), bool(hit))
 
 
+def test_one_row_of_each_text_stays(spark):
+    """Rows delivered twice, rows without ids and one id with two texts."""
+    rows = [(1, "a", 5), (1, "a", 5), (None, "a", 5), (None, "b", 5), (None, "b", 5), (2, None, 5), (None, "", 5), (3, "c", 5), (3, "b c", 5), (4, "c", 5)]
+    got = exact_copies.without_exact_copies(spark.createDataFrame(rows, "doc_id long, text string, digest int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(1, "a", 5), (None, "b", 5), (2, None, 5), (3, "b c", 5), (4, "c", 5)], key=str)
+
+
+def test_leaks_leave_with_or_without_ids(spark):
+    items = spark.createDataFrame([(1, BASE[2])], "item_id long, text string")
+    rows = [(None, BASE[2]), (None, BASE[3]), (5, f"x {BASE[2]}"), (5, BASE[4]), (6, None)]
+    got = leaks.without_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(None, BASE[3]), (5, BASE[4]), (6, None)], key=str)
+
+
+def test_a_very_long_document_equal_to_an_item(spark):
+    """Searching a list of all hits for each window would take minutes here."""
+    text = " ".join(random.choices(VOCABULARY[:40], k=200_000))
+    docs, items = (spark.createDataFrame([(1, text)], f"{name} long, text string") for name in ("doc_id", "item_id"))
+    row = leaks.benchmark_leaks(docs, items).first()
+    assert (row.n_words, row.n_hit, row.n_items) == (200_000, 200_000, 1)
+
+
+def test_token_files_on_object_stores_have_arrow_names():
+    assert [token_counts.arrow_uri(p) for p in ("s3a://b/s3a://x", "s3n://b/x", "file:/b/x")] == ["s3://b/s3a://x", "s3://b/x", "file:/b/x"]
+
+
 def test_repeated_passages(docs):
     first, got = {}, by_id(repeats.first_occurrences(docs))
     for n, t in enumerate(TEXTS):
