@@ -120,15 +120,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     """
     picked = (labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
               .sort(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    @F.pandas_udf("array<binary>")
+    @F.pandas_udf("binary")
     def features_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(word_features(t)) for t in texts], dtype=object)
+        return pd.Series([b" ".join(word_features(t)) for t in texts], dtype=object)
 
     # Texts stay in the tasks; only their distinct features are gathered.
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(features_of("text").alias("features"), "toxic")
-    features, toxic = [], []
+    features, toxic, known = [], [], {}
     for r in rows.toLocalIterator():
-        features.append({bytes(x) for x in r.features})
+        # Documents share one object for each feature they have in common.
+        features.append({known.setdefault(x, x) for x in bytes(r.features).split()})
         toxic.append(r.toxic)
     toxic = np.array(toxic, dtype=int)
     return fit_grades(features, severity_grades(features, toxic) if len(toxic) else toxic)
