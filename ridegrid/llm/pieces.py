@@ -22,7 +22,7 @@ from itertools import groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ class PieceEncoder:
         self.stable: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids of four bytes each
         self.prefixes: dict[str, str] = {}
+        self.shared = {p: p for p in self.ids}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by merging the best-scored neighbours, leftmost first."""
@@ -85,7 +86,9 @@ class PieceEncoder:
         if known is None:
             if len(self.stable) >= CACHED:
                 self.stable.clear()
-            known = self.stable[left, right] = self.merge(left + right) == [left, right]
+            known = self.merge(left + right) == [left, right]
+            # Pairs share the strings of the vocabulary instead of keeping two cut from the text.
+            self.stable[self.shared.get(left, left), self.shared.get(right, right)] = known
         return known
 
     def shorter(self, piece: str) -> str:
@@ -180,22 +183,23 @@ def encode_pieces(docs: DataFrame, model: bytes, keep_ids: bool = False) -> Data
 
     columns = ["n_tokens", "ids"] if keep_ids else ["n_tokens", "ids_sha256", "decoded_sha256"]
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
             # Ids take more room than their texts, so they leave in smaller batches.
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part, rows = batch.iloc[at:at + ROWS_AT_ONCE], []
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part, rows = batch.slice(at, ROWS_AT_ONCE), []
                 for text in part["text"]:
-                    ids = encoder.encode(text)
+                    ids = encoder.encode(text.as_py())
                     rows.append((len(ids), np.array(ids, np.int32)) if keep_ids else
                                 (len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode(ids))))
-                yield pd.DataFrame(rows, columns=columns).assign(doc_id=part["doc_id"].to_numpy())[["doc_id", *columns]]
+                kinds = [pa.int64()] + ([pa.list_(pa.int32())] if keep_ids else [pa.string()] * 2)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], *(pa.array(values, kind) for values, kind in zip(zip(*rows), kinds))], ["doc_id", *columns])
 
-    # Ids travel as text, which keeps their nulls apart from numbers.
+    # Arrow batches hold the texts once; each becomes a Python string only while it is encoded.
     kinds = "n_tokens long, " + ("ids array<int>" if keep_ids else "ids_sha256 string, decoded_sha256 string")
-    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(encoded, f"doc_id string, {kinds}")
-            .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {kinds}")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
