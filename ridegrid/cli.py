@@ -18,10 +18,10 @@ import json
 import sys
 
 from ridegrid import session
-from ridegrid.plans import (billing, demand, fares, high_volume, ingest, live, messages, quality, summaries, trip_reports,
+from ridegrid.plans import (billing, demand, fares, high_volume, ingest, live, messages, publishing, quality, summaries, trip_reports,
                             zone_reports)
 
-JOB_MODULES = (trip_reports, zone_reports, high_volume, quality, fares, demand, billing, summaries, ingest, messages, live)
+JOB_MODULES = (trip_reports, zone_reports, high_volume, quality, fares, demand, billing, publishing, summaries, ingest, messages, live)
 STREAMS = ("merge", "counts", "leaders", "feed-leaders", "json-rides", "archive")
 
 
