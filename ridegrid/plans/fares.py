@@ -7,11 +7,12 @@ rows as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
-from ridegrid.operators import zones as zone_ops
+from ridegrid.operators import filters, zones as zone_ops
+from ridegrid.operators.joins import sized_broadcast
 from ridegrid.plans.quality import file_month_keys, money_sum, per_service
 from ridegrid.sources import tables
 
@@ -126,3 +127,49 @@ FROM (SELECT tpep_pickup_datetime AS ts, PULocationID AS id, total_amount FROM y
 JOIN taxi_zones z ON t.id = z.LocationID
 WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+# Distances are put into bands, each about 5 % longer than the one before; the last starts beyond 400 million miles.
+BANDS_PER_E = 20
+LAST_BAND = 400
+
+
+def usual_fares(rides: DataFrame, min_rides: int = 20) -> DataFrame:
+    """Median fare per distance band and rate code (``fares`` by code) and per band alone (``fare``), for every band.
+
+    A code's median counts if it rests on at least ``min_rides`` rides. A band without rides takes the fare of the
+    nearest shorter one that has some, else of the nearest longer one, in proportion to the distance. Medians are exact, so
+    they do not depend on how the rides are stored. No rides give no rows.
+    """
+    middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fare_amount)")
+    # The medians of both groupings come from one reading of the rides.
+    found = (rides.groupingSets([["band", "RatecodeID"], ["band"]], "band", "RatecodeID")
+             .agg(middle.alias("fare"), F.count(F.lit(1)).alias("n"), F.grouping("RatecodeID").alias("all_codes")))
+    code = F.struct(F.col("RatecodeID").alias("code"), "fare")
+    seen = found.groupBy("band").agg(
+        F.max(F.when(F.col("all_codes") == 1, F.col("fare"))).alias("fare"),
+        F.collect_list(F.when((F.col("all_codes") == 0) & (F.col("n") >= min_rides), code)).alias("fares"))
+    every = rides.sparkSession.range(LAST_BAND + 1).select(F.col("id").cast("int").alias("band")).join(seen, "band", "left")
+    known = F.when(F.col("fare").isNotNull(), F.struct("band", "fare"))
+    by_band = Window.partitionBy().orderBy("band")  # one row for each band
+    near = F.coalesce(F.last(known, True).over(by_band), F.first(known, True).over(by_band.rowsBetween(0, Window.unboundedFollowing)))
+    return (every.withColumn("near", near).where("near is not null")
+            .select("band", "fares", (F.col("near.fare") * F.exp((F.col("band") - F.col("near.band")) / BANDS_PER_E)).alias("fare")))
+
+
+def expected_fares(spark: SparkSession, folder: str, first_day: str = "2020-07-01") -> DataFrame:
+    """What each yellow ride from ``first_day`` on should have cost, beside the fare charged, to find wrong charges.
+
+    The expected fare is the usual one of earlier rides over about the same distance, with the same rate code where
+    there are enough of them. Later rides have no part in it. Rows without a positive fare are left out.
+    """
+    distance = F.greatest(F.coalesce("trip_distance", F.lit(0.0)), F.lit(0.0))
+    rides = tables.yellow_trips(spark, folder).where("fare_amount > 0").withColumn(
+        "band", F.least(F.floor(BANDS_PER_E * F.log1p(distance)), F.lit(LAST_BAND)).cast("int"))
+    earlier = F.coalesce(filters.before_day("tpep_pickup_datetime", first_day), F.lit(False))
+    usual = sized_broadcast(usual_fares(rides.where(earlier)), LAST_BAND + 1, materialize=True)
+    same_code = F.filter("fares", lambda f: f["code"].eqNullSafe(F.col("RatecodeID")))
+    return rides.where(~earlier).join(usual, "band", "left").select(
+        F.col("tpep_pickup_datetime").alias("pickup_ts"), F.col("tpep_dropoff_datetime").alias("dropoff_ts"), "PULocationID",
+        "DOLocationID", "trip_distance", "RatecodeID", "fare_amount", "source_file",
+        F.round(F.coalesce(F.get(same_code, F.lit(0))["fare"], "fare"), 2).alias("expected_fare"))
