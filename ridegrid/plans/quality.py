@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import dates
 from ridegrid.operators import zones as zone_ops
+from ridegrid.operators.joins import sized_broadcast
 from ridegrid.session import run_folder
 from ridegrid.sources import tables
 
@@ -351,21 +352,32 @@ FROM t GROUP BY 1, 2, 3
 """
 
 
-def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per service and file month: rows, distinct rows, extra copies, and rows repeated.
+# Hashes (8 bytes each) of repeated rows that may be broadcast: 16 MB at most.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
-    Rows are first grouped on every column (null equal to null), which
-    shuffles each distinct row once; the per-month figures then come from
-    those group sizes.
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Each different row that occurs more than once, with ``n_copies``; null equals null.
+
+    Rows are first counted by a 64-bit hash, so that only those whose hash repeats are shuffled and compared whole.
     """
+    digest = F.xxhash64(*rows.columns)
+    twice = rows.groupBy(digest.alias("__hash")).count().where("count > 1").select("__hash").checkpoint()
+    return (rows.join(sized_broadcast(twice, MAX_BROADCAST_HASHES), digest == F.col("__hash"), "left_semi")
+            .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_copies")).where("n_copies > 1"))
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service and file month: rows, distinct rows, extra copies, and rows repeated."""
     def build(s, t, pu_ts, do_ts, pu, do):
-        copies = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("__c"))
-        out = copies.groupBy(F.lit(s).alias("service"), *file_month_keys()).agg(
-            F.sum("__c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
-            F.count_if(F.col("__c") > 1).alias("n_repeated"))
-        return out.select("service", "year", "month", "n_rows", "n_distinct",
-                          (F.col("n_rows") - F.col("n_distinct")).alias("n_extra"), "n_repeated")
-    return per_service(spark, folder, ("yellow", "green", "fhv"), build)
+        none = F.lit(0).cast("bigint")
+        counted = t.groupBy(*file_month_keys()).agg(F.count(F.lit(1)).alias("n_rows"), none.alias("n_extra"), none.alias("n_repeated"))
+        copies = repeated_rows(t).groupBy(*file_month_keys()).agg(
+            none.alias("n_rows"), F.sum(F.col("n_copies") - 1).alias("n_extra"), F.count(F.lit(1)).alias("n_repeated"))
+        return counted.union(copies).groupBy(F.lit(s).alias("service"), "year", "month").agg(
+            *[F.sum(c).alias(c) for c in ("n_rows", "n_extra", "n_repeated")])
+    return per_service(spark, folder, ("yellow", "green", "fhv"), build).select(
+        "service", "year", "month", "n_rows", (F.col("n_rows") - F.col("n_extra")).alias("n_distinct"), "n_extra", "n_repeated")
 
 
 DUPLICATE_ROWS_REPORT_SQL = f"""

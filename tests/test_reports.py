@@ -129,3 +129,10 @@ def test_active_day_runs_split_at_gaps(spark):
     d = dt.date
     assert got == {("B1", d(2019, 3, 1), d(2019, 3, 3), 3, 4), ("B1", d(2019, 3, 5), d(2019, 3, 6), 2, 2),
                    ("b1", d(2019, 3, 4), d(2019, 3, 4), 1, 1), ("B2", d(2019, 3, 31), d(2019, 3, 31), 1, 1)}
+
+
+def test_repeated_rows_with_nulls_and_moved_values(spark):
+    """Made-up rows: nulls count as equal, and values that moved to another column as different."""
+    rows = [(1, None), (1, None), (None, 1), (None, None), (None, None), (None, None), (2, 3)]
+    got = quality.repeated_rows(spark.createDataFrame(rows, "a int, b int")).collect()
+    assert {tuple(r) for r in got} == {(1, None, 2), (None, None, 3)} and len(got) == 2
