@@ -12,9 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, compress, count
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,14 +28,17 @@ from ridegrid.llm.rows import documents, most_frequent
 
 # Both tokenizers part a text before a space between a visible character and any other, so each
 # such part is aligned by itself and remembered. The class holds every character that any of them may take for white space.
-PARTS = re.compile("(?<=[^\\s\x1c-\x1f\x85᠎​⁠﻿])(?= .)", re.DOTALL)
-# Parts that a worker remembers, about 500 bytes each.
+VISIBLE = "[^\\s\x1c-\x1f\x85\u180e\u200b\u2060\ufeff]"
+PARTS = re.compile(f"(?= .)(?<={VISIBLE})", re.DOTALL)
+ENDS_VISIBLY = re.compile(f"{VISIBLE}\\Z")
+# Parts that a worker remembers, about 400 bytes each.
 CACHED = 300_000
+TEXTS_AT_ONCE, PARTS_AT_ONCE = 250, 500
 # Linked id pairs whose counts travel with each task (16 bytes each); the counts of all others are joined.
 HEAD_PAIRS = 1 << 21
 
-# Numbers of A tokens, B tokens and groups; the groups as ``a1,a2|b1;a3|b2,b3``; linked pairs, eight bytes each.
-Part = tuple[int, int, int, str, bytes]
+# Number of A tokens; the groups as ``a1,a2|b1;a3|b2,b3``; linked pairs, eight bytes each.
+Part = tuple[int, str, bytes]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -46,18 +49,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
 
 
-def overlaps(ends_a: list[int], ends_b: list[int], a: int, a_to: int, b: int, b_to: int) -> list[tuple[int, int]]:
-    """Positions of all A tokens from ``a`` to ``a_to`` and B tokens from ``b`` to ``b_to`` whose bytes
-    overlap; both spans hold the same bytes."""
-    if a_to - a == 1 or b_to - b == 1:
-        return [(i, j) for i in range(a, a_to) for j in range(b, b_to)]
-    out = []
-    while a < a_to and b < b_to:
-        out.append((a, b))
-        a, b = a + (ends_a[a] <= ends_b[b]), b + (ends_b[b] <= ends_a[a])
-    return out
-
-
 class TokenAligner:
     """Aligns texts; two ids make one number, ``a * size_b + b``."""
 
@@ -71,60 +62,78 @@ class TokenAligner:
                         for t, i in self.a.get_vocab().items()}
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.size_b)))]
-        self.size_of_a = {i: len(t) for i, t in self.bytes_a.items()}
-        self.size_of_b = list(map(len, self.bytes_b))
+        self.size_of_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.size_of_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.size_of_b = np.array(list(map(len, self.bytes_b)))
+        # Each id as written inside a group's list, at the end of its A ids and at the end of the group.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.size_of_a), self.size_b)) for mark in ",|;"]
         self.parts: dict[str, Part | None] = {}
 
+    def aligned_run(self, parts: list[str], a: np.ndarray, b: np.ndarray) -> dict[str, Part] | None:
+        """Align the tokens of joined parts; ``None`` if they spell other bytes."""
+        texts = [p.encode() for p in parts]
+        if not (b"".join(map(self.bytes_a.__getitem__, a.tolist())) == b"".join(texts)
+                == b"".join(map(self.bytes_b.__getitem__, b.tolist()))):
+            return None
+        ends_a, ends_b, ends = np.cumsum(self.size_of_a[a]), np.cumsum(self.size_of_b[b]), np.cumsum(list(map(len, texts)))
+        both = np.sort(np.append(ends_a, ends_b), kind="stable")
+        twice = np.append(both[1:] == both[:-1], False)
+        common, cuts = both[twice], both[~twice]
+        if not np.isin(ends, common).all():
+            return None
+        # Between two neighbouring ends of any tokens lies one A and one B token: these overlap.
+        links = (a[np.searchsorted(ends_a, cuts)] * self.size_b + b[np.searchsorted(ends_b, cuts)]).tobytes()
+        # A group's A ids are written before its B ids.
+        side = np.append(2 * np.searchsorted(common, ends_a), 2 * np.searchsorted(common, ends_b) + 1)
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        mark = np.where(side != np.append(side[1:], -1), 1 + side % 2, 0)
+        written = list(map(self.written.__getitem__, (3 * np.append(a, b)[order] + mark).tolist()))
+        n_a, n_b, n_links = (np.searchsorted(e, ends, "right") for e in (ends_a, ends_b, cuts))
+        spans = [pairwise([0, *n.tolist()]) for n in (n_a, n_a + n_b, 8 * n_links)]
+        return {part: (a_to - a_from, "".join(written[w:w_to])[:-1], links[x:x_to])
+                for part, (a_from, a_to), (w, w_to), (x, x_to) in zip(parts, *spans)}
+
     def learn(self, parts: list[str]) -> dict[str, Part | None]:
         """Align parts that each start with a space; ``None`` for one whose A or B tokens spell other bytes."""
-        read_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
-        read_b = self.b.encode([p[1:] for p in parts], num_threads=1)
-        texts, bytes_a, bytes_b = [p.encode() for p in parts], self.bytes_a, self.bytes_b
-        good = [b"".join([bytes_a[i] for i in a]) == t == b"".join([bytes_b[i] for i in b])
-                for t, a, b in zip(texts, read_a, read_b)]
-        read_a, read_b = list(compress(read_a, good)), list(compress(read_b, good))
-        # All parts are aligned as one run of bytes: every part's end is a common end.
-        ids_a, ids_b, size_b = list(chain.from_iterable(read_a)), list(chain.from_iterable(read_b)), self.size_b
-        ends_a = list(accumulate(map(self.size_of_a.__getitem__, ids_a)))
-        ends_b = list(accumulate(map(self.size_of_b.__getitem__, ids_b)))
-        index_a, index_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
-        written, links, a, b = [], [], 0, 0
-        common = sorted(index_a.keys() & index_b.keys())
-        for end in common:
-            a_to, b_to = index_a[end], index_b[end]
-            if a_to - a == b_to - b == 1:
-                one, other = ids_a[a], ids_b[b]
-                written.append(f"{one}|{other}")
-                links.append(one * size_b + other)
-            else:
-                written.append(f"{','.join(map(str, ids_a[a:a_to]))}|{','.join(map(str, ids_b[b:b_to]))}")
-                links += [ids_a[i] * size_b + ids_b[j] for i, j in overlaps(ends_a, ends_b, a, a_to, b, b_to)]
-            a, b = a_to, b_to
-        packed, places = np.array(links, np.int64).tobytes(), dict(zip(common, count(1)))
-        learnt, group, link = dict.fromkeys(parts), 0, 0
-        for part, end, a, b in zip(compress(parts, good), accumulate(map(len, compress(texts, good))), read_a, read_b):
-            groups = places[end] - group
-            # A group's tokens overlap in a chain, so it has one link less than tokens.
-            more = 8 * (len(a) + len(b) - groups)
-            learnt[part] = len(a), len(b), groups, ";".join(written[group:group + groups]), packed[link:link + more]
-            group, link = group + groups, link + more
+        # Joined parts are read as each alone, but after white space the next one's space would belong to it.
+        joined = [p for p in parts if ENDS_VISIBLY.search(p)]
+        runs = [joined[at:at + PARTS_AT_ONCE] for at in range(0, len(joined), PARTS_AT_ONCE)]
+        runs += [[p] for p in set(parts).difference(joined)]
+        learnt: dict[str, Part | None] = {}
+        while runs:
+            texts, halves = list(map("".join, runs)), []
+            read_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+            read_b = self.b.encode([t[1:] for t in texts], num_threads=1)
+            for run, a, b in zip(runs, read_a, read_b):
+                found = self.aligned_run(run, np.array(a.ids, np.int64), np.array(b, np.int64))
+                if found is None and len(run) > 1:
+                    halves += [run[:len(run) // 2], run[len(run) // 2:]]
+                else:
+                    learnt.update(found or {run[0]: None})
+            runs = halves
         return learnt
 
-    def align(self, texts: Iterable[str | None]) -> Iterator[Part]:
-        """The same for whole texts, with a space put before each; all zero and empty for one without tokens."""
+    def align(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """Numbers of A tokens, B tokens and groups, the groups and the linked pairs of whole texts, with a
+        space put before each; all zero and empty for one without tokens."""
         known = self.parts
-        for text in texts:
-            parts = PARTS.split(" " + text) if text else []
-            learnt = self.learn(list({p for p in parts if p not in known}))
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [PARTS.split(" " + text) if text else [] for text in texts[at:at + TEXTS_AT_ONCE]]
+            known.update(self.learn(list(set().union(*split).difference(known))))
+            for parts in split:
+                found = list(map(known.__getitem__, parts))
+                if not found or None in found:
+                    yield 0, 0, 0, "", b""
+                    continue
+                n_a, groups, links = zip(*found)
+                n_a, groups, links = sum(n_a), ";".join(groups), b"".join(links)
+                n_groups = groups.count(";") + 1
+                # A group's tokens overlap in a chain, so it has one link less than tokens.
+                yield n_a, len(links) // 8 + n_groups - n_a, n_groups, groups, links
             # Frequent parts come early, so the first ones are kept.
-            if len(known) < CACHED:
-                known |= learnt
-            found = [known[p] if p in known else learnt[p] for p in parts]
-            if not found or None in found:
-                yield 0, 0, 0, "", b""
-                continue
-            n_a, n_b, n_groups, groups, links = zip(*found)
-            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
+            while len(known) > CACHED:
+                known.popitem()
 
 
 @lru_cache(maxsize=1)
@@ -173,7 +182,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: bytes, keep_groups:
         aligner = _aligner(byte_level, pieces)
         for texts in batches:
             rows = []
-            for *sizes, groups, links in aligner.align(texts):
+            for *sizes, groups, links in aligner.align(texts.tolist()):
                 if groups and not keep_groups:
                     groups = hashlib.sha256(groups.encode()).hexdigest()
                 pairs, times = np.unique(np.frombuffer(links, np.int64), return_counts=True)

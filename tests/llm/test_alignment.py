@@ -76,3 +76,14 @@ def test_repeated_rows_rows_without_id_and_empty_tables(spark):
     files = alignment.read_byte_level(), pieces.read_model()
     assert [(r.n_links, r.n_best, r.count_sum) for r in alignment.aligned_tokens(docs, *files).collect()] == [(1, 1, 3)] * 3
     assert alignment.aligned_tokens(docs.limit(0), *files).collect() == []
+
+
+def test_new_parts_of_many_texts_are_read_together(monkeypatch):
+    """One part of ``a▁b`` spells other bytes; its neighbours are aligned all the same."""
+    aligner, calls = alignment.TokenAligner(alignment.read_byte_level(), pieces.read_model()), []
+    monkeypatch.setattr(aligner, "learn", lambda parts, learn=aligner.learn: calls.append(len(parts)) or learn(parts))
+    texts = [f"first{n} second{n}" for n in range(100)] + ["a▁b", "white ", "space"]
+    got = [row[:3] for row in aligner.align(texts)]
+    assert calls == [203] and got[100] == (0, 0, 0)
+    assert [row[:2] for row in got[:100] + got[101:]] == [
+        (len(aligner.a.encode(" " + t, add_special_tokens=False).ids), len(aligner.b.encode(t))) for t in texts if t != "a▁b"]
