@@ -2,11 +2,11 @@
 
 Merging pairs one by one is replaced by a search for the one piece sequence in
 which all neighbours are stable. From the left, the longest piece is tried
-first (found by an Aho-Corasick automaton), then shorter ones; a piece may
+first (found in a trie of all pieces), then shorter ones; a piece may
 follow another only if merging their joined text gives back just these two.
-Positions from which no ending was reached are marked in a bit field, so no
-position is left twice. Pieces hold spaces only at their start, so each word is
-encoded by itself and remembered.
+Positions from which no ending was reached are marked, so no position is left
+twice. Pieces hold spaces only at their start, so each word is encoded by itself
+and remembered; all new words of a batch are searched side by side.
 """
 
 from __future__ import annotations
@@ -15,26 +15,26 @@ import hashlib
 import heapq
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import count, pairwise
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridegrid.llm.rows import documents
 
 SPACE = "▁"
-RUNS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Words and neighbour checks that a worker remembers, about 200 bytes each. Workers keep them from one
-# stage to the next, so they share an executor's memory with what other stages do.
-CACHED = 400_000
-ROWS_AT_ONCE = 1000
+# Words that a worker remembers, about 200 bytes each. Workers keep them from one stage to the next,
+# so they share an executor's memory with what other stages do.
+CACHED = 100_000
+# Slots for neighbour checks that a worker remembers, eight bytes each.
+PAIR_SLOTS = 1 << 21
+MIX = np.uint64(0x9E3779B97F4A7C15)
+TEXTS_AT_ONCE = 250
 
 
 class PieceEncoder:
@@ -45,20 +45,31 @@ class PieceEncoder:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.library
         self.end = lib.eos_id()
-        self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.ids = {lib.id_to_piece(i): i for i in range(lib.get_piece_size())
+        self.bytes = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self.pieces = [lib.id_to_piece(i) for i in range(lib.get_piece_size())]
+        self.ids = {p: i for i, p in enumerate(self.pieces)
                     if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))}
         self.score = {p: lib.get_score(i) for p, i in self.ids.items()}
-        self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            # A piece that its own text does not merge into never shows up in an encoding.
-            if len(piece) == 1 or self.merge(piece) == [piece]:
-                self.automaton.add_word(piece, len(piece) - 1)
-        self.automaton.make_automaton()
-        self.stable: dict[tuple[str, str], bool] = {}
+        # A piece that its own text does not merge into never shows up in an encoding.
+        used = {p: i for p, i in self.ids.items() if len(p) == 1 or self.merge(p) == [p]}
+        # Nodes of the trie: 0 is its root, a child's number is the place of its parent and letter, plus one.
+        nodes = {"": 0}
+        for piece in used:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        self.children = pd.Index([nodes[p[:-1]] << 21 | ord(p[-1]) for p in nodes if p])
+        self.piece_at = np.array([used.get(p, -1) for p in nodes])
+        self.length = np.array(list(map(len, self.pieces)))
+        # The longest piece that each one starts with, other than itself; else -1.
+        self.shorter = np.array([next((used[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in used), -1)
+                                 for p in self.pieces])
+        letters = "".join(p for p in self.ids if len(p) == 1 and p != SPACE)
+        # Words with the spaces before them, runs of spaces, and runs of characters that are spelled in bytes.
+        self.runs = re.compile(f"{SPACE}*[{re.escape(letters)}]+|{SPACE}+|[^{SPACE}{re.escape(letters)}]+")
+        self.letters = {SPACE, *letters}
+        self.gap = next(c for c in map(chr, count()) if c not in self.letters)
+        self.pairs = np.full(PAIR_SLOTS, -1)  # twice the pair's number, plus one if it is stable
         self.words: dict[str, bytes] = {}  # ids of four bytes each
-        self.prefixes: dict[str, str] = {}
-        self.shared = {p: p for p in self.ids}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by merging the best-scored neighbours, leftmost first."""
@@ -80,80 +91,97 @@ class PieceEncoder:
                     heapq.heappush(queue, (-score[parts[left] + parts[right]], left, parts[left] + parts[right]))
         return [p for p in parts if p]
 
-    def follows(self, left: str, right: str) -> bool:
-        """Whether the two pieces stay as they are when their joined text is merged."""
-        known = self.stable.get((left, right))
-        if known is None:
-            if len(self.stable) >= CACHED:
-                self.stable.clear()
-            known = self.merge(left + right) == [left, right]
-            # Pairs share the strings of the vocabulary instead of keeping two cut from the text.
-            self.stable[self.shared.get(left, left), self.shared.get(right, right)] = known
-        return known
-
-    def shorter(self, piece: str) -> str:
-        """The longest piece that ``piece`` starts with, other than itself; else ``""``."""
-        found = self.prefixes.get(piece)
-        if found is None:
-            found = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.automaton), "")
-            self.prefixes[piece] = found
-        return found
-
-    def search(self, text: str) -> list[str]:
-        """Pieces of ``text``, whose characters are all in the vocabulary."""
-        # Matches arrive by their end, so the longest from each start is the last one kept.
-        longest = {last - extra: last + 1 for last, extra in self.automaton.iter(text)}
-        size, failed, path, at = len(text), 0, [], 0
-        stable, piece = self.stable, text[:longest[0]]
-        while True:
-            end = at + len(piece)
-            if not failed >> end & 1:
-                fits = not path or stable.get((path[-1], piece))
-                if fits or fits is None and self.follows(path[-1], piece):
-                    path.append(piece)
-                    if end == size:
-                        return path
-                    at, piece = end, text[end:longest[end]]
-                    continue
-            piece = self.shorter(piece)
-            while not piece:
-                failed |= 1 << at
-                piece = path.pop()
-                at -= len(piece)
-                piece = self.shorter(piece)
-
-    def word(self, word: str) -> tuple[int, ...]:
-        """Ids of one word with the spaces before it."""
-        ids = self.ids
-        if word[:2] != SPACE * 2:
-            try:
-                return tuple([ids[p] for p in self.search(word)])
-            except KeyError:  # no piece starts at some character: it is spelled in bytes
-                pass
-        out: list[int] = []
-        for known, part in groupby(word, ids.__contains__):
-            part = "".join(part)
-            if not known:
-                out.extend(self.bytes[b] for b in part.encode("utf-8", "replace"))
+    def stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether two pieces stay as they are when their joined text is merged, for pairs of ids."""
+        pair = left * len(self.pieces) + right
+        slot = (pair.view(np.uint64) * MIX >> np.uint64(32)) % np.uint64(len(self.pairs))
+        held = self.pairs[slot]
+        new = np.flatnonzero(held >> 1 != pair)
+        if len(new):
+            asked, where = np.unique(pair[new], return_inverse=True)
+            texts = [[self.pieces[i] for i in divmod(p, len(self.pieces))] for p in asked.tolist()]
+            held[new] = (2 * asked + [self.merge("".join(two)) == two for two in texts])[where]
+            self.pairs[slot[new]] = held[new]
+        return held & 1 == 1
+
+    def longest(self, text: str) -> np.ndarray:
+        """For each position the longest piece that starts there; 0 where none does."""
+        letters = np.frombuffer(text.encode("utf-32-le"), np.int32).astype(np.int64)
+        longest, start, node, depth = np.zeros(len(text), np.int64), np.arange(len(text)), 0, 0
+        while len(start):
+            node = self.children.get_indexer(node << 21 | letters[start + depth]) + 1
+            start, node, depth = start[node > 0], node[node > 0], depth + 1
+            piece = self.piece_at[node]
+            longest[start[piece >= 0]] = piece[piece >= 0]
+        return longest
+
+    def search(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; all their characters are in the vocabulary."""
+        text, length = self.gap.join([*words, ""]), self.length
+        ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        starts = np.append(0, ends[:-1] + 1)
+        longest = self.longest(text)
+        # For each position, the piece that leads to it and whether no ending was reached from it.
+        before, failed = np.zeros(len(text), np.int64), np.zeros(len(text), bool)
+        at, start, end, piece = starts, starts, ends, longest[starts]
+        while len(at):
+            to = at + length[piece]
+            fits = ~failed[to]
+            inner = np.flatnonzero(fits & (at > start))
+            fits[inner] = self.stable(before[at[inner]], piece[inner])
+            before[to[fits]] = piece[fits]
+            at = np.where(fits, to, at)
+            piece = np.where(fits, longest[at], self.shorter[piece])
+            stuck = np.flatnonzero(piece < 0)
+            while len(stuck):
+                failed[at[stuck]] = True
+                left = before[at[stuck]]
+                at[stuck] -= length[left]
+                piece[stuck] = self.shorter[left]
+                stuck = stuck[piece[stuck] < 0]
+            going = at < end
+            if not going.all():
+                at, start, end, piece = at[going], start[going], end[going], piece[going]
+        path, at, start = np.zeros(len(text), bool), ends, starts
+        while len(at):
+            path[at] = True
+            at = at - length[before[at]]
+            at, start = at[at > start], start[at > start]
+        ids = before[path].astype(np.int32).tobytes()
+        return [ids[a:b] for a, b in pairwise([0, *(4 * np.cumsum(path)[ends]).tolist()])]
+
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of runs of a text, four bytes each."""
+        learnt, plain = {}, []
+        for word in words:
+            if word[0] not in self.letters:
+                learnt[word] = self.bytes[list(word.encode("utf-8", "replace"))].tobytes()
+            elif word[:2] == SPACE * 2:  # runs of spaces merge by position, not by score
+                learnt[word] = np.array([self.ids[p] for p in self.merge(word)], np.int32).tobytes()
             else:
-                # Runs of spaces merge by position, not by score.
-                pieces = self.merge(part) if part.startswith(SPACE * 2) else self.search(part)
-                out.extend(ids[p] for p in pieces)
-        return tuple(out)
+                plain.append(word)
+        if plain:
+            learnt.update(zip(plain, self.search(plain)))
+        return learnt
+
+    def encode_all(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each whole text and the end id; a null text counts as empty."""
+        known, end = self.words, np.int32(self.end).tobytes()
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            runs = [self.runs.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[at:at + TEXTS_AT_ONCE]]
+            learnt = self.learn(list(set().union(*runs).difference(known)))
+            known.update(learnt)
+            encoded = [b"".join(map(known.__getitem__, words)) + end for words in runs]
+            # Frequent words come early, so the first ones are kept, but no very long ones.
+            for word in [w for w in learnt if len(w) > 40]:
+                del known[word]
+            while len(known) > CACHED:
+                known.popitem()
+            for ids in encoded:
+                yield np.frombuffer(ids, np.int32)
 
     def encode(self, text: str | None) -> list[int]:
-        """Ids of the whole text and the end id; a null text counts as empty."""
-        out: list[bytes] = []
-        if text:
-            words = self.words
-            for word in RUNS.findall(SPACE + text.replace(" ", SPACE)):
-                found = words.get(word)
-                if found is None:
-                    found = array("i", self.word(word)).tobytes()
-                    if len(word) <= 40 and len(words) < CACHED:
-                        words[word] = found
-                out.append(found)
-        return [*array("i", b"".join(out)), self.end]
+        return next(self.encode_all([text])).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
@@ -187,17 +215,16 @@ def encode_pieces(docs: DataFrame, model: bytes, keep_ids: bool = False) -> Data
         encoder = _encoder(model)
         for batch in batches:
             # Ids take more room than their texts, so they leave in smaller batches.
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part, rows = batch.slice(at, ROWS_AT_ONCE), []
-                for text in part["text"]:
-                    ids = encoder.encode(text.as_py())
-                    rows.append((len(ids), np.array(ids, np.int32)) if keep_ids else
-                                (len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode(ids))))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
+                for ids in encoder.encode_all(part["text"].to_pylist()):
+                    rows.append((len(ids), ids) if keep_ids else
+                                (len(ids), digest(" ".join(map(str, ids.tolist()))), digest(encoder.decode(ids.tolist()))))
                 kinds = [pa.int64()] + ([pa.list_(pa.int32())] if keep_ids else [pa.string()] * 2)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *(pa.array(values, kind) for values, kind in zip(zip(*rows), kinds))], ["doc_id", *columns])
 
-    # Arrow batches hold the texts once; each becomes a Python string only while it is encoded.
+    # Arrow batches hold the texts once; a few at a time become Python strings.
     kinds = "n_tokens long, " + ("ids array<int>" if keep_ids else "ids_sha256 string, decoded_sha256 string")
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {kinds}")
 

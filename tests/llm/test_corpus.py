@@ -219,6 +219,14 @@ def test_pieces_equal_the_library(docs):
         assert tuple(row) == (n, len(ids), sha(" ".join(map(str, ids))), sha(encoder.library.decode(ids)))
 
 
+def test_new_words_are_searched_together_and_few_are_remembered(monkeypatch):
+    encoder, searched = pieces.PieceEncoder(pieces.read_model()), []
+    monkeypatch.setattr(encoder, "search", lambda words, search=encoder.search: searched.append(len(words)) or search(words))
+    texts = [" ".join("".join(random.choices("aeinrst", k=12)) for _ in range(600)) for _ in range(200)]
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == encoder.library.encode(texts, add_eos=True)
+    assert len(searched) == 1 and searched[0] > 110_000 and len(encoder.words) == 100_000
+
+
 def test_pipeline_returns_token_ids(spark, docs):
     library = pieces.PieceEncoder(pieces.read_model()).library
     got = by_id(corpus_pipeline.encode(spark, docs, ""))
