@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,14 @@ def minwise_tokens(shingles: np.ndarray) -> bytes:
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    @F.pandas_udf("n long, same binary, tokens binary")
-    def sketch(texts: pd.Series) -> pd.DataFrame:
+    # Arrow holds the texts once; each becomes a Python string only while it is read.
+    @F.arrow_udf("n long, same binary, tokens binary")
+    def sketch(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            s = shingle_set(text, width)
+            s = shingle_set(text.as_py(), width)
             rows.append((len(s), xxhash.xxh128_digest(s.tobytes()), minwise_tokens(s)) if len(s) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n", "same", "tokens"])
+        return pa.array(rows, pa.struct({"n": pa.int64(), "same": pa.binary(), "tokens": pa.binary()}))
 
     return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
