@@ -1,7 +1,8 @@
 """Raw documents to training tokens, one written table after the other.
 
 Stages drop toxic documents, exact copies, near-copies and documents that hold
-benchmark passages, then encode what is left.
+benchmark passages, then encode what is left. Stages that read texts in Python
+bound the session's Arrow batches, so that executors need little memory besides.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.llm import exact_copies, leaks, near_copies, pieces, toxicity
-from ridegrid.session import run_folder
+from ridegrid.session import bound_arrow_batches, run_folder
 from ridegrid.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_arrow_batches(spark)
     return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -22,6 +24,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_arrow_batches(spark)
     return near_copies.without_near_copies(docs)
 
 
@@ -30,6 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_arrow_batches(spark)
     return pieces.encode_pieces(docs, pieces.read_model(), keep_ids=True)
 
 
