@@ -8,7 +8,7 @@ the weighted sum into grades: ``P(grade <= k) = sigmoid(threshold_k - w.x)``.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,21 +50,40 @@ class GradeModel:
         return np.array([math.fsum(weights[f] for f in word_features(t) & known) for t in texts])
 
 
-def severity_grades(features: list[set[bytes]], toxic: np.ndarray) -> np.ndarray:
+@dataclass
+class FeatureRows:
+    """Which features each training row holds, four bytes for each one held.
+
+    ``held`` has the places in ``names`` of every row's features, row after row, and
+    ``sizes`` how many each row has.
+    """
+
+    names: list[bytes]
+    held: np.ndarray
+    sizes: np.ndarray
+
+    def rows(self) -> np.ndarray:
+        """The row of each entry of ``held``."""
+        return np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+
+    def counts(self, among: np.ndarray) -> np.ndarray:
+        """For each feature, how many of the rows marked in ``among`` hold it."""
+        return np.bincount(self.held[np.repeat(among, self.sizes)], minlength=len(self.names))
+
+
+def severity_grades(features: FeatureRows, toxic: np.ndarray) -> np.ndarray:
     """Grades for two-valued labels: 0 for clean rows, 1 or 2 for toxic ones.
 
     A toxic row is graded 2 when it holds more features that only toxic rows
     use (three rows at least) than the median toxic row.
     """
-    clean = set().union(*(f for f, t in zip(features, toxic) if not t))
-    seen = Counter(x for f, t in zip(features, toxic) if t for x in f - clean)
-    marks = {x for x, n in seen.items() if n >= 3}
-    held = np.array([len(f & marks) if t else 0 for f, t in zip(features, toxic)])
+    marks = (features.counts(toxic > 0) >= 3) & (features.counts(toxic == 0) == 0)
+    held = np.bincount(features.rows()[marks[features.held]], minlength=len(toxic))
     middle = np.median(held[toxic > 0]) if toxic.any() else 0
     return np.where(toxic > 0, 1 + (held > middle), 0)
 
 
-def fit_grades(features: list[set[bytes]], grades: np.ndarray, min_rows: int = 4,
+def fit_grades(features: FeatureRows, grades: np.ndarray, min_rows: int = 4,
                min_contrast: float = 4.0, l2: float = 0.02, steps: int = 400) -> GradeModel:
     """Fit by gradient steps on the penalised log-likelihood.
 
@@ -77,17 +96,15 @@ def fit_grades(features: list[set[bytes]], grades: np.ndarray, min_rows: int = 4
         return GradeModel({}, np.array([20.0]))
     positive = grades > 0
     share = positive.mean()
-    seen, hits = Counter(), Counter()
-    for f, p in zip(features, positive):
-        seen.update(f)
-        if p:
-            hits.update(f)
-    chosen = sorted(x for x, n in seen.items() if n >= min_rows
-                    and abs(hits[x] - n * share) > min_contrast * math.sqrt(n * share * (1 - share)))
-    column = {x: i for i, x in enumerate(chosen)}
-    pairs = np.array([(r, column[x]) for r, f in enumerate(features) for x in f & column.keys()],
-                     dtype=np.int64).reshape(-1, 2)
-    row, col = pairs[:, 0], pairs[:, 1]
+    hits = features.counts(positive)
+    seen = hits + features.counts(~positive)
+    telling = (seen >= min_rows) & (np.abs(hits - seen * share) > min_contrast * np.sqrt(seen * share * (1 - share)))
+    places = sorted(np.flatnonzero(telling).tolist(), key=features.names.__getitem__)
+    chosen = [features.names[i] for i in places]
+    column = np.zeros(len(features.names), np.int64)
+    column[places] = np.arange(len(places))
+    weighed = telling[features.held]
+    row, col = features.rows()[weighed], column[features.held[weighed]]
     weights = np.zeros(len(chosen))
     # Thresholds are a first value and positive gaps, which keeps them in order.
     free = np.concatenate([[2.0], np.zeros(top - 1)])
@@ -126,12 +143,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
 
     # Texts stay in the tasks; only their distinct features are gathered.
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(features_of("text").alias("features"), "toxic")
-    features, toxic, known = [], [], {}
+    known, held, sizes, toxic = {}, array("i"), [], []
     for r in rows.toLocalIterator():
-        # Documents share one object for each feature they have in common.
-        features.append({known.setdefault(x, x) for x in bytes(r.features).split()})
+        own = bytes(r.features).split()
+        held.extend([known.setdefault(x, len(known)) for x in own])
+        sizes.append(len(own))
         toxic.append(r.toxic)
-    toxic = np.array(toxic, dtype=int)
+    features, toxic = FeatureRows(list(known), np.asarray(held), np.array(sizes, int)), np.array(toxic, dtype=int)
     return fit_grades(features, severity_grades(features, toxic) if len(toxic) else toxic)
 
 

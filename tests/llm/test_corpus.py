@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -316,6 +317,21 @@ def test_models_on_held_out_documents(spark, small_dir, mid_dir):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_toxicity_training_rows_take_little_memory(spark):
+    # 300 texts of 1,000 words, made up for the test; "grumpf" stands for an insult.
+    docs = spark.range(300).selectExpr("id as doc_id", """concat_ws(' ', if(id % 4 = 0, 'grumpf', 'hello'),
+        transform(sequence(1, 1000), i -> concat(pmod(xxhash64(id, i), 3000), 'th')))""").toDF("doc_id", "text")
+    labels = spark.range(300).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic")
+    tracemalloc.start()
+    try:
+        model = toxicity.train_toxicity(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights[b"grumpf"] > 0 > model.weights[b"hello"]
+    assert peak < 20_000_000
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
