publishable_trip_counts: shuffle counts of trips once for both zone levels

Symptom: publishable_trip_counts wrote and read 530 MB of shuffle data for 34 MB of for-hire trips.
Evidence: On 1.8 million trips each level shuffled all counts with their zone and borough names, once for its groups and once for the trips left over, and later levels repeated the earlier ones; 10 hash shuffles after a checkpoint of the counts.
Fix: Counts are shuffled once by day and zones, which serves the hour and the day level; borough levels only see sums. Numbers stand for area names until groups are published. The checkpoint is gone.
Effect: at 1 GB of input CPU 744 -> 323 s, shuffle 4.58 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 2711 -> 1113 s, shuffle 23.20 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 715 -> 342 s, shuffle 4.02 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -9,38 +9,55 @@ from ridegrid.operators.joins import sized_broadcast
 from ridegrid.operators.zones import MAX_BROADCAST_ZONES
 from ridegrid.sources import tables
 
-# From fine to coarse: the period, and the zone column that names the areas.
-LEVELS = (("hour", "Zone"), ("day", "Zone"), ("day", "Borough"), ("month", "Borough"))
+def _numbered(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``LocationID`` with the numbers ``zone`` and ``borough`` that stand for its names, and ``area`` and ``name``, the name of each number.
+
+    Boroughs have negative numbers, so one list names both; a null name has no number.
+    """
+    number = lambda name: F.when(F.col(name).isNotNull(), F.dense_rank().over(Window.orderBy(name)))
+    numbers = zones.select("LocationID", F.col("Zone").alias("zone_name"), F.col("Borough").alias("borough_name"),
+                           number("Zone").alias("zone"), (-number("Borough")).alias("borough"))
+    names = numbers.select(F.col("zone").alias("area"), F.col("zone_name").alias("name")).union(numbers.select("borough", "borough_name"))
+    return numbers.select("LocationID", "zone", "borough"), names.distinct()
 
 
 def counts_of_at_least(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """``level``, ``period_start``, ``pickup_area``, ``dropoff_area`` and ``n_trips`` of groups of ``k`` trips or more.
 
-    Each level of :data:`LEVELS` groups only the trips that no finer one published; what is left after the
-    last stays unpublished. Repeated rows are one trip. Missing times and unknown areas are null, a value of
-    its own. Trips are counted per hour, zones and boroughs once, and all levels work on these counts, so a
-    group never holds more rows than it has hours and pairs of zones.
+    Level 1 groups trips by hour and zones, 2 by day and zones, 3 by day and boroughs, 4 by month and boroughs.
+    Each level groups only the trips that no finer one published; what is left after the last stays unpublished.
+    Repeated rows are one trip. Missing times and unknown areas are null, a value of its own.
+
+    Trips are counted per hour, zones and boroughs first, so a group never holds more rows than it has hours and
+    pairs of boroughs. Levels 1 and 2 share one shuffle of these counts by day and zones. Areas are numbers until
+    the end, since their names would be most of what is shuffled.
     """
-    names = sized_broadcast(zones.select("LocationID", "Zone", "Borough"), MAX_BROADCAST_ZONES)
-    area = lambda end: names.select(*[F.col(c).alias(f"{end}_{c}") for c in names.columns])
-    date = F.to_date("pickup_datetime")
-    hour = date.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("pickup_datetime"))
-    left = (trips.distinct()
-            .join(area("pickup"), F.col("PUlocationID") == F.col("pickup_LocationID"), "left")
-            .join(area("dropoff"), F.col("DOlocationID") == F.col("dropoff_LocationID"), "left")
-            .groupBy(hour.alias("hour"), "pickup_Zone", "pickup_Borough", "dropoff_Zone", "dropoff_Borough")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("day", F.to_date("hour").cast("timestamp_ntz"))
-            .withColumn("month", F.trunc(F.to_date("hour"), "month").cast("timestamp_ntz")).checkpoint())
-    published = None
-    for level, (period, name) in enumerate(LEVELS, 1):
-        keys = [period, f"pickup_{name}", f"dropoff_{name}"]
-        found = (left.groupBy(*keys).agg(F.sum("n").alias("n_trips")).where(F.col("n_trips") >= k)
-                 .select(F.lit(level).alias("level"), F.col(period).alias("period_start"), F.col(keys[1]).alias("pickup_area"),
-                         F.col(keys[2]).alias("dropoff_area"), "n_trips"))
-        published = found if published is None else published.unionByName(found)
-        left = left.withColumn("group_n", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("group_n") < k).drop("group_n")
-    return published
+    numbers, names = _numbered(zones)
+    numbers, names = sized_broadcast(numbers, MAX_BROADCAST_ZONES), sized_broadcast(names, MAX_BROADCAST_ZONES)
+    area = lambda end: numbers.select(*[F.col(c).alias(f"{end}_{c}") for c in numbers.columns])
+    day = F.to_date("pickup_datetime").cast("timestamp_ntz")
+    by_day = ["day", "pickup_zone", "dropoff_zone"]
+    counts = (trips.distinct()
+              .join(area("pickup"), F.col("PUlocationID") == F.col("pickup_LocationID"), "left")
+              .join(area("dropoff"), F.col("DOlocationID") == F.col("dropoff_LocationID"), "left")
+              .groupBy(day.alias("day"), F.hour("pickup_datetime").alias("hour"), "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
+              .agg(F.count(F.lit(1)).alias("n")))
+    in_hour = F.sum("n").over(Window.partitionBy(*by_day, "hour"))
+    left_in_day = F.sum(F.when(F.col("in_hour") < k, F.col("n"))).over(Window.partitionBy(*by_day))
+    leveled = (counts.repartition(*by_day).withColumn("in_hour", in_hour).withColumn("left_in_day", left_in_day)
+               .withColumn("level", F.when(F.col("in_hour") >= k, 1).when(F.col("left_in_day") >= k, 2).otherwise(3)))
+    start = F.when(F.col("level") == 1, F.col("day") + F.make_dt_interval(hours="hour")).otherwise(F.col("day"))
+    place = lambda end: F.when(F.col("level") <= 2, F.col(f"{end}_zone")).otherwise(F.col(f"{end}_borough")).alias(f"{end}_area")
+    groups = leveled.groupBy("level", start.alias("period_start"), place("pickup"), place("dropoff")).agg(F.sum("n").alias("n"))
+    # Only groups of level 3 can be too small here; their trips move on to whole months.
+    small = F.col("n") < k
+    month = F.trunc(F.to_date("period_start"), "month").cast("timestamp_ntz")
+    published = (groups.groupBy(F.when(small, 4).otherwise(F.col("level")).alias("level"),
+                                F.when(small, month).otherwise(F.col("period_start")).alias("period_start"), "pickup_area", "dropoff_area")
+                 .agg(F.sum("n").alias("n_trips")).where(F.col("n_trips") >= k))
+    name = lambda end: names.select(F.col("area").alias(f"{end}_area"), F.col("name").alias(f"{end}_name"))
+    return (published.join(name("pickup"), "pickup_area", "left").join(name("dropoff"), "dropoff_area", "left")
+            .select("level", "period_start", F.col("pickup_name").alias("pickup_area"), F.col("dropoff_name").alias("dropoff_area"), "n_trips"))
 
 
 def publishable_trip_counts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

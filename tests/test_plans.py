@@ -3,7 +3,7 @@ reduced before the zone join, and the zone table is broadcast."""
 
 from __future__ import annotations
 
-from ridegrid.plans import quality, trip_reports, zone_reports
+from ridegrid.plans import publishing, quality, trip_reports, zone_reports
 
 
 def plan_of(df) -> str:
@@ -38,3 +38,9 @@ def test_partial_aggregation_before_every_shuffle(spark, small_dir):
         plan = plan_of(job(spark, small_dir))
         for part in plan.split("Exchange hashpartitioning")[1:]:
             assert "HashAggregate" in part.split("\n")[1] or "partial_" in part.split("Exchange")[0]
+
+
+def test_publishing_shuffles_whole_trips_once(spark, small_dir):
+    """Whole rows move to drop repeats, then counts by hour, by day, by group and by month."""
+    shuffles = [x for x in plan_of(publishing.publishable_trip_counts(spark, small_dir)).split("\n") if "Exchange hashpartitioning" in x]
+    assert len(shuffles) == 5 and sum("dispatching_base_num" in x for x in shuffles) == 1

@@ -26,3 +26,16 @@ def test_each_trip_is_published_at_the_finest_level_that_hides_it(spark):
     day = lambda n, hour=0: dt.datetime(2019, 5, n, hour)
     assert {tuple(r) for r in publishing.counts_of_at_least(trips, zones, 2).collect()} == {
         (1, day(1, 8), "A", "A", 2), (2, day(1), "A", "A", 2), (3, day(1), "X", "X", 2), (4, day(1), "X", "Y", 2), (1, None, None, None, 2)}
+
+
+def test_names_decide_which_trips_belong_together(spark):
+    """Made-up zones: ids 1 and 2 share a name in two boroughs, 3 has no names, 4 is listed twice with two names; 9 is unknown."""
+    zones = spark.createDataFrame([(1, "A", "X"), (2, "A", "Y"), (3, None, None), (4, "B", "X"), (4, "X", "Y")],
+                                  "LocationID int, Zone string, Borough string")
+    moment = lambda t: dt.datetime.strptime(f"2019-05-{t}", "%Y-%m-%d %H:%M")
+    rows = [("01 08:00", 1, 1), ("01 08:01", 2, 2), ("02 08:00", 3, 9), ("02 09:00", None, 3), ("03 08:00", 1, 1), ("04 08:00", 2, 2),
+            ("05 08:00", 1, 1), ("06 08:00", 4, 1), ("06 08:01", 4, 1)]
+    trips = spark.createDataFrame([(moment(t), p, d) for t, p, d in rows], "pickup_datetime timestamp_ntz, PUlocationID long, DOlocationID long")
+    day = lambda n, hour=0: dt.datetime(2019, 5, n, hour)
+    assert sorted(map(str, map(tuple, publishing.counts_of_at_least(trips, zones, 2).collect()))) == sorted(map(str, [
+        (1, day(1, 8), "A", "A", 2), (2, day(2), None, None, 2), (4, day(1), "X", "X", 2), (1, day(6, 8), "B", "A", 2), (1, day(6, 8), "X", "A", 2)]))
