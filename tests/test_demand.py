@@ -29,6 +29,17 @@ def test_trips_over_midnight_and_back_to_back(spark):
     assert got == {("a", 1): (2, 2, moment("01 23:00")), ("a", 3): (2, 2, moment("03 00:00")), ("A", 3): (1, 1, moment("03 00:00"))}
 
 
+def test_carried_trips_can_be_the_peak(spark):
+    """Made-up trips: two end before the next one starts, then two end at midnight itself; a missing key is one of its own."""
+    times = [("a", "01 23:00", "02 01:00"), ("a", "01 23:00", "02 02:00"), ("a", "02 03:00", "02 04:00"),
+             (None, "01 23:00", "02 00:00"), (None, "01 23:00", "02 00:00"), (None, "01 23:00", "02 05:00"), (None, "02 06:00", "02 07:00")]
+    moment = lambda t: dt.datetime.strptime(f"2019-05-{t}", "%Y-%m-%d %H:%M")
+    trips = spark.createDataFrame([(b, moment(s), moment(e)) for b, s, e in times], "base string, s timestamp_ntz, e timestamp_ntz")
+    got = {(r.base, r.pickup_date.day): (r.n_trips, r.peak_trips, r.peak_at) for r in demand.trips_in_progress(trips, "base", "s", "e").collect()}
+    assert got == {("a", 1): (2, 2, moment("01 23:00")), ("a", 2): (1, 2, moment("02 00:00")),
+                   (None, 1): (3, 3, moment("01 23:00")), (None, 2): (1, 1, moment("02 00:00"))}
+
+
 def test_forecast_rests_on_earlier_trips_and_beats_its_bound(spark, mid_dir):
     trips, zones = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("fhv_trips", "taxi_zones"))
     rows = demand.zone_demand_forecast(spark, mid_dir).collect()

@@ -3,7 +3,7 @@ reduced before the zone join, and the zone table is broadcast."""
 
 from __future__ import annotations
 
-from ridegrid.plans import publishing, quality, trip_reports, zone_reports
+from ridegrid.plans import demand, publishing, quality, trip_reports, zone_reports
 
 
 def plan_of(df) -> str:
@@ -44,3 +44,9 @@ def test_publishing_shuffles_whole_trips_once(spark, small_dir):
     """Whole rows move to drop repeats, then counts by hour, by day, by group and by month."""
     shuffles = [x for x in plan_of(publishing.publishable_trip_counts(spark, small_dir)).split("\n") if "Exchange hashpartitioning" in x]
     assert len(shuffles) == 5 and sum("dispatching_base_num" in x for x in shuffles) == 1
+
+
+def test_peaks_shuffle_trips_once(spark, small_dir):
+    """Steps move by base and date; only one row per base and date moves again."""
+    plan = plan_of(demand.peak_trips_in_progress(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("FileScan") == 1
