@@ -83,6 +83,19 @@ def test_waits_carry_over_dates_and_ignore_trips_that_go_back_in_time(spark):
     assert sorted(got, key=str) == sorted([("A", 1, None), ("A", 3, 49 * 3600), ("A", 4, 72 * 3600), (None, 3, 0), ("A", 1, 0), ("A", 1, 0)], key=str)
 
 
+def test_waits_keep_pickups_without_a_time_and_repeat_with_their_zone(spark):
+    """Made-up trips: one has no pickup time, one no dropoff time; id 1 is listed twice."""
+    zones = spark.createDataFrame([(1, "A"), (1, "A"), (2, "B"), (None, "C")], "LocationID int, Zone string")
+    moment = lambda t: t and dt.datetime.strptime(f"2020-05-{t}", "%Y-%m-%d %H:%M:%S")
+    rows = [(2, 1, "01 08:00:00", "01 09:00:00"), (1, 2, "01 09:00:05", None), (2, 2, None, "01 07:00:00"), (None, 2, "02 00:00:00", "02 00:00:00")]
+    trips = spark.createDataFrame([(a, b, moment(s), moment(e)) for a, b, s, e in rows],
+                                  "PULocationID long, DOLocationID long, p timestamp_ntz, d timestamp_ntz")
+    got = [(r.zone, r.pickup_ts, r.last_dropoff_ts, r.wait_seconds) for r in demand.waits_since_dropoff(trips, zones, "p", "d").collect()]
+    at = moment("01 09:00:05")
+    assert sorted(got, key=str) == sorted([("B", moment("01 08:00:00"), None, None), ("B", None, None, None)]
+                                          + 2 * [("A", at, moment("01 09:00:00"), 5)], key=str)
+
+
 def test_base_summaries_follow_changed_trips(spark, small_dir, scratch_dir):
     """Estimates within 5 % of exact counts; an update rewrites changed dates only and equals a new build."""
     trips = spark.read.parquet(f"{small_dir}/fhv_trips.parquet").where("pickup_datetime is not null")

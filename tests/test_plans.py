@@ -50,3 +50,8 @@ def test_peaks_shuffle_trips_once(spark, small_dir):
     """Steps move by base and date; only one row per base and date moves again."""
     plan = plan_of(demand.peak_trips_in_progress(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 2 and plan.count("FileScan") == 1
+
+
+def test_waits_shuffle_pickups_and_dropoffs_once(spark, small_dir):
+    """Besides, only the last dropoff per zone and date moves: to be found, and to be carried to later dates."""
+    assert plan_of(demand.wait_since_last_dropoff(spark, small_dir)).count("Exchange hashpartitioning") == 3
